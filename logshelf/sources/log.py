@@ -59,7 +59,7 @@ def distinct_messages(df: DataFrame, *columns: str | Column) -> DataFrame:
     Copies of an identity are equal rows, so any one of them is the answer.
     Project first so the shuffle carries only the needed columns.
     """
-    keep = IDENTITY + [c for c in columns if c not in IDENTITY]
+    keep = IDENTITY + [c for c in columns if not (isinstance(c, str) and c in IDENTITY)]
     return df.select(*keep).dropDuplicates(IDENTITY)
 
 
