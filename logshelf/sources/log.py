@@ -38,15 +38,19 @@ def read_log(spark: SparkSession, root: str, topics: Iterable[str] | None = None
 
 
 def read_log_stream(spark: SparkSession, path: str, topics: Iterable[str] | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
     """Envelopes as a stream over a folder of Parquet files (a broker copy).
 
-    A broker source (``readStream.format("kafka")`` with ``includeHeaders``)
-    yields the same columns and can be passed to the same jobs.
+    ``glob`` limits the files read, such as ``log_messages*.parquet`` in a
+    folder that holds other tables too. A broker source
+    (``readStream.format("kafka")`` with ``includeHeaders``) yields the same
+    columns and can be passed to the same jobs.
     """
     reader = spark.readStream.schema(ENVELOPE_DDL)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     df = reader.parquet(path)
     if topics is not None:
         df = df.where(F.col("topic").isin(list(topics)))
