@@ -72,3 +72,10 @@ SELECT topic, strftime(make_timestamp(event_ms * 1000), 'dt=%Y-%m-%d/hr=%H') AS
        min("offset") AS min_offset, max("offset") AS max_offset
 FROM s GROUP BY ALL
 """
+
+
+def error_budget(spark: SparkSession, root: str) -> DataFrame:
+    """Decaying reject score of the event-time routing per topic partition, and where it would stop."""
+    from logshelf.operators.budget import error_budget as score
+
+    return score(event_time_rows(spark, root).select("topic", "partition", "offset", "rejected"))

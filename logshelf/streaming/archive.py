@@ -135,6 +135,15 @@ def flush(spark: SparkSession, spec: ArchiveSpec, out_root: str, state_root: str
     archive_step(spark, empty, spec, out_root, state_root, version, final=True)
 
 
+def archive_batch(spark: SparkSession, df: DataFrame, spec: ArchiveSpec, out_root: str, state_root: str) -> None:
+    """Archive a batch DataFrame in one step, closing every batch at its end.
+
+    Used for backfills: a separate ``state_root`` leaves the live job's
+    progress untouched, and rerunning rewrites the same files.
+    """
+    archive_step(spark, df, spec, out_root, state_root, "000000000000f", final=True)
+
+
 def run_archive_stream(stream: DataFrame, spec: ArchiveSpec, out_root: str, state_root: str,
                        checkpoint: str, close_at_end: bool = True) -> None:
     """Run the archive on a stream until its input is drained (``availableNow``).
