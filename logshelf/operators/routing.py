@@ -288,7 +288,7 @@ def _telemetry_route(df: DataFrame, prefixes: DataFrame, id_field: str, time_fie
         fallback = F.lit(EPOCH_DAY)
     else:
         levels = levels + [date]
-        fallback = F.concat_ws("/", prefix, F.lit(EPOCH_DAY)) if use_prefix else F.lit(EPOCH_DAY)
+        fallback = F.concat_ws("/", F.lit(default), F.lit(EPOCH_DAY)) if use_prefix else F.lit(EPOCH_DAY)
     segments = F.concat_ws("/", *levels)
     if tenant_path is not None:
         tenant = json_field(text, tenant_path, ".")

@@ -119,8 +119,11 @@ WITH pos AS (
   FROM offset_commits GROUP BY ALL
 ), m AS (
   SELECT DISTINCT topic, partition, "offset", epoch_us("timestamp") // 1000 AS ms FROM log_messages
+), top AS (
+  SELECT topic, partition, max("offset") AS newest_offset FROM m GROUP BY ALL
 ), newest AS (
-  SELECT topic, partition, max("offset") AS newest_offset, arg_max(ms, "offset") AS newest_ms FROM m GROUP BY ALL
+  SELECT t.topic, t.partition, t.newest_offset, m.ms AS newest_ms
+  FROM top t JOIN m ON m.topic = t.topic AND m.partition = t.partition AND m."offset" = t.newest_offset
 )
 SELECT p.group_id, p.topic, p.partition, n.newest_offset, p.next_offset,
        n.newest_offset - (p.next_offset - 1) AS offset_lag,
