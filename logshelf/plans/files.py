@@ -127,3 +127,30 @@ def split_rejects(spark: SparkSession, root: str) -> DataFrame:
     rejected = spark.read.parquet(f"{work}/rejected")
     rejected.groupBy("topic").agg(F.count(F.lit(1)).alias("rejects")).write.parquet(f"{work}/reject_counts")
     return rejected
+
+
+def keyed_sequence_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw-copy rows with the MessagePack record key of each message and its payload (empty for NULL)."""
+    from logshelf.sinks.keyed import record_key
+
+    log = read_log(spark, root)
+    rows = plan_routed(routing.route_by_offset(log), BATCH_BYTES, "", 1, "key", "value", "timestamp")
+    return rows.select(
+        *IDENTITY, "segments", "batch_offset",
+        record_key(F.col("offset"), F.unix_millis("timestamp"), F.col("key")).alias("record_key"),
+        F.coalesce(F.col("value"), F.lit(bytearray())).alias("value"))
+
+
+def write_keyed_sequence(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Block-compressed sequence files keyed by MessagePack maps of offset, time and key.
+
+    Returns ``topic, partition, offset, record_key, value`` of what was written.
+    """
+    from logshelf.sinks.files import write_files
+
+    out = out or new_work_root(spark, "keyed_sequence")
+    staged = new_work_root(spark, "keyed_rows")
+    keyed_sequence_rows(spark, root).write.parquet(staged)
+    rows = spark.read.parquet(staged)
+    write_files(rows, out, fmt="keyed_sequence", codec="zlib").write.format("noop").mode("overwrite").save()
+    return rows.select(*IDENTITY, "record_key", "value")
