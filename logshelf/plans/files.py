@@ -154,3 +154,36 @@ def write_keyed_sequence(spark: SparkSession, root: str, out: str | None = None)
     rows = spark.read.parquet(staged)
     write_files(rows, out, fmt="keyed_sequence", codec="zlib").write.format("noop").mode("overwrite").save()
     return rows.select(*IDENTITY, "record_key", "value")
+
+
+COMPRESSED_FORMATS = ("text", "orc", "parquet")
+COMPRESSED_CODECS = ("gzip", "snappy", "lz4", "none")
+
+
+def write_compressed(spark: SparkSession, root: str, extension: str | None = None) -> DataFrame:
+    """The event-time archive written once per format and codec, each file read back.
+
+    Returns ``format, codec, effective_codec, extension, files, rows`` per
+    combination; rows are the records Spark reads back from the files.
+    """
+    from logshelf.sinks.files import CODEC_EXTENSIONS, effective_codec
+
+    routed = route_event_time(read_log(spark, root, EVENT_TOPICS))
+    planned = plan_routed(routed, BATCH_BYTES, "", 1, "key", "value", "timestamp")
+    staged = new_work_root(spark, "compressed_rows")
+    planned.withColumn("timestamp_ms", F.unix_millis("timestamp")).write.parquet(staged)
+    rows = spark.read.parquet(staged)
+    work = new_work_root(spark, "compressed")
+    results = []
+    for fmt in COMPRESSED_FORMATS:
+        for codec in COMPRESSED_CODECS:
+            ext = CODEC_EXTENSIONS[codec] if extension is None else extension
+            out = f"{work}/{fmt}_{codec}"
+            stats_dir = f"{work}/stats_{fmt}_{codec}"
+            write_files(rows, out, fmt=fmt, codec=codec, extension=ext).write.parquet(stats_dir)
+            n_files = spark.read.parquet(stats_dir).count()
+            reader = spark.read.option("recursiveFileLookup", "true")
+            back = (reader.option("lineSep", "\n").text(out) if fmt == "text" else reader.format(fmt).load(out))
+            results.append((fmt, codec, effective_codec(fmt, codec), ext, n_files, back.count()))
+    return spark.createDataFrame(results, "format string, codec string, effective_codec string, extension string, "
+                                          "files bigint, rows bigint")

@@ -26,7 +26,59 @@ from logshelf.sinks import seqfile
 FILE_STATS_DDL = ("topic string, segments string, partition int, batch_offset bigint, file string, path string, "
                   "records bigint, bytes bigint, min_offset bigint, max_offset bigint")
 
-FORMATS = ("text", "sequence", "keyed_sequence")
+FORMATS = ("text", "sequence", "keyed_sequence", "parquet", "orc")
+
+# Codec each columnar format stores for a requested codec name.
+ORC_CODECS = {"gzip": "zlib", "zlib": "zlib", "snappy": "snappy", "lz4": "lz4"}
+PARQUET_CODECS = {"gzip": "gzip", "snappy": "snappy", "lz4": "lz4", "zstd": "zstd", "none": "none"}
+HADOOP_BLOCK = 64 * 1024
+
+
+def effective_codec(fmt: str, codec: str) -> str:
+    """The codec a file of ``fmt`` really stores when ``codec`` is asked for."""
+    if fmt == "orc":
+        return ORC_CODECS.get(codec, "none")
+    return codec
+
+
+def _hadoop_block_stream(body: bytes, codec: str) -> bytes:
+    """Hadoop's block-compressed stream (``SnappyCodec``, ``Lz4Codec``): per block the raw
+    length, then the compressed length and bytes."""
+    import struct
+
+    import pyarrow as pa
+
+    raw = pa.Codec("snappy" if codec == "snappy" else "lz4_raw")
+    out = bytearray()
+    for start in range(0, len(body), HADOOP_BLOCK):
+        block = body[start:start + HADOOP_BLOCK]
+        packed = raw.compress(block, asbytes=True)
+        out += struct.pack(">i", len(block)) + struct.pack(">i", len(packed)) + packed
+    return bytes(out)
+
+
+def _columnar(pdf: pd.DataFrame, fmt: str, codec: str) -> bytes:
+    """A Parquet or ORC file of ``offset, key, value, timestamp_ms`` rows."""
+    import pyarrow as pa
+
+    table = pa.table({
+        "offset": pa.array(pdf["offset"].astype("int64")),
+        "key": pa.array([None if k is None else bytes(k) for k in pdf.get("key", [None] * len(pdf))], pa.binary()),
+        "value": pa.array([None if v is None else bytes(v) for v in pdf["value"]], pa.binary()),
+        "timestamp_ms": pa.array(pdf["timestamp_ms"] if "timestamp_ms" in pdf else [None] * len(pdf), pa.int64()),
+    })
+    sink = pa.BufferOutputStream()
+    if fmt == "parquet":
+        import pyarrow.parquet as pq
+
+        pq.write_table(table, sink, compression=PARQUET_CODECS.get(codec, "none"), row_group_size=1 << 20,
+                       data_page_size=1 << 20)
+    else:
+        import pyarrow.orc as orc
+
+        orc.write_table(table, sink, compression={"none": "uncompressed"}.get(effective_codec("orc", codec),
+                                                                              effective_codec("orc", codec)))
+    return sink.getvalue().to_pybytes()
 
 # File extension of each codec when none is given.
 CODEC_EXTENSIONS = {"gzip": ".gz", "snappy": ".snappy", "lz4": ".lz4", "none": "", "zlib": ".deflate"}
@@ -65,6 +117,8 @@ def _publish(root: str, relative: str, data: bytes) -> None:
 
 
 def _encode(pdf: pd.DataFrame, fmt: str, codec: str, delimiter: bytes | None, seed: str) -> bytes:
+    if fmt in ("parquet", "orc"):
+        return _columnar(pdf, fmt, codec)
     values = [bytes(v) if v is not None else b"" for v in pdf["value"]]
     if fmt == "text":
         sep = delimiter or b""
@@ -76,6 +130,8 @@ def _encode(pdf: pd.DataFrame, fmt: str, codec: str, delimiter: bytes | None, se
             return buf.getvalue()
         if codec == "none":
             return body
+        if codec in ("snappy", "lz4"):
+            return _hadoop_block_stream(body, codec)
         raise ValueError(f"unsupported text codec {codec}")
     if fmt == "sequence":
         records = ((seqfile.encode_long(int(o)), seqfile.encode_bytes(v)) for o, v in zip(pdf["offset"], values))
@@ -99,10 +155,11 @@ def write_files(rows: DataFrame, root: str, fmt: str = "text", codec: str = "gzi
     if fmt not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}")
     ext = CODEC_EXTENSIONS.get(codec, "") if extension is None else extension
-    if fmt != "text" and extension is None:
+    if fmt in ("sequence", "keyed_sequence") and extension is None:
         ext = ""
     keys = ["topic", "segments", "partition", "batch_offset"]
-    cols = keys + ["offset", "value"] + (["record_key"] if fmt == "keyed_sequence" else [])
+    extra = {"keyed_sequence": ["record_key"], "parquet": ["key", "timestamp_ms"], "orc": ["key", "timestamp_ms"]}
+    cols = keys + ["offset", "value"] + extra.get(fmt, [])
 
     def write_group(key, pdf):
         topic, segments, partition, batch_offset = key
