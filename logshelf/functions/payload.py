@@ -58,9 +58,21 @@ def is_json_number_type(type_name: Column) -> Column:
     return (type_name == "BIGINT") | (type_name == "DOUBLE") | type_name.startswith("DECIMAL")
 
 
+LONG_MAX = 9223372036854775807
+LONG_MIN = -9223372036854775808
+
+
+def double_to_long(d: Column) -> Column:
+    """A double truncated toward zero to a 64-bit integer, saturating at the range ends; NaN gives 0."""
+    return (F.when(F.isnan(d), F.lit(0).cast("bigint"))
+            .when(d >= F.lit(9.223372036854776e18), F.lit(LONG_MAX).cast("bigint"))
+            .when(d <= F.lit(-9.223372036854776e18), F.lit(LONG_MIN).cast("bigint"))
+            .otherwise(d.try_cast("bigint")))
+
+
 def numeric_text_to_long(text: Column) -> Column:
     """Text read as a 64-bit float, truncated toward zero; NULL when not a number."""
-    return text.try_cast("double").try_cast("bigint")
+    return double_to_long(text.try_cast("double"))
 
 
 def path_safe(value: Column) -> Column:

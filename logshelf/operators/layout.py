@@ -13,7 +13,7 @@ import re
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logshelf.functions.time import fixed_now_ms
+from logshelf.functions.time import epoch_ms_to_wall, fixed_now_ms
 from logshelf.operators.batching import assign_batches, deterministic_batches
 
 TP = ["topic", "partition"]
@@ -69,7 +69,7 @@ def name_by_template(files: DataFrame, template: str, root: str, now: str, exten
     """
     parts = re.split(r"(\{[^{}]*\})", template)
     now_ms = fixed_now_ms(now)
-    now_ts = F.timestamp_millis(F.lit(now_ms))
+    now_ts = epoch_ms_to_wall(F.lit(now_ms).cast("bigint"))
     pieces = []
     for part in parts:
         if not (part.startswith("{") and part.endswith("}")):
@@ -98,9 +98,9 @@ def assert_unique_paths(named: DataFrame) -> DataFrame:
     """Fail when two source files map to one path; otherwise return the input unchanged."""
     counts = Window.partitionBy("path")
     checked = named.withColumn("_n", F.count(F.lit(1)).over(counts))
-    return checked.withColumn(
-        "_n", F.when(F.col("_n") > 1, F.raise_error(F.concat(F.lit("two files map to "), F.col("path"))))
-        .otherwise(F.col("_n"))).drop("_n")
+    # A filter is never pruned away, so the check runs whenever rows are produced.
+    unique = F.when(F.col("_n") > 1, F.raise_error(F.concat(F.lit("two files map to "), F.col("path"))))
+    return checked.where(F.coalesce(unique.cast("boolean"), F.lit(True))).drop("_n")
 
 
 def spread_by_hash(files: DataFrame, layout_root: str) -> DataFrame:

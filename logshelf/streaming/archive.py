@@ -7,7 +7,8 @@ Each micro-batch is handled by ``foreachBatch`` in five steps:
 2. route them (event time, offset bucket, ...) and split off rejects;
 3. cut stored rows into deterministic batches; closed batches are published
    as exact-named files, the open tail becomes the new pending table;
-4. write the stored-row index and the rejects of this version;
+4. write the stored-row index, the rejects and the observed ingest figures
+   (messages, rejects, bytes written, files) of this version;
 5. commit progress (next offset per topic partition) last.
 
 Every output of a version is written under its micro-batch id and file names
@@ -23,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logshelf.operators.layout import name_files, plan_batches
@@ -81,6 +82,27 @@ def _read_state(spark: SparkSession, state_root: str, table: str, version: str |
 PROGRESS_DDL = "topic string, partition int, next_offset bigint"
 
 
+def unseen_rows(spark: SparkSession, rows: DataFrame, progress: DataFrame, state_root: str,
+                prev: str | None) -> DataFrame:
+    """Rows not handled before: at or after the committed position, or below it but never stored.
+
+    Rows below the position are replays in a broker log, but a file source may
+    deliver a partition's rows out of order, so they are only dropped when
+    their identity is already in an earlier version's staged rows. That check
+    reads the staged identities only when such rows exist.
+    """
+    above = resume_from(rows, progress)
+    if prev is None:
+        return above
+    pos = progress.select(*TP, F.col("next_offset").alias("_at"))
+    below = rows.join(pos, TP).where(F.col("offset") < F.col("_at")).drop("_at")
+    if below.select(*IDENTITY).isEmpty():
+        return above
+    handled = (spark.read.schema("topic string, partition int, offset bigint")
+               .option("recursiveFileLookup", "true").parquet(f"{state_root}/staged").select(*IDENTITY))
+    return above.unionByName(below.join(handled, IDENTITY, "left_anti"))
+
+
 def archive_step(spark: SparkSession, new_rows: DataFrame, spec: ArchiveSpec, out_root: str, state_root: str,
                  version: str, final: bool) -> None:
     """Process one micro-batch (or the final flush) as described in the module docstring."""
@@ -88,12 +110,17 @@ def archive_step(spark: SparkSession, new_rows: DataFrame, spec: ArchiveSpec, ou
     prev = done[-1] if done else None
     progress = _read_state(spark, state_root, "progress", prev, PROGRESS_DDL)
     pending = _read_state(spark, state_root, "pending", prev, ENVELOPE_DDL)
-    fresh = resume_from(new_rows.select(*ENVELOPE), progress)
+    fresh = unseen_rows(spark, new_rows.select(*ENVELOPE), progress, state_root, prev)
     combined = pending.unionByName(fresh).dropDuplicates(IDENTITY)
     routed = spec.route(combined).withColumn(
         "n_bytes", F.coalesce(F.length("value"), F.lit(0)).cast("bigint"))
+    observed = Observation(f"ingest_{version}")
+    routed = routed.observe(
+        observed, F.count(F.lit(1)).alias("messages"), F.count_if("rejected").alias("rejects"),
+        F.sum(F.when(~F.col("rejected"), F.col("n_bytes")).otherwise(0)).alias("bytes_written"))
     staged = f"{state_root}/staged/v={version}"
     routed.write.mode("overwrite").parquet(staged)
+    metrics = observed.get
     routed = spark.read.parquet(staged)
 
     stored = routed.where(~F.col("rejected"))
@@ -109,6 +136,11 @@ def archive_step(spark: SparkSession, new_rows: DataFrame, spec: ArchiveSpec, ou
     files = write_files(publish, out_root, spec.fmt, spec.codec, spec.generation, spec.file_extension,
                         spec.delimiter)
     files.write.mode("overwrite").parquet(f"{state_root}/files/v={version}")
+    n_files = spark.read.parquet(f"{state_root}/files/v={version}").count()
+    spark.createDataFrame([(version, int(metrics.get("messages") or 0), int(metrics.get("rejects") or 0),
+                            int(metrics.get("bytes_written") or 0), n_files)],
+                          "version string, messages bigint, rejects bigint, bytes_written bigint, files bigint") \
+        .write.mode("overwrite").parquet(f"{state_root}/metrics/v={version}")
     publish.select(*IDENTITY, "event_ms", "segments", "file", "n_bytes").write.mode("overwrite").parquet(
         f"{state_root}/index/v={version}")
     routed.where("rejected").select(*IDENTITY, "reason").write.mode("overwrite").parquet(
