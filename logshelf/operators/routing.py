@@ -22,8 +22,8 @@ from logshelf.functions.payload import (
     is_json_number_type,
     is_json_object,
     json_field,
-    json_has_key,
-    json_value_type,
+    json_path,
+    double_to_long,
     numeric_text_to_long,
     payload_text,
 )
@@ -42,23 +42,36 @@ EPOCH_DAY = "1970-01-01"
 
 
 def _finish(df: DataFrame, event_ms: Column, segments: Column, reason: Column) -> DataFrame:
-    """Attach the routed columns; a non-NULL reason rejects the row."""
-    rejected = reason.isNotNull()
-    return df.withColumns({
-        "event_ms": F.when(~rejected, event_ms).cast("bigint"),
-        "segments": F.when(~rejected, segments),
+    """Attach the routed columns; a non-NULL reason rejects the row. Drops ``_``-prefixed work columns."""
+    staged = df.withColumns({"reason": reason, "_ms": event_ms.cast("bigint")})
+    rejected = F.col("reason").isNotNull()
+    out = staged.withColumns({
+        "event_ms": F.when(~rejected, F.col("_ms")),
         "rejected": rejected,
-        "reason": reason,
     })
+    out = out.withColumn("segments", F.when(~F.col("rejected"), segments))
+    work = [c for c in out.columns if c.startswith("_") and c not in df.columns]
+    return out.select(*[c for c in out.columns if c not in work and c not in ROUTED_COLUMNS],
+                      "event_ms", "segments", "rejected", "reason")
 
 
-def _json_state(value: Column) -> tuple[Column, Column, Column, Column]:
-    """Payload text and its state: empty, a JSON object, or unparsable."""
-    text = payload_text(value)
-    empty = value.isNull() | (F.length(value) == 0)
-    is_object = is_json_object(text)
-    unparsable = ~is_object & F.try_parse_json(text).isNull()
-    return text, empty, is_object, unparsable
+def _stage(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add work columns one projection at a time.
+
+    Each expression is computed once per row: the optimizer does not inline a
+    costly expression into a later one that uses it more than once.
+    """
+    for name, expr in columns.items():
+        df = df.withColumn(name, expr)
+    return df
+
+
+def _json_state(df: DataFrame) -> DataFrame:
+    """Add ``_text`` (payload as text), ``_empty``, ``_obj`` (a JSON object) and ``_unparsable``."""
+    df = _stage(df, _text=payload_text(F.col("value")))
+    df = _stage(df, _empty=F.col("value").isNull() | (F.length("value") == 0),
+                _obj=is_json_object(F.col("_text")))
+    return _stage(df, _unparsable=~F.col("_obj") & F.try_parse_json(F.col("_text")).isNull())
 
 
 def route_by_offset(df: DataFrame, width: int = 10_000_000, prefix: str = "offset=") -> DataFrame:
@@ -102,17 +115,18 @@ def route_json_epoch(df: DataFrame, field: str = "timestamp", separator: str | N
     object, and non-numeric field text reject; an unparsable payload rejects
     when the field is required and gives 0 otherwise.
     """
-    text, empty, is_object, unparsable = _json_state(F.col("value"))
-    raw = json_field(text, field, separator)
-    t = numeric_text_to_long(raw)
+    staged = _json_state(df)
+    staged = _stage(staged, _raw=json_field(F.col("_text"), field, separator))
+    staged = _stage(staged, _d=F.col("_raw").try_cast("double"))
+    staged = _stage(staged, _t=double_to_long(F.col("_d")))
+    staged = _stage(staged, _e=F.when(F.col("_raw").isNull(), F.lit(0).cast("bigint")).otherwise(scale_epoch(F.col("_t"))))
     reason = (
-        F.when(empty, F.lit("empty payload"))
-        .when(unparsable, F.lit("unparsable payload") if required else F.lit(None))
-        .when(~is_object & ~unparsable, F.lit("not a JSON object"))
-        .when(raw.isNotNull() & t.isNull(), F.lit("time field is not numeric"))
+        F.when(F.col("_empty"), F.lit("empty payload"))
+        .when(F.col("_unparsable"), F.lit("unparsable payload") if required else F.lit(None))
+        .when(~F.col("_obj"), F.lit("not a JSON object"))
+        .when(F.col("_raw").isNotNull() & F.col("_t").isNull(), F.lit("time field is not numeric"))
     )
-    event_ms = F.when(raw.isNull(), F.lit(0).cast("bigint")).otherwise(scale_epoch(t))
-    return _finish(df, event_ms, time_segments(event_ms, grain, tz), reason)
+    return _finish(staged, F.col("_e"), time_segments(F.col("_ms"), grain, tz), reason)
 
 
 def route_json_iso(df: DataFrame, field: str = "@timestamp", separator: str | None = None,
@@ -121,12 +135,12 @@ def route_json_iso(df: DataFrame, field: str = "@timestamp", separator: str | No
 
     Not required: anything missing or malformed gives 0. Required: it rejects.
     """
-    text, empty, is_object, unparsable = _json_state(F.col("value"))
-    ms = iso8601_ms(json_field(text, field, separator))
-    ms = F.when(is_object, ms)
-    reason = F.when(ms.isNull(), F.lit("no valid ISO-8601 time") if required else F.lit(None))
-    event_ms = F.coalesce(ms, F.lit(0).cast("bigint"))
-    return _finish(df, event_ms, time_segments(event_ms, grain, tz), reason)
+    staged = _stage(df, _text=payload_text(F.col("value")))
+    staged = _stage(staged, _obj=is_json_object(F.col("_text")), _raw=json_field(F.col("_text"), field, separator))
+    staged = _stage(staged, _iso=F.when(F.col("_obj"), iso8601_ms(F.col("_raw"))))
+    reason = F.when(F.col("_iso").isNull(), F.lit("no valid ISO-8601 time") if required else F.lit(None))
+    return _finish(staged, F.coalesce(F.col("_iso"), F.lit(0).cast("bigint")), time_segments(F.col("_ms"), grain, tz),
+                   reason)
 
 
 def route_json_date(df: DataFrame, field: str = "created_at", in_tz: str = "UTC",
@@ -138,10 +152,11 @@ def route_json_date(df: DataFrame, field: str = "created_at", in_tz: str = "UTC"
     another layout, a missing field or a non-object payload gives the fixed
     fallback directory. The output format may contain ``/``.
     """
-    text, empty, is_object, unparsable = _json_state(F.col("value"))
-    ms = F.when(is_object, leading_datetime_ms(json_field(text, field), in_tz))
-    segments = F.coalesce(F.date_format(epoch_ms_to_wall(ms, out_tz), out_format), F.lit(fallback))
-    return _finish(df, F.coalesce(ms, F.lit(0).cast("bigint")), segments, F.lit(None).cast("string"))
+    staged = _stage(df, _text=payload_text(F.col("value")))
+    staged = _stage(staged, _obj=is_json_object(F.col("_text")), _raw=json_field(F.col("_text"), field))
+    staged = _stage(staged, _date=F.when(F.col("_obj"), leading_datetime_ms(F.col("_raw"), in_tz)))
+    segments = F.coalesce(F.date_format(epoch_ms_to_wall(F.col("_date"), out_tz), out_format), F.lit(fallback))
+    return _finish(staged, F.coalesce(F.col("_date"), F.lit(0).cast("bigint")), segments, F.lit(None).cast("string"))
 
 
 def split_json_by_field(df: DataFrame, split_field: str = "type", time_field: str = "timestamp",
@@ -152,22 +167,23 @@ def split_json_by_field(df: DataFrame, split_field: str = "type", time_field: st
     a non-numeric time or a non-object payload rejects. The value is kept exactly
     as sent; escaping for paths is the writer's concern.
     """
-    text, empty, is_object, unparsable = _json_state(F.col("value"))
-    split_value = json_field(text, split_field)
-    raw = json_field(text, time_field)
-    t = numeric_text_to_long(raw)
+    staged = _stage(df, _text=payload_text(F.col("value")))
+    staged = _stage(staged, _obj=is_json_object(F.col("_text")), _split=json_field(F.col("_text"), split_field),
+                    _raw=json_field(F.col("_text"), time_field))
+    staged = _stage(staged, _t=numeric_text_to_long(F.col("_raw")))
+    staged = _stage(staged, _e=scale_epoch(F.col("_t")))
+    staged = _stage(staged, _day=time_segments(F.col("_e"), grain, tz))
     reason = (
-        F.when(~is_object, F.lit("not a JSON object"))
-        .when(split_value.isNull(), F.lit("split field missing"))
-        .when(raw.isNull(), F.lit("time field missing"))
-        .when(t.isNull(), F.lit("time field is not numeric"))
+        F.when(~F.col("_obj"), F.lit("not a JSON object"))
+        .when(F.col("_split").isNull(), F.lit("split field missing"))
+        .when(F.col("_raw").isNull(), F.lit("time field missing"))
+        .when(F.col("_t").isNull(), F.lit("time field is not numeric"))
     )
-    event_ms = scale_epoch(t)
-    date_segment = time_segments(event_ms, grain, tz)
-    out = _finish(df, event_ms, F.concat_ws("/", split_value, date_segment), reason)
+    staged = staged.withColumns({"split_value": F.col("_split"), "date_segment": F.col("_day")})
+    out = _finish(staged, F.col("_e"), F.concat_ws("/", F.col("split_value"), F.col("date_segment")), reason)
     return out.withColumns({
-        "split_value": F.when(~out.rejected, split_value),
-        "date_segment": F.when(~out.rejected, date_segment),
+        "split_value": F.when(~out.rejected, F.col("split_value")),
+        "date_segment": F.when(~out.rejected, F.col("date_segment")),
     })
 
 
@@ -183,36 +199,39 @@ def route_text_regex(df: DataFrame, pattern: str = ACCESS_LOG_PATTERN, grain: st
     decimal integer; no match, a bad integer or a NULL payload rejects.
     """
     unix_lines = "(?d)" + pattern
-    text = payload_text(F.col("value"))
-    matched = text.rlike(unix_lines)
-    token = F.regexp_extract(text, unix_lines, 1)
-    t = F.when(token.rlike(r"^[+-]?[0-9]+$"), token.try_cast("bigint"))
+    staged = _stage(df, _text=payload_text(F.col("value")))
+    staged = _stage(staged, _match=F.col("_text").rlike(unix_lines),
+                    _token=F.regexp_extract(F.col("_text"), unix_lines, 1))
+    staged = _stage(staged, _t=F.when(F.col("_token").rlike(r"^[+-]?[0-9]+$"), F.col("_token").try_cast("bigint")))
+    staged = _stage(staged, _e=scale_epoch(F.col("_t")))
     reason = (
         F.when(F.col("value").isNull(), F.lit("empty payload"))
-        .when(~matched, F.lit("no match"))
-        .when(t.isNull(), F.lit("time is not an integer"))
+        .when(~F.col("_match"), F.lit("no match"))
+        .when(F.col("_t").isNull(), F.lit("time is not an integer"))
     )
-    event_ms = scale_epoch(t)
-    return _finish(df, event_ms, time_segments(event_ms, grain, tz), reason)
+    return _finish(staged, F.col("_e"), time_segments(F.col("_ms"), grain, tz), reason)
 
 
-def _telemetry_time(text: Column, fields: tuple[str, ...], now: str, in_tz: str) -> tuple[Column, Column]:
-    """Event time of telemetry JSON: the first present field, else now.
+def _telemetry_time(df: DataFrame, fields: tuple[str, ...], now: str, in_tz: str) -> DataFrame:
+    """Add ``_tms`` and ``_tfail``: the event time of the first present field, else now.
 
     A JSON number is epoch milliseconds as is; a string is a leading
-    ``yyyy-MM-dd HH:mm:ss`` in ``in_tz``. Returns (ms, failed).
+    ``yyyy-MM-dd HH:mm:ss`` in ``in_tz``; any other kind fails.
     """
+    df = _stage(df, _var=F.try_parse_json(F.col("_text")))
     ms = F.lit(fixed_now_ms(now)).cast("bigint")
     failed = F.lit(False)
-    for name in reversed(fields):
-        raw = json_field(text, name)
-        kind = json_value_type(text, name)
-        number = raw.try_cast("decimal(38,6)").try_cast("bigint")
-        string = leading_datetime_ms(raw, in_tz, skip_blanks=False)
-        value = F.when(is_json_number_type(kind), number).when(kind == "STRING", string)
-        ms = F.when(raw.isNotNull(), value).otherwise(ms)
-        failed = F.when(raw.isNotNull(), value.isNull()).otherwise(failed)
-    return ms, failed
+    for i, name in enumerate(reversed(fields)):
+        raw, kind, val = f"_traw{i}", f"_tkind{i}", f"_tval{i}"
+        df = _stage(df, **{raw: json_field(F.col("_text"), name),
+                           kind: F.schema_of_variant(F.try_variant_get(F.col("_var"), json_path(name), "variant"))})
+        number = F.col(raw).try_cast("decimal(38,6)").try_cast("bigint")
+        string = leading_datetime_ms(F.col(raw), in_tz, skip_blanks=False)
+        df = _stage(df, **{val: F.when(is_json_number_type(F.col(kind)), number)
+                           .when(F.col(kind) == "STRING", string)})
+        ms = F.when(F.col(raw).isNotNull(), F.col(val)).otherwise(ms)
+        failed = F.when(F.col(raw).isNotNull(), F.col(val).isNull()).otherwise(failed)
+    return _stage(df, _tms=ms, _tfail=failed)
 
 
 def _default_prefix(prefixes: DataFrame) -> str | None:
@@ -268,36 +287,39 @@ def _telemetry_route(df: DataFrame, prefixes: DataFrame, id_field: str, time_fie
                      now: str, in_tz: str, out_tz: str, out_format: str, use_prefix: bool,
                      channel_paths: tuple[str, ...] | None, date_first: bool = False,
                      tenant_path: str | None = None, type_paths: tuple[str, ...] = ()) -> DataFrame:
-    text = payload_text(F.col("value"))
     mapping = prefixes.select(F.col("event_id").alias("_map_id"), F.col("prefix").alias("_mapped"))
-    keyed = df.withColumn("_event_id", json_field(text, id_field))
+    staged = _stage(df, _text=payload_text(F.col("value")))
+    staged = _stage(staged, _obj=is_json_object(F.col("_text")), _event_id=json_field(F.col("_text"), id_field))
     # The mapping is a settings table: the planner broadcasts it by its size
     # statistics and falls back to a shuffle join when it is large.
-    joined = keyed.join(mapping, keyed["_event_id"] == mapping["_map_id"], "left").drop("_map_id")
+    joined = staged.join(mapping, staged["_event_id"] == mapping["_map_id"], "left").drop("_map_id")
     default = _default_prefix(prefixes)
     prefix = F.coalesce(F.col("_mapped"), F.lit(default).cast("string"))
-    ms, time_failed = _telemetry_time(text, time_fields, now, in_tz)
-    date = F.date_format(epoch_ms_to_wall(ms, out_tz), out_format)
-    failed = ~is_json_object(text) | F.col("_event_id").isNull() | time_failed
+    joined = _telemetry_time(joined, time_fields, now, in_tz)
+    joined = _stage(joined, _date=F.date_format(epoch_ms_to_wall(F.col("_tms"), out_tz), out_format))
+    date = F.col("_date")
+    failed = ~F.col("_obj") | F.col("_event_id").isNull() | F.col("_tfail")
     levels = [prefix] if use_prefix else []
     if channel_paths is not None:
-        channel = F.coalesce(*[json_field(text, p, ".") for p in channel_paths])
-        channel = F.when(channel.isNull() | (channel == ""), F.lit("others")).otherwise(channel)
-        channel = F.regexp_replace(channel, r"[^a-zA-Z0-9._$\-]", "")
-        levels = levels + ([date, channel] if date_first else [channel, date])
+        channel = F.coalesce(*[json_field(F.col("_text"), p, ".") for p in channel_paths])
+        joined = _stage(joined, _channel=channel)
+        cleaned = F.when(F.col("_channel").isNull() | (F.col("_channel") == ""), F.lit("others")) \
+            .otherwise(F.col("_channel"))
+        cleaned = F.regexp_replace(cleaned, r"[^a-zA-Z0-9._$\-]", "")
+        levels = levels + ([date, cleaned] if date_first else [cleaned, date])
         fallback = F.lit(EPOCH_DAY)
     else:
         levels = levels + [date]
         fallback = F.concat_ws("/", F.lit(default), F.lit(EPOCH_DAY)) if use_prefix else F.lit(EPOCH_DAY)
     segments = F.concat_ws("/", *levels)
     if tenant_path is not None:
-        tenant = json_field(text, tenant_path, ".")
-        content_type = F.coalesce(*[json_field(text, p, ".") for p in type_paths])
-        tenant_prefix = F.when(content_type.isNotNull(), F.concat_ws("/", tenant, content_type))
+        joined = _stage(joined, _tenant=json_field(F.col("_text"), tenant_path, "."),
+                        _ctype=F.coalesce(*[json_field(F.col("_text"), p, ".") for p in type_paths]))
+        tenant_prefix = F.when(F.col("_ctype").isNotNull(), F.concat_ws("/", F.col("_tenant"), F.col("_ctype")))
         rest = F.concat_ws("/", *levels[1:])
         segments = F.when(tenant_prefix.isNotNull(), F.concat_ws("/", tenant_prefix, rest)).otherwise(segments)
-        failed = failed | tenant.isNull()
-    segments = F.when(failed, fallback).otherwise(segments)
-    event_ms = F.when(failed, F.lit(0).cast("bigint")).otherwise(ms)
-    out = _finish(joined, event_ms, segments, F.lit(None).cast("string"))
-    return out.drop("_event_id", "_mapped")
+        failed = failed | F.col("_tenant").isNull()
+    joined = _stage(joined, _failed=failed)
+    segments = F.when(F.col("_failed"), fallback).otherwise(segments)
+    event_ms = F.when(F.col("_failed"), F.lit(0).cast("bigint")).otherwise(F.col("_tms"))
+    return _finish(joined, event_ms, segments, F.lit(None).cast("string"))
