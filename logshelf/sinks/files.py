@@ -161,17 +161,40 @@ def write_files(rows: DataFrame, root: str, fmt: str = "text", codec: str = "gzi
     extra = {"keyed_sequence": ["record_key"], "parquet": ["key", "timestamp_ms"], "orc": ["key", "timestamp_ms"]}
     cols = keys + ["offset", "value"] + extra.get(fmt, [])
 
-    def write_group(key, pdf):
+    def write_file(key, pdf: pd.DataFrame) -> dict:
         topic, segments, partition, batch_offset = key
-        pdf = pdf.sort_values("offset", kind="stable")
         name = file_name(generation, partition, batch_offset) + ext
         relative = f"{topic}/{segments}/{name}" if segments else f"{topic}/{name}"
         data = _encode(pdf, fmt, codec, delimiter, relative)
         _publish(root, relative, data)
-        return pd.DataFrame([{
-            "topic": topic, "segments": segments, "partition": int(partition), "batch_offset": int(batch_offset),
-            "file": name, "path": f"{root.rstrip('/')}/{relative}", "records": len(pdf), "bytes": len(data),
-            "min_offset": int(pdf["offset"].min()), "max_offset": int(pdf["offset"].max()),
-        }])
-
-    return rows.select(*cols).groupBy(*keys).applyInPandas(write_group, FILE_STATS_DDL)
+        return {"topic": topic, "segments": segments, "partition": int(partition),
+                "batch_offset": int(batch_offset), "file": name, "path": f"{root.rstrip('/')}/{relative}",
+                "records": len(pdf), "bytes": len(data), "min_offset": int(pdf["offset"].iloc[0]),
+                "max_offset": int(pdf["offset"].iloc[-1])}
+
+    def write_partition(batches):
+        # Rows arrive sorted by file and offset; a file's rows may span Arrow batches.
+        pending, current, out = [], None, []
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = list(zip(pdf["topic"], pdf["segments"], pdf["partition"], pdf["batch_offset"]))
+            starts = [0] + [i for i in range(1, len(keys)) if keys[i] != keys[i - 1]] + [len(keys)]
+            for a, b in zip(starts[:-1], starts[1:]):
+                if keys[a] != current and pending:
+                    out.append(write_file(current, pd.concat(pending, ignore_index=True)))
+                    pending = []
+                current = keys[a]
+                pending.append(pdf.iloc[a:b])
+            if len(out) >= 256:
+                yield pd.DataFrame(out)
+                out = []
+        if pending:
+            out.append(write_file(current, pd.concat(pending, ignore_index=True)))
+        if out:
+            yield pd.DataFrame(out)
+
+    # One shuffle puts each file's rows in one task, sorted by offset; a task
+    # then writes its files one after another, holding one file's rows at a time.
+    placed = rows.select(*cols).repartition(*keys).sortWithinPartitions(*keys, "offset")
+    return placed.mapInPandas(write_partition, FILE_STATS_DDL)

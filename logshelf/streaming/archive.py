@@ -158,13 +158,35 @@ def archive_step(spark: SparkSession, new_rows: DataFrame, spec: ArchiveSpec, ou
 
 
 def flush(spark: SparkSession, spec: ArchiveSpec, out_root: str, state_root: str) -> None:
-    """Close and publish the open tail at the end of the input."""
+    """Close and publish the open tail at the end of the input.
+
+    The tail's rows were routed and planned by the last micro-batch, and its
+    open batches simply close here, so they are published as planned without
+    routing or batching them again.
+    """
     done = versions(state_root)
-    if done and done[-1].endswith("f"):
+    if not done or done[-1].endswith("f"):
         return
-    version = (done[-1] if done else "000000000000") + "f"
+    prev = done[-1]
+    version = prev + "f"
+    tail = spark.read.parquet(f"{state_root}/planned/v={prev}").where(~F.col("batch_closed"))
+    files = write_files(tail, out_root, spec.fmt, spec.codec, spec.generation, spec.file_extension, spec.delimiter)
+    files.write.mode("overwrite").parquet(f"{state_root}/files/v={version}")
+    n_files = spark.read.parquet(f"{state_root}/files/v={version}").count()
+    spark.createDataFrame([(version, 0, 0, 0, n_files)],
+                          "version string, messages bigint, rejects bigint, bytes_written bigint, files bigint") \
+        .write.mode("overwrite").parquet(f"{state_root}/metrics/v={version}")
+    tail.select(*IDENTITY, "event_ms", "segments", "file", "n_bytes").write.mode("overwrite").parquet(
+        f"{state_root}/index/v={version}")
     empty = spark.createDataFrame([], ENVELOPE_DDL)
-    archive_step(spark, empty, spec, out_root, state_root, version, final=True)
+    empty.write.mode("overwrite").parquet(f"{state_root}/pending/v={version}")
+    progress = _read_state(spark, state_root, "progress", prev, PROGRESS_DDL)
+    moved = tail.groupBy(*TP).agg((F.max("offset") + 1).alias("_moved"))
+    seen = spark.read.parquet(f"{state_root}/staged/v={prev}").groupBy(*TP).agg(
+        (F.max("offset") + 1).alias("_seen"))
+    merged = (progress.join(moved, TP, "full").join(seen, TP, "full")
+              .select(*TP, F.greatest("next_offset", "_moved", "_seen").alias("next_offset")))
+    merged.write.mode("overwrite").parquet(f"{state_root}/progress/v={version}")
 
 
 def archive_batch(spark: SparkSession, df: DataFrame, spec: ArchiveSpec, out_root: str, state_root: str) -> None:
