@@ -48,17 +48,26 @@ def repeated_values(rows: DataFrame, keys: Sequence[str], col: str = "offset") -
     return (rows.groupBy(*keys, col).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
 
 
-def batch_count_mismatches(records: DataFrame, keys: Sequence[str], base: str = "base_offset") -> DataFrame:
+def batch_count_mismatches(records: DataFrame, keys: Sequence[str], base: str = "base_offset",
+                           chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Batches whose row count differs from the next base minus their own.
 
     ``records`` holds one row per stored record with its file's base offset.
     The largest base of each key is not checked. Returns ``keys, <base>, n``.
+    The next base is found within base-offset chunks, and across chunks from
+    one summary row per chunk, so no task holds all of a partition's batches.
     """
     keys = list(keys)
-    counts = records.groupBy(*keys, base).agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy(*keys).orderBy(base)
-    with_next = counts.withColumn("_next", F.lead(base).over(w))
-    return (with_next.where(F.col("_next").isNotNull() & (F.col("n") != F.col("_next") - F.col(base)))
+    counts = (records.groupBy(*keys, base).agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("_chunk", _chunk(base, chunk)))
+    local = Window.partitionBy(*keys, "_chunk").orderBy(base)
+    with_next = counts.withColumn("_next", F.lead(base).over(local))
+    firsts = counts.groupBy(*keys, "_chunk").agg(F.min(base).alias("_first"))
+    following = Window.partitionBy(*keys).orderBy("_chunk")
+    seams = firsts.withColumn("_seam", F.lead("_first").over(following)).select(*keys, "_chunk", "_seam")
+    resolved = with_next.join(seams, [*keys, "_chunk"], "left").withColumn(
+        "_next", F.coalesce(F.col("_next"), F.col("_seam")))
+    return (resolved.where(F.col("_next").isNotNull() & (F.col("n") != F.col("_next") - F.col(base)))
             .select(*keys, base, "n"))
 
 

@@ -2,8 +2,8 @@
 
 A data file's key is ``<root>[<4 hex digits>/]<base>/<layout>/<topic>/<segments...>/<name>``
 and its name is ``<generation>_<partition>_<base offset>[<.ext>]``. Parsing is
-a handful of ``regexp_extract`` calls, so a listing of any size is parsed in
-parallel with no Python. A listing table comes from an object-store inventory
+one pattern match and a few splits per key, so a listing of any size is parsed
+in parallel with no Python. A listing table comes from an object-store inventory
 or from :func:`list_files`.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MANIFEST_COLUMNS = ["path", "layout", "topic", "segments", "generation", "partition", "base_offset",
@@ -29,43 +29,51 @@ def key_pattern(root: str, base: str = "raw_logs") -> str:
 def parse_keys(listing: DataFrame, root: str, base: str = "raw_logs", path: str = "path") -> DataFrame:
     """Add the parsed parts of every key, NULL where a part does not parse.
 
-    Adds ``hash, layout, topic, segments, directory, name, stem, extension,
+    Adds ``hash, layout, topic, segments, directory, name, extension,
     generation, partition, base_offset, is_marker, is_data``. ``directory`` is
     the key up to its last ``/`` and identifies a directory exactly, hash and
-    root included.
+    root included. One pattern match per key yields all parts at once.
     """
     pat = key_pattern(root, base)
+    sep = "\u0001"
     p = F.col(path)
-    matched = p.rlike(pat)
-
-    def group(i: int) -> Column:
-        return F.when(matched, F.regexp_extract(p, pat, i))
-
-    name = group(5)
-    stem = F.substring_index(name, ".", 1)
-    extension = F.when(name.isNotNull(), F.substring(name, F.length(stem) + 1, 1 << 20))
-    parts = F.split(stem, "_")
-    gen, part, base_off = parts.getItem(0), parts.getItem(1), parts.getItem(2)
+    work = listing.withColumn(
+        "_kp", F.when(p.rlike(pat), F.split(F.regexp_replace(p, pat, sep.join(f"${i}" for i in range(1, 6))), sep)))
+    work = work.withColumns({
+        "_name": F.col("_kp").getItem(4),
+        "_dirs": F.col("_kp").getItem(3),
+    })
+    work = work.withColumn("_stem", F.substring_index(F.col("_name"), ".", 1))
+    work = work.withColumn("_np", F.split(F.col("_stem"), "_"))
     digits = r"^[0-9]+$"
-    name_ok = (F.size(parts) >= 3) & gen.rlike(digits) & part.rlike(digits) & base_off.rlike(digits)
-    under_temporary = p.contains("/_temporary/")
-    is_marker = matched & (name == "_SUCCESS")
-    is_data = matched & ~is_marker & name_ok & ~under_temporary
-    return listing.withColumns({
-        "hash": F.nullif(group(1), F.lit("")),
-        "layout": group(2),
-        "topic": group(3),
-        "segments": F.regexp_replace(group(4), "/$", ""),
+    work = work.withColumns({
+        "_gen": F.col("_np").getItem(0).try_cast("int"),
+        "_part": F.col("_np").getItem(1).try_cast("int"),
+        "_base": F.col("_np").getItem(2).try_cast("bigint"),
+        "_name_ok": (F.size(F.col("_np")) >= 3) & F.col("_np").getItem(0).rlike(digits)
+        & F.col("_np").getItem(1).rlike(digits) & F.col("_np").getItem(2).rlike(digits),
+    })
+    is_marker = F.col("_kp").isNotNull() & (F.col("_name") == "_SUCCESS")
+    work = work.withColumn("_marker", is_marker)
+    is_data = (F.col("_kp").isNotNull() & ~F.col("_marker") & F.col("_name_ok") & ~p.contains("/_temporary/")
+               & F.col("_gen").isNotNull() & F.col("_part").isNotNull() & F.col("_base").isNotNull())
+    work = work.withColumn("_data", is_data)
+    out = work.withColumns({
+        "hash": F.nullif(F.col("_kp").getItem(0), F.lit("")),
+        "layout": F.col("_kp").getItem(1),
+        "topic": F.col("_kp").getItem(2),
+        "segments": F.regexp_replace(F.col("_dirs"), "/$", ""),
         "directory": F.regexp_extract(p, "^(.*)/[^/]*$", 1),
-        "name": name,
-        "extension": extension,
-        "generation": F.when(is_data, gen.try_cast("int")),
-        "partition": F.when(is_data, part.try_cast("int")),
-        "base_offset": F.when(is_data, base_off.try_cast("bigint")),
-        "is_marker": is_marker,
-        "is_data": is_data & gen.try_cast("int").isNotNull() & part.try_cast("int").isNotNull()
-        & base_off.try_cast("bigint").isNotNull(),
+        "name": F.col("_name"),
+        "extension": F.when(F.col("_name").isNotNull(),
+                            F.substring(F.col("_name"), F.length(F.col("_stem")) + 1, 1 << 20)),
+        "generation": F.when(F.col("_data"), F.col("_gen")),
+        "partition": F.when(F.col("_data"), F.col("_part")),
+        "base_offset": F.when(F.col("_data"), F.col("_base")),
+        "is_marker": F.col("_marker"),
+        "is_data": F.col("_data"),
     })
+    return out.drop("_kp", "_name", "_dirs", "_stem", "_np", "_gen", "_part", "_base", "_name_ok", "_marker", "_data")
 
 
 def archive_manifest(listing: DataFrame, root: str, base: str = "raw_logs") -> DataFrame:
