@@ -105,3 +105,46 @@ def selected_topics(spark: SparkSession, root: str) -> DataFrame:
     """Messages of the topics matching ``.*_(events|log)``, each identity once."""
     df = select_topics(read_log(spark, root), allow=r".*_(events|log)")
     return distinct_messages(df)
+
+
+# DuckDB statements of the same reports, used to check them.
+ROUTE_BY_OFFSET_SQL = """
+SELECT DISTINCT topic, partition, "offset", CAST(NULL AS BIGINT) AS event_ms,
+       'offset=' || CAST("offset" - "offset" % 10000000 AS VARCHAR) AS segments, false AS rejected
+FROM log_messages
+"""
+
+ROUTE_BY_ARRIVAL_SQL = """
+SELECT DISTINCT topic, partition, "offset", 1780898400000 AS event_ms, 'dt=2026-06-08/hr=06' AS segments,
+       false AS rejected
+FROM log_messages
+"""
+
+ROUTE_BY_ARRIVAL_OFFSET_SQL = """
+SELECT DISTINCT topic, partition, "offset", 1780898400000 AS event_ms,
+       'dt=2026-06-08/offset=' || CAST("offset" - "offset" % 10000000 AS VARCHAR) AS segments, false AS rejected
+FROM log_messages
+"""
+
+_BROKER_MS = """
+WITH m AS (SELECT DISTINCT topic, partition, "offset", coalesce(epoch_us("timestamp") // 1000, -1) AS t FROM log_messages),
+s AS (SELECT *, CASE WHEN t >= 1000000000000000000 THEN t // 1000000 WHEN t >= 1000000000000000 THEN t // 1000
+                     WHEN t >= 1000000000000 THEN t ELSE t * 1000 END AS event_ms FROM m)
+"""
+
+ROUTE_BY_BROKER_TIME_SQL = _BROKER_MS + """
+SELECT topic, partition, "offset", event_ms, strftime(make_timestamp(event_ms * 1000), 'dt=%Y-%m-%d/hr=%H') AS segments,
+       false AS rejected
+FROM s
+"""
+
+ROUTE_LOCAL_MINUTE_SQL = _BROKER_MS + """
+SELECT topic, partition, "offset", event_ms,
+       strftime(timezone('Asia/Kolkata', to_timestamp(event_ms / 1000.0)), 'dt=%Y-%m-%d/hr=%H/min=%M') AS segments,
+       false AS rejected
+FROM s
+"""
+
+SELECT_TOPICS_SQL = """
+SELECT DISTINCT topic, partition, "offset" FROM log_messages WHERE regexp_full_match(topic, '.*_(events|log)')
+"""

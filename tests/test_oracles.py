@@ -9,7 +9,7 @@ import math
 import duckdb
 import pytest
 
-from logshelf.plans import archive, event_time, progress
+from logshelf.plans import archive, event_time, progress, routes
 
 TABLES = ["log_messages", "offset_commits", "archive_files", "archived_offsets", "topic_schemas", "topics",
           "event_prefixes"]
@@ -30,6 +30,12 @@ PAIRS = {
     "verify_total": (archive.verify_total, archive.VERIFY_TOTAL_SQL),
     "locate_messages": (archive.locate_messages, archive.LOCATE_MESSAGES_SQL),
     "event_lag_profile": (archive.event_lag_profile, archive.EVENT_LAG_PROFILE_SQL),
+    "route_by_offset": (routes.offset_directories, routes.ROUTE_BY_OFFSET_SQL),
+    "route_by_arrival": (routes.arrival_directories, routes.ROUTE_BY_ARRIVAL_SQL),
+    "route_by_arrival_offset": (routes.arrival_offset_directories, routes.ROUTE_BY_ARRIVAL_OFFSET_SQL),
+    "route_by_broker_time": (routes.broker_time_directories, routes.ROUTE_BY_BROKER_TIME_SQL),
+    "route_local_minute": (routes.local_minute_directories, routes.ROUTE_LOCAL_MINUTE_SQL),
+    "select_topics": (routes.selected_topics, routes.SELECT_TOPICS_SQL),
 }
 
 
