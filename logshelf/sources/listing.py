@@ -26,6 +26,14 @@ def key_pattern(root: str, base: str = "raw_logs") -> str:
     )
 
 
+def data_file_pattern(root: str, base: str = "raw_logs") -> str:
+    """Pattern of data-file keys whose name parses (generation, partition, base offset fit their types)."""
+    return (
+        "^" + re.escape(root.rstrip("/") + "/") + r"(?:[0-9a-fA-F]{4}/)?" + re.escape(base)
+        + r"/[^/]+/[^/]+/(?:[^/]+/)*0*[0-9]{1,9}_0*[0-9]{1,9}_0*[0-9]{1,18}(?:_[^/.]*)?(?:\.[^/]*)?$"
+    )
+
+
 def parse_keys(listing: DataFrame, root: str, base: str = "raw_logs", path: str = "path") -> DataFrame:
     """Add the parsed parts of every key, NULL where a part does not parse.
 
@@ -45,18 +53,16 @@ def parse_keys(listing: DataFrame, root: str, base: str = "raw_logs", path: str
     })
     work = work.withColumn("_stem", F.substring_index(F.col("_name"), ".", 1))
     work = work.withColumn("_np", F.split(F.col("_stem"), "_"))
-    digits = r"^[0-9]+$"
     work = work.withColumns({
         "_gen": F.col("_np").getItem(0).try_cast("int"),
         "_part": F.col("_np").getItem(1).try_cast("int"),
         "_base": F.col("_np").getItem(2).try_cast("bigint"),
-        "_name_ok": (F.size(F.col("_np")) >= 3) & F.col("_np").getItem(0).rlike(digits)
-        & F.col("_np").getItem(1).rlike(digits) & F.col("_np").getItem(2).rlike(digits),
     })
-    is_marker = F.col("_kp").isNotNull() & (F.col("_name") == "_SUCCESS")
+    # Both flags test the raw key with one pattern each, so a filter on them
+    # stays cheap when the optimizer pushes it below the parsing steps.
+    is_marker = p.rlike(pat) & p.endswith("/_SUCCESS")
     work = work.withColumn("_marker", is_marker)
-    is_data = (F.col("_kp").isNotNull() & ~F.col("_marker") & F.col("_name_ok") & ~p.contains("/_temporary/")
-               & F.col("_gen").isNotNull() & F.col("_part").isNotNull() & F.col("_base").isNotNull())
+    is_data = p.rlike(data_file_pattern(root, base)) & ~p.contains("/_temporary/")
     work = work.withColumn("_data", is_data)
     out = work.withColumns({
         "hash": F.nullif(F.col("_kp").getItem(0), F.lit("")),
@@ -73,7 +79,7 @@ def parse_keys(listing: DataFrame, root: str, base: str = "raw_logs", path: str
         "is_marker": F.col("_marker"),
         "is_data": F.col("_data"),
     })
-    return out.drop("_kp", "_name", "_dirs", "_stem", "_np", "_gen", "_part", "_base", "_name_ok", "_marker", "_data")
+    return out.drop("_kp", "_name", "_dirs", "_stem", "_np", "_gen", "_part", "_base", "_marker", "_data")
 
 
 def archive_manifest(listing: DataFrame, root: str, base: str = "raw_logs") -> DataFrame:
