@@ -94,7 +94,9 @@ def finalize_pass(spark: SparkSession, root: str, work: str) -> DataFrame:
     listed, so a rerun adds nothing once markers exist. Catalog tables are
     created in the session catalog when missing, each over its own folder.
     """
-    from pyspark.errors import AnalysisException
+    from pyarrow import fs
+
+    from logshelf.sinks.files import _filesystem
 
     tables = read_table(spark, root, "topics").select("topic", "catalog_table")
     for row in tables.where(F.col("topic").isin(list(EVENT_TOPICS))).collect():
@@ -102,12 +104,12 @@ def finalize_pass(spark: SparkSession, root: str, work: str) -> DataFrame:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (value BINARY, dt STRING, hr STRING) USING parquet "
                   f"PARTITIONED BY (dt, hr) LOCATION '{work}/tables/{name}'")
     written_log = f"{work}/markers_written"
-    try:
+    filesystem, local = _filesystem(written_log)
+    earlier = None
+    if filesystem.get_file_info(local).type == fs.FileType.Directory:
         earlier = spark.read.parquet(written_log).select(
             F.concat(F.lit(f"{ARCHIVE_ROOT}{ARCHIVE_BASE}/events/"), F.col("topic"), F.lit("/"), F.col("segments"),
                      F.lit("/_SUCCESS")).alias("path"))
-    except AnalysisException:
-        earlier = None
     ready = finalizable_dirs(spark, root, earlier)
     written = publish_markers(spark, ready, tables, f"{work}/markers")
     written.write.mode("append").parquet(written_log)

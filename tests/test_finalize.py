@@ -40,3 +40,17 @@ def test_watermark_idle_partition_uses_now(spark):
     assert row.watermark_ms == 1_750_000_000_000 - 3_600_000
     assert row.bucket.startswith("dt=")
     assert F is not None
+
+
+def test_second_pass_adds_nothing(spark, small, tmp_path):
+    from logshelf.plans.finalize import finalize_pass
+
+    work = str(tmp_path / "finalize")
+    first = finalize_pass(spark, small, work).collect()
+    assert first
+    second = finalize_pass(spark, small, work).collect()
+    assert second == []
+    seqs = {}
+    for r in first:
+        seqs.setdefault(r.topic, []).append(r.seq)
+    assert all(sorted(v) == list(range(1, len(v) + 1)) for v in seqs.values())
