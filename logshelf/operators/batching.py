@@ -45,7 +45,10 @@ _SUMMARY_DDL = (
     "term_tmin array<bigint>, term_tmax array<bigint>"
 )
 
-_ENTRY_DDL = "topic string, partition int, chunk bigint, entry bigint, carry_start bigint, carry_close bigint"
+_ENTRY_DDL = ("topic string, partition int, chunk bigint, entry bigint, carry_start bigint, carry_close bigint, "
+              "tail_closed boolean")
+
+_ROW_DDL = "topic string, partition int, offset bigint, batch_offset bigint, batch_closed boolean"
 
 _SEGMENT_DDL = ("topic string, partition int, batch_first bigint, seg_last bigint, n_rows bigint, "
                 "n_bytes bigint, t_min bigint, t_max bigint, closes boolean")
@@ -164,8 +167,14 @@ def _settle(max_bytes: int | None, max_span: int | None):
                          int(row.term_tmax[entry]))
             else:
                 carry = None
-        return pd.DataFrame([(topic, partition, c, e, s, x) for c, e, s, x in out],
-                            columns=["topic", "partition", "chunk", "entry", "carry_start", "carry_close"])
+        # Whether the batch open at a chunk's end closes in a later chunk.
+        tail_closed = [False] * len(out)
+        for k in range(len(out) - 2, -1, -1):
+            _, next_entry, _, next_close = out[k + 1]
+            tail_closed[k] = next_close >= 0 or (next_entry < 0 and tail_closed[k + 1])
+        return pd.DataFrame([(topic, partition, c, e, s, x, tc) for (c, e, s, x), tc in zip(out, tail_closed)],
+                            columns=["topic", "partition", "chunk", "entry", "carry_start", "carry_close",
+                                     "tail_closed"])
     return settle
 
 
@@ -202,14 +211,38 @@ def _segments(max_bytes: int | None, max_span: int | None):
     return segments
 
 
-def deterministic_batches(rows: DataFrame, max_bytes: int | None = None, max_span_ms: int | None = None,
-                          chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """One row per batch: ``topic, partition, first_offset, last_offset, n_rows, n_bytes, span_ms, closed``.
+def _row_batches(max_bytes: int | None, max_span: int | None):
+    def rows_of(key, pdf):
+        topic, partition, chunk = key
+        entry = int(pdf["entry"].iloc[0])
+        carry_start = int(pdf["carry_start"].iloc[0])
+        carry_close = int(pdf["carry_close"].iloc[0])
+        tail_closed = bool(pdf["tail_closed"].iloc[0])
+        off, size, t = _sorted_chunk(pdf)
+        n = len(off)
+        g = _next_starts(size, t, max_bytes, max_span)
+        first = np.empty(n, dtype=np.int64)
+        closed = np.empty(n, dtype=bool)
+        if carry_start >= 0:
+            end = n - 1 if entry < 0 else carry_close
+            first[:end + 1] = carry_start
+            closed[:end + 1] = tail_closed if entry < 0 else True
+        s = entry
+        while 0 <= s < n:
+            nxt = int(g[s])
+            end = n - 1 if nxt == OPEN else nxt - 1
+            first[s:end + 1] = off[s]
+            closed[s:end + 1] = tail_closed if nxt == OPEN else True
+            if nxt == OPEN:
+                break
+            s = nxt
+        return pd.DataFrame({"topic": topic, "partition": partition, "offset": off, "batch_offset": first,
+                             "batch_closed": closed})
+    return rows_of
 
-    ``rows`` holds distinct ``topic, partition, offset, n_bytes`` and, for a
-    span limit, ``t`` (epoch ms, not NULL). A limit of None is not applied;
-    at least one is required.
-    """
+
+def _chunk_entries(rows: DataFrame, max_bytes: int | None, max_span_ms: int | None, chunk_rows: int):
+    """Rows keyed by chunk, and each chunk's settled entry into the batch sequence."""
     if max_bytes is None and max_span_ms is None:
         raise ValueError("give a byte limit, a span limit, or both")
     if max_span_ms is not None and max_span_ms <= 0:
@@ -221,6 +254,30 @@ def deterministic_batches(rows: DataFrame, max_bytes: int | None = None, max_spa
                        F.floor(F.col("offset") / F.lit(chunk_rows)).cast("bigint").alias("chunk"))
     summaries = base.groupBy(*TP, "chunk").applyInPandas(_summarize(max_bytes, max_span_ms), _SUMMARY_DDL)
     entries = summaries.groupBy(*TP).applyInPandas(_settle(max_bytes, max_span_ms), _ENTRY_DDL)
+    return base, entries
+
+
+def batch_of_rows(rows: DataFrame, max_bytes: int | None = None, max_span_ms: int | None = None,
+                  chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """``topic, partition, offset, batch_offset, batch_closed`` for every row.
+
+    Same inputs and rule as ``deterministic_batches``; the batch is named by
+    its first offset, and ``batch_closed`` tells whether it has closed.
+    """
+    base, entries = _chunk_entries(rows, max_bytes, max_span_ms, chunk_rows)
+    with_entry = base.join(entries, [*TP, "chunk"], "inner")
+    return with_entry.groupBy(*TP, "chunk").applyInPandas(_row_batches(max_bytes, max_span_ms), _ROW_DDL)
+
+
+def deterministic_batches(rows: DataFrame, max_bytes: int | None = None, max_span_ms: int | None = None,
+                          chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """One row per batch: ``topic, partition, first_offset, last_offset, n_rows, n_bytes, span_ms, closed``.
+
+    ``rows`` holds distinct ``topic, partition, offset, n_bytes`` and, for a
+    span limit, ``t`` (epoch ms, not NULL). A limit of None is not applied;
+    at least one is required.
+    """
+    base, entries = _chunk_entries(rows, max_bytes, max_span_ms, chunk_rows)
     with_entry = base.join(entries, [*TP, "chunk"], "inner")
     segs = with_entry.groupBy(*TP, "chunk").applyInPandas(_segments(max_bytes, max_span_ms), _SEGMENT_DDL)
     return segs.groupBy(*TP, "batch_first").agg(
@@ -234,7 +291,11 @@ def deterministic_batches(rows: DataFrame, max_bytes: int | None = None, max_spa
 
 
 def assign_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
-    """Attach ``batch_offset`` (the first offset of the row's batch) and ``batch_closed``."""
+    """Attach ``batch_offset`` and ``batch_closed`` from a batch table, by an as-of lookup.
+
+    For rows that are not the input of the batching itself; rows that are
+    should use ``batch_of_rows``, which needs no lookup.
+    """
     from logshelf.operators.audit import asof_floor
 
     starts = batches.select(*TP, F.col("first_offset"), F.col("closed").alias("batch_closed"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logshelf.functions.time import epoch_ms_to_wall, fixed_now_ms
-from logshelf.operators.batching import assign_batches, deterministic_batches
+from logshelf.operators.batching import batch_of_rows
 
 TP = ["topic", "partition"]
 
@@ -28,8 +28,8 @@ def plan_batches(stored: DataFrame, max_bytes: int, max_span_ms: int | None = No
     Rows must be distinct by identity.
     """
     cols = [*TP, "offset", "n_bytes"] + (["t"] if max_span_ms is not None else [])
-    batches = deterministic_batches(stored.select(*cols), max_bytes, max_span_ms)
-    return assign_batches(stored, batches)
+    assigned = batch_of_rows(stored.select(*cols), max_bytes, max_span_ms)
+    return stored.join(assigned, [*TP, "offset"])
 
 
 def name_files(batched: DataFrame, generation: int = 1, extension: str = "") -> DataFrame:

@@ -74,3 +74,18 @@ def test_error_budget_matches_sequential(spark, reject_rate, chunk):
         assert row.final_score == pytest.approx(final, rel=1e-9, abs=1e-9)
         assert row.max_score == pytest.approx(peak, rel=1e-9, abs=1e-9)
         assert row.stopped_at == (None if stop is None else 100 + stop)
+
+
+@pytest.mark.parametrize("max_bytes,max_span,chunk", [(100, None, 16), (300, 150, 8), (100, 50, 3), (10**9, None, 7)])
+def test_rows_get_their_batch(spark, max_bytes, max_span, chunk):
+    from logshelf.operators.batching import batch_of_rows
+
+    rows = random_partitions(9)
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, n_bytes bigint, t bigint")
+    got = {(r.partition, r.offset): (r.batch_offset, r.batch_closed)
+           for r in batch_of_rows(df, max_bytes, max_span, chunk_rows=chunk).collect()}
+    for _, p, first, last, *_, closed in expected_batches(rows, max_bytes, max_span):
+        for (_, q, o, _, _) in rows:
+            if q == p and first <= o <= last:
+                assert got[(p, o)] == (first, closed)
+    assert len(got) == len(rows)
