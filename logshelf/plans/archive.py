@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logshelf.operators import audit
 from logshelf.operators.progress import group_positions
-from logshelf.plans.event_time import event_time_rows
+from logshelf.plans.event_time import EVENT_TIME_ROWS_CTE, event_time_rows
 from logshelf.sources import listing
 from logshelf.sources.log import IDENTITY, distinct_messages, read_log, read_table
 
@@ -274,3 +274,76 @@ SELECT topic, count(*) AS messages, count(*) FILTER (WHERE lag < 0) AS ahead, co
        count(*) FILTER (WHERE lag > 86400000) AS late_24h, max(lag) AS max_lag_ms, min(lag) AS min_lag_ms
 FROM l GROUP BY topic
 """
+
+# Listing rows with their directory and name, for the directory oracles below.
+_LISTED_CTE = r"""
+listed AS (
+  SELECT path, length, modification_time,
+         regexp_extract(path, '^(.*)/[^/]*$', 1) AS directory,
+         regexp_extract(path, '([^/]*)$', 1) AS name
+  FROM archive_files
+)
+"""
+
+DIRECTORY_FILE_STATS_SQL = "WITH " + MANIFEST_CTE + ", " + _LISTED_CTE + """,
+marked AS (SELECT DISTINCT directory FROM listed WHERE name = '_SUCCESS'
+           AND regexp_matches(path, '^s3a://lake-archive-07/(?:[0-9a-fA-F]{4}/)?raw_logs/[^/]+/[^/]+/'))
+SELECT m.layout, m.topic, m.segments, count(*) AS files, sum(m.length) AS bytes,
+       count(*) FILTER (WHERE m.length < 1048576) AS small_files,
+       bool_or(k.directory IS NOT NULL) AS marked
+FROM manifest m LEFT JOIN marked k ON k.directory = regexp_extract(m.path, '^(.*)/[^/]*$', 1)
+GROUP BY ALL
+"""
+
+MARKER_HOLES_SQL = "WITH " + MANIFEST_CTE + r""",
+marks AS (
+  SELECT DISTINCT regexp_extract(path, '^s3a://lake-archive-07/raw_logs/events/([^/]+)/', 1) AS topic,
+         regexp_extract(path, '/(dt=[0-9]{4}-[0-9]{2}-[0-9]{2}/hr=[0-9]{2})/_SUCCESS$', 1) AS segments
+  FROM archive_files
+  WHERE regexp_matches(path, '^s3a://lake-archive-07/raw_logs/events/[^/]+/dt=[0-9]{4}-[0-9]{2}-[0-9]{2}/hr=[0-9]{2}/_SUCCESS$')
+), span AS (
+  SELECT topic, min(strptime(segments, 'dt=%Y-%m-%d/hr=%H')) AS lo, max(strptime(segments, 'dt=%Y-%m-%d/hr=%H')) AS hi
+  FROM marks GROUP BY topic
+), hours AS (
+  SELECT topic, strftime(h, 'dt=%Y-%m-%d/hr=%H') AS segments
+  FROM span, LATERAL (SELECT unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS h)
+  WHERE h > lo AND h < hi
+), files AS (
+  SELECT topic, segments, count(*) AS files FROM manifest
+  WHERE layout = 'events' AND NOT regexp_matches(path, '^s3a://lake-archive-07/[0-9a-fA-F]{4}/') GROUP BY ALL
+)
+SELECT h.topic, h.segments, coalesce(f.files, 0) AS files
+FROM hours h LEFT JOIN files f USING (topic, segments)
+WHERE NOT EXISTS (SELECT 1 FROM marks m WHERE m.topic = h.topic AND m.segments = h.segments)
+"""
+
+CUT_OVER_ROOT_SQL = "WITH " + MANIFEST_CTE + r"""
+SELECT path,
+       CASE WHEN d = '' THEN NULL WHEN d >= '2026-06-05' THEN 's3a://lake-archive-08/raw_logs'
+            ELSE 's3a://lake-archive-07/raw_logs' END AS target_root,
+       CASE WHEN d = '' THEN NULL
+            ELSE (CASE WHEN d >= '2026-06-05' THEN 's3a://lake-archive-08/raw_logs' ELSE 's3a://lake-archive-07/raw_logs' END)
+                 || CASE WHEN h <> '' THEN '/' || h ELSE '' END || rest END AS target_path,
+       d = '' AS error
+FROM (
+  SELECT path, regexp_extract(path, '/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})(/|$)', 1) AS d,
+         regexp_extract(path, '^s3a://lake-archive-07/([0-9a-fA-F]{4})/', 1) AS h,
+         regexp_extract(path, '^.*?/raw_logs(/.*)$', 1) AS rest
+  FROM manifest WHERE layout = 'events'
+)
+"""
+
+LATE_ROWS_IN_FINALIZED_DIRS_SQL = "WITH " + EVENT_TIME_ROWS_CTE + r""",
+marks AS (
+  SELECT regexp_extract(path, '^s3a://lake-archive-07/raw_logs/events/([^/]+)/', 1) AS topic,
+         regexp_extract(path, '^s3a://lake-archive-07/raw_logs/events/[^/]+/(.*)/_SUCCESS$', 1) AS segments,
+         min(modification_time) AS marker_time
+  FROM archive_files WHERE regexp_matches(path, '^s3a://lake-archive-07/raw_logs/events/[^/]+/.+/_SUCCESS$')
+  GROUP BY ALL
+)
+SELECT r.topic, r.segments, k.marker_time, count(*) AS late_rows, min(r."offset") AS first_late_offset,
+       max(r."timestamp") AS last_arrival
+FROM routed r JOIN marks k ON k.topic = r.topic AND k.segments = r.segments
+WHERE r."timestamp" > k.marker_time
+GROUP BY ALL
+"""

@@ -79,3 +79,30 @@ def error_budget(spark: SparkSession, root: str) -> DataFrame:
     from logshelf.operators.budget import error_budget as score
 
     return score(event_time_rows(spark, root).select("topic", "partition", "offset", "rejected"))
+
+
+# DuckDB statement of the event-time routing: stored rows with their directory.
+EVENT_TIME_ROWS_CTE = """
+m AS (
+  SELECT DISTINCT topic, partition, "offset", value, "timestamp" FROM log_messages
+  WHERE topic IN ('web_events', 'app_events')
+), p AS (
+  SELECT *, try(decode(value)) AS txt FROM m WHERE value IS NOT NULL AND octet_length(value) > 0
+), v AS (
+  SELECT *, coalesce(json_valid(txt), false) AS valid FROM p
+), r AS (
+  SELECT *, CASE WHEN valid THEN json_extract_string(txt, '$."timestamp"') END AS raw,
+         TRY_CAST(TRY_CAST(CASE WHEN valid THEN json_extract_string(txt, '$."timestamp"') END AS DOUBLE) AS BIGINT) AS t
+  FROM v WHERE NOT valid OR json_type(txt) = 'OBJECT'
+), stored AS (
+  SELECT topic, partition, "offset", "timestamp", octet_length(value) AS n_bytes,
+         CASE WHEN raw IS NULL THEN 0
+              WHEN t >= 1000000000000000000 THEN t // 1000000
+              WHEN t >= 1000000000000000 THEN t // 1000
+              WHEN t >= 1000000000000 THEN t
+              ELSE t * 1000 END AS event_ms
+  FROM r WHERE raw IS NULL OR t IS NOT NULL
+), routed AS (
+  SELECT *, strftime(make_timestamp(event_ms * 1000), 'dt=%Y-%m-%d/hr=%H') AS segments FROM stored
+)
+"""

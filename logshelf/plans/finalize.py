@@ -15,7 +15,7 @@ from logshelf.functions.time import fixed_now_ms
 from logshelf.operators import finalize as fin
 from logshelf.operators.progress import group_positions
 from logshelf.plans.archive import ARCHIVE_BASE, ARCHIVE_ROOT
-from logshelf.plans.event_time import EVENT_TOPICS, event_time_rows
+from logshelf.plans.event_time import EVENT_TIME_ROWS_CTE, EVENT_TOPICS, event_time_rows
 from logshelf.sources import listing
 from logshelf.sources.log import read_table
 
@@ -119,3 +119,28 @@ def finalize_pass(spark: SparkSession, root: str, work: str) -> DataFrame:
 def finalize_partitions(spark: SparkSession, root: str) -> DataFrame:
     """Mark complete event-time directories and register hour partitions, as one finalizer pass."""
     return finalize_pass(spark, root, new_work_root(spark, "finalize"))
+
+
+FINALIZATION_WATERMARKS_SQL = "WITH " + EVENT_TIME_ROWS_CTE + """,
+pos AS (
+  SELECT topic, partition, arg_max(next_offset, (committed_at, next_offset)) AS n
+  FROM offset_commits WHERE group_id = 'events' GROUP BY ALL
+), ev AS (
+  SELECT m.topic, m.partition, m."offset", routed.event_ms
+  FROM m LEFT JOIN routed USING (topic, partition, "offset")
+), newest AS (
+  SELECT e.topic, e.partition, e.event_ms AS n_ms FROM ev e
+  JOIN (SELECT topic, partition, max("offset") AS mo FROM ev GROUP BY ALL) x
+    ON x.topic = e.topic AND x.partition = e.partition AND x.mo = e."offset"
+), kept AS (
+  SELECT p.topic, CASE WHEN c.event_ms = n.n_ms AND 1780898400000 - n.n_ms > 3600000 THEN 1780898400000
+                       ELSE c.event_ms END AS t
+  FROM pos p JOIN ev c ON c.topic = p.topic AND c.partition = p.partition AND c."offset" = p.n - 1
+  JOIN newest n ON n.topic = p.topic AND n.partition = p.partition
+  WHERE p.n <> -1 AND c.event_ms IS NOT NULL AND n.n_ms IS NOT NULL
+)
+SELECT topic, min(t) - 3600000 AS watermark_ms,
+       strftime(make_timestamp((min(t) - 3600000) * 1000), 'dt=%Y-%m-%d/hr=%H') AS bucket,
+       CAST(count(*) AS INTEGER) AS partitions
+FROM kept GROUP BY topic
+"""

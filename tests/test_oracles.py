@@ -9,7 +9,7 @@ import math
 import duckdb
 import pytest
 
-from logshelf.plans import archive, event_time, progress, routes
+from logshelf.plans import archive, event_time, finalize, progress, routes
 
 TABLES = ["log_messages", "offset_commits", "archive_files", "archived_offsets", "topic_schemas", "topics",
           "event_prefixes"]
@@ -36,6 +36,11 @@ PAIRS = {
     "route_by_broker_time": (routes.broker_time_directories, routes.ROUTE_BY_BROKER_TIME_SQL),
     "route_local_minute": (routes.local_minute_directories, routes.ROUTE_LOCAL_MINUTE_SQL),
     "select_topics": (routes.selected_topics, routes.SELECT_TOPICS_SQL),
+    "directory_file_stats": (archive.directory_file_stats, archive.DIRECTORY_FILE_STATS_SQL),
+    "marker_holes": (archive.marker_holes, archive.MARKER_HOLES_SQL),
+    "cut_over_root": (archive.cut_over_root, archive.CUT_OVER_ROOT_SQL),
+    "late_rows_in_finalized_dirs": (archive.late_rows_in_finalized_dirs, archive.LATE_ROWS_IN_FINALIZED_DIRS_SQL),
+    "finalization_watermarks": (finalize.finalization_watermarks, finalize.FINALIZATION_WATERMARKS_SQL),
 }
 
 
