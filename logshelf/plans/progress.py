@@ -165,3 +165,24 @@ DEDUPLICATED_LOG_SQL = """
 SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", key, value, "timestamp", headers
 FROM log_messages
 """
+
+FLUSH_DUE_SQL = """
+WITH pos AS (
+  SELECT topic, partition, arg_max(next_offset, (committed_at, next_offset)) AS n
+  FROM offset_commits WHERE group_id = 'events' GROUP BY ALL
+), m AS (
+  SELECT DISTINCT l.topic, l.partition, l."offset", coalesce(octet_length(l.value), 0) AS n_bytes,
+         coalesce(epoch_us(l."timestamp") // 1000, 0) AS ms
+  FROM log_messages l LEFT JOIN pos USING (topic, partition)
+  WHERE pos.n IS NULL OR pos.n = -1 OR l."offset" >= pos.n
+), files AS (
+  SELECT topic, partition, strftime(make_timestamp(ms * 1000), 'dt=%Y-%m-%d/hr=%H') AS f,
+         sum(n_bytes) AS b, min(ms) AS first_ms
+  FROM m GROUP BY ALL
+), tp AS (
+  SELECT topic, partition, count(*) AS files, CAST(sum(b) AS BIGINT) AS pending_bytes,
+         min(CAST(floor((1780898400000 - first_ms) / 1000) AS BIGINT)) AS age_s
+  FROM files GROUP BY ALL
+)
+SELECT *, pending_bytes >= 200000000 OR age_s >= 3600 OR sum(files) OVER () > 10000 AS due FROM tp
+"""

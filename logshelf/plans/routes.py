@@ -148,3 +148,46 @@ FROM s
 SELECT_TOPICS_SQL = """
 SELECT DISTINCT topic, partition, "offset" FROM log_messages WHERE regexp_full_match(topic, '.*_(events|log)')
 """
+
+_EPOCH_CASE = """CASE WHEN t >= 1000000000000000000 THEN t // 1000000 WHEN t >= 1000000000000000 THEN t // 1000
+                 WHEN t >= 1000000000000 THEN t ELSE t * 1000 END"""
+
+ROUTE_JSON_EPOCH_SQL = """
+WITH m AS (SELECT DISTINCT topic, partition, "offset", value FROM log_messages WHERE topic = 'web_events'),
+p AS (SELECT *, try(decode(value)) AS txt FROM m),
+v AS (SELECT *, coalesce(json_valid(txt), false) AS valid, value IS NULL OR octet_length(value) = 0 AS empty FROM p),
+r AS (SELECT *, CASE WHEN valid THEN json_extract_string(txt, '$."timestamp"') END AS raw,
+             CASE WHEN valid THEN json_type(txt) = 'OBJECT' ELSE false END AS obj FROM v),
+s AS (SELECT *, TRY_CAST(TRY_CAST(raw AS DOUBLE) AS BIGINT) AS t FROM r),
+e AS (SELECT *, NOT obj OR empty OR (raw IS NOT NULL AND t IS NULL) AS rejected,
+             CASE WHEN raw IS NULL THEN 0 ELSE """ + _EPOCH_CASE + """ END AS ms FROM s)
+SELECT topic, partition, "offset", CASE WHEN NOT rejected THEN ms END AS event_ms,
+       CASE WHEN NOT rejected THEN strftime(make_timestamp(ms * 1000), 'dt=%Y-%m-%d') END AS segments, rejected
+FROM e
+"""
+
+SPLIT_JSON_BY_FIELD_SQL = """
+WITH m AS (SELECT DISTINCT topic, partition, "offset", value FROM log_messages WHERE topic = 'app_events'),
+p AS (SELECT *, try(decode(value)) AS txt FROM m),
+r AS (SELECT *, CASE WHEN coalesce(json_valid(txt), false) THEN json_type(txt) = 'OBJECT' ELSE false END AS obj
+      FROM p),
+f AS (SELECT *, CASE WHEN obj THEN json_extract_string(txt, '$."type"') END AS sv,
+             CASE WHEN obj THEN json_extract_string(txt, '$."timestamp"') END AS raw FROM r),
+s AS (SELECT *, TRY_CAST(TRY_CAST(raw AS DOUBLE) AS BIGINT) AS t FROM f),
+e AS (SELECT *, NOT obj OR sv IS NULL OR raw IS NULL OR t IS NULL AS rejected, """ + _EPOCH_CASE + """ AS ms FROM s)
+SELECT topic, partition, "offset", CASE WHEN NOT rejected THEN sv END AS split_value,
+       CASE WHEN NOT rejected THEN ms END AS event_ms,
+       CASE WHEN NOT rejected THEN strftime(make_timestamp(ms * 1000), 'dt=%Y-%m-%d') END AS date_segment, rejected
+FROM e
+"""
+
+ROUTE_JSON_DATE_SQL = """
+WITH m AS (SELECT DISTINCT topic, partition, "offset", value FROM log_messages WHERE topic = 'order_events'),
+p AS (SELECT *, try(decode(value)) AS txt FROM m),
+o AS (SELECT *, CASE WHEN coalesce(json_valid(txt), false) THEN json_type(txt) = 'OBJECT' ELSE false END AS obj
+      FROM p),
+r AS (SELECT *, CASE WHEN obj THEN json_extract_string(txt, '$."created_at"') END AS raw FROM o),
+d AS (SELECT *, try_strptime(regexp_extract(raw, '^\\s*([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})', 1),
+                             '%Y-%m-%d %H:%M:%S') AS ts FROM r)
+SELECT topic, partition, "offset", coalesce(strftime(ts, 'dt=%Y-%m-%d'), 'dt=1970-01-01') AS segments FROM d
+"""

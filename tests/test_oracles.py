@@ -22,6 +22,7 @@ PAIRS = {
     "lag_monitor": (progress.lag_monitor, progress.LAG_MONITOR_SQL),
     "trim_replayed": (progress.trim_replayed, progress.TRIM_REPLAYED_SQL),
     "offset_progress": (progress.offset_progress, progress.OFFSET_PROGRESS_SQL),
+    "flush_due": (progress.flush_due, progress.FLUSH_DUE_SQL),
     "transform_messages": (progress.transform_messages, progress.TRANSFORM_MESSAGES_SQL),
     "deduplicated_log": (progress.deduplicated_log, progress.DEDUPLICATED_LOG_SQL),
     "archive_manifest": (archive.archive_manifest, archive.ARCHIVE_MANIFEST_SQL),
@@ -36,6 +37,9 @@ PAIRS = {
     "route_by_broker_time": (routes.broker_time_directories, routes.ROUTE_BY_BROKER_TIME_SQL),
     "route_local_minute": (routes.local_minute_directories, routes.ROUTE_LOCAL_MINUTE_SQL),
     "select_topics": (routes.selected_topics, routes.SELECT_TOPICS_SQL),
+    "route_json_epoch": (routes.json_epoch_directories, routes.ROUTE_JSON_EPOCH_SQL),
+    "split_json_by_field": (routes.split_by_json_field, routes.SPLIT_JSON_BY_FIELD_SQL),
+    "route_json_date": (routes.json_date_directories, routes.ROUTE_JSON_DATE_SQL),
     "directory_file_stats": (archive.directory_file_stats, archive.DIRECTORY_FILE_STATS_SQL),
     "marker_holes": (archive.marker_holes, archive.MARKER_HOLES_SQL),
     "cut_over_root": (archive.cut_over_root, archive.CUT_OVER_ROOT_SQL),
