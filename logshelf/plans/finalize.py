@@ -34,7 +34,10 @@ def finalization_watermarks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _presence(spark: SparkSession, listing_df: DataFrame) -> DataFrame:
-    parsed = listing.parse_keys(listing_df, ARCHIVE_ROOT, ARCHIVE_BASE).where(
+    # A folder key (ending in "/") is an object at its folder: it makes the
+    # folders above it exist, not the folder it names.
+    objects = listing_df.select(F.regexp_replace("path", "/$", "").alias("path"))
+    parsed = listing.parse_keys(objects, ARCHIVE_ROOT, ARCHIVE_BASE).where(
         (F.col("layout") == "events") & F.col("hash").isNull())
     return fin.directory_presence(parsed.select("topic", "segments", "name"))
 
