@@ -191,3 +191,25 @@ d AS (SELECT *, try_strptime(regexp_extract(raw, '^\\s*([0-9]{4}-[0-9]{2}-[0-9]{
                              '%Y-%m-%d %H:%M:%S') AS ts FROM r)
 SELECT topic, partition, "offset", coalesce(strftime(ts, 'dt=%Y-%m-%d'), 'dt=1970-01-01') AS segments FROM d
 """
+
+ROUTE_JSON_ISO_SQL = r"""
+WITH m AS (SELECT DISTINCT topic, partition, "offset", value FROM log_messages WHERE topic = 'audit_log'),
+p AS (SELECT *, try(decode(value)) AS txt FROM m),
+o AS (SELECT *, CASE WHEN coalesce(json_valid(txt), false) THEN json_type(txt) = 'OBJECT' ELSE false END AS obj
+      FROM p),
+r AS (SELECT *, CASE WHEN obj THEN json_extract_string(txt, '$."@timestamp"') END AS raw FROM o),
+n AS (
+  SELECT *, CASE
+    WHEN regexp_full_match(raw, '-?[0-9]{4,}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})')
+      THEN regexp_extract(raw, '^(.*?T[0-9]{2}:[0-9]{2}:[0-9]{2})', 1) || '.'
+           || rpad(coalesce(nullif(regexp_extract(raw, '\.([0-9]{1,3})', 1), ''), ''), 3, '0')
+           || replace(regexp_extract(raw, '(Z|[+-][0-9]{2}:[0-9]{2})$', 1), 'Z', '+00:00')
+    WHEN regexp_full_match(raw, '-?[0-9]{4,}-[0-9]{2}-[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})')
+      THEN regexp_extract(raw, '^(-?[0-9]{4,}-[0-9]{2}-[0-9]{2})', 1) || 'T00:00:00.000'
+           || replace(regexp_extract(raw, '(Z|[+-][0-9]{2}:[0-9]{2})$', 1), 'Z', '+00:00')
+  END AS norm FROM r
+), e AS (SELECT *, coalesce(epoch_ms(try_strptime(norm, '%Y-%m-%dT%H:%M:%S.%g%z')), 0) AS ms FROM n)
+SELECT topic, partition, "offset", ms AS event_ms, strftime(make_timestamp(ms * 1000), 'dt=%Y-%m-%d/hr=%H') AS segments,
+       false AS rejected
+FROM e
+"""
