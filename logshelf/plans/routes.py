@@ -213,3 +213,66 @@ SELECT topic, partition, "offset", ms AS event_ms, strftime(make_timestamp(ms *
        false AS rejected
 FROM e
 """
+
+# Telemetry routing in DuckDB: event prefix, first present time field, Asia/Kolkata date, channel.
+_TELEMETRY_CTE = r"""
+m AS (SELECT DISTINCT topic, partition, "offset", value FROM log_messages WHERE topic = 'telemetry'),
+p AS (SELECT *, try(decode(value)) AS txt FROM m),
+o AS (SELECT *, CASE WHEN coalesce(json_valid(txt), false) THEN json_type(txt) = 'OBJECT' ELSE false END AS obj
+      FROM p),
+f AS (
+  SELECT *,
+    CASE WHEN obj THEN json_extract_string(txt, '$."eid"') END AS eid,
+    CASE WHEN obj THEN json_extract_string(txt, '$."ets"') END AS ets,
+    CASE WHEN obj THEN json_type(txt, '$."ets"') END AS ets_kind,
+    CASE WHEN obj THEN json_extract_string(txt, '$."syncts"') END AS syncts,
+    CASE WHEN obj THEN json_type(txt, '$."syncts"') END AS syncts_kind,
+    CASE WHEN obj THEN coalesce(json_extract_string(txt, '$.context.channel'),
+                                json_extract_string(txt, '$.dimensions.channel')) END AS ch
+  FROM o
+), t AS (
+  SELECT *, CASE WHEN ets IS NOT NULL THEN ets ELSE syncts END AS raw,
+            CASE WHEN ets IS NOT NULL THEN ets_kind ELSE syncts_kind END AS kind
+  FROM f
+), ms AS (
+  SELECT *, CASE
+      WHEN raw IS NULL THEN 1780898400000
+      WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN TRY_CAST(TRY_CAST(raw AS DECIMAL(38, 6)) AS BIGINT)
+      WHEN kind = 'VARCHAR' THEN epoch_ms(try_strptime(
+          regexp_extract(raw, '^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})', 1), '%Y-%m-%d %H:%M:%S'))
+    END AS ev FROM t
+), pre AS (
+  SELECT ms.*, coalesce(e.prefix, (SELECT prefix FROM event_prefixes WHERE event_id = 'DEFAULT')) AS prefix,
+         NOT obj OR eid IS NULL OR ev IS NULL AS failed,
+         strftime(timezone('Asia/Kolkata', to_timestamp(ev / 1000.0)), '%Y-%m-%d') AS day,
+         regexp_replace(CASE WHEN ch IS NULL OR ch = '' THEN 'others' ELSE ch END, '[^a-zA-Z0-9._$-]', '', 'g') AS channel
+  FROM ms LEFT JOIN event_prefixes e ON e.event_id = ms.eid
+)
+"""
+
+ROUTE_BY_EVENT_TYPE_SQL = "WITH " + _TELEMETRY_CTE + """
+SELECT topic, partition, "offset",
+       CASE WHEN failed THEN (SELECT prefix FROM event_prefixes WHERE event_id = 'DEFAULT') || '/1970-01-01'
+            ELSE prefix || '/' || day END AS segments
+FROM pre
+"""
+
+ROUTE_BY_CHANNEL_SQL = "WITH " + _TELEMETRY_CTE + """
+SELECT topic, partition, "offset",
+       CASE WHEN failed THEN '1970-01-01' ELSE prefix || '/' || channel || '/' || day END AS segments
+FROM pre
+"""
+
+ROUTE_BY_TENANT_SQL = "WITH " + _TELEMETRY_CTE + """,
+ten AS (
+  SELECT *, CASE WHEN obj THEN json_extract_string(txt, '$.data.id') END AS tenant,
+            CASE WHEN obj THEN coalesce(json_extract_string(txt, '$.data.type'),
+                                        json_extract_string(txt, '$.data.edata.type')) END AS ctype
+  FROM pre
+)
+SELECT topic, partition, "offset",
+       CASE WHEN failed OR tenant IS NULL THEN '1970-01-01'
+            WHEN ctype IS NOT NULL THEN tenant || '/' || ctype || '/' || channel || '/' || day
+            ELSE prefix || '/' || channel || '/' || day END AS segments
+FROM ten
+"""

@@ -41,6 +41,9 @@ PAIRS = {
     "split_json_by_field": (routes.split_by_json_field, routes.SPLIT_JSON_BY_FIELD_SQL),
     "route_json_date": (routes.json_date_directories, routes.ROUTE_JSON_DATE_SQL),
     "route_json_iso": (routes.json_iso_directories, routes.ROUTE_JSON_ISO_SQL),
+    "route_by_event_type": (routes.event_type_directories, routes.ROUTE_BY_EVENT_TYPE_SQL),
+    "route_by_channel": (routes.channel_directories, routes.ROUTE_BY_CHANNEL_SQL),
+    "route_by_tenant": (routes.tenant_directories, routes.ROUTE_BY_TENANT_SQL),
     "directory_file_stats": (archive.directory_file_stats, archive.DIRECTORY_FILE_STATS_SQL),
     "marker_holes": (archive.marker_holes, archive.MARKER_HOLES_SQL),
     "cut_over_root": (archive.cut_over_root, archive.CUT_OVER_ROOT_SQL),
