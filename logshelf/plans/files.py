@@ -187,3 +187,18 @@ def write_compressed(spark: SparkSession, root: str, extension: str | None = Non
             results.append((fmt, codec, effective_codec(fmt, codec), ext, n_files, back.count()))
     return spark.createDataFrame(results, "format string, codec string, effective_codec string, extension string, "
                                           "files bigint, rows bigint")
+
+
+SPLIT_REJECTS_SQL = """
+WITH m AS (SELECT DISTINCT topic, partition, "offset", value FROM log_messages WHERE topic IN ('web_events', 'app_events')),
+p AS (SELECT *, try(decode(value)) AS txt, value IS NULL OR octet_length(value) = 0 AS empty FROM m),
+v AS (SELECT *, coalesce(json_valid(txt), false) AS valid FROM p),
+o AS (SELECT *, CASE WHEN valid THEN json_type(txt) = 'OBJECT' ELSE false END AS obj FROM v),
+r AS (SELECT *, CASE WHEN obj THEN json_extract_string(txt, '$."timestamp"') END AS raw FROM o)
+SELECT topic, partition, "offset",
+       CASE WHEN empty THEN 'empty payload'
+            WHEN valid AND NOT obj THEN 'not a JSON object'
+            ELSE 'time field is not numeric' END AS reason
+FROM r
+WHERE empty OR (valid AND NOT obj) OR (obj AND raw IS NOT NULL AND TRY_CAST(TRY_CAST(raw AS DOUBLE) AS BIGINT) IS NULL)
+"""

@@ -114,3 +114,42 @@ def schema_usage(spark: SparkSession, root: str) -> DataFrame:
                 F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"),
                 F.max("timestamp").alias("last_seen"), F.max("version").alias("version"))
             .select("topic", "status", "schema_id", "version", "messages", "first_seen", "last_seen"))
+
+
+RESOLVE_SCHEMAS_SQL = """
+WITH m AS (SELECT DISTINCT topic, partition, "offset", value FROM log_messages),
+framed AS (
+  SELECT topic, partition, "offset", value IS NULL AS tomb,
+         CASE WHEN octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00'
+              THEN ('0x' || substr(hex(value), 3, 8))::BIGINT END AS fid
+  FROM m WHERE topic = 'payments_avro'
+), named AS (
+  SELECT subject, arg_max(schema_id, version) AS schema_id, max(version) AS version FROM topic_schemas GROUP BY subject
+), dflt AS (
+  SELECT arg_max(schema_id, version) AS schema_id, max(version) AS version FROM topic_schemas
+  WHERE subject = '*' AND format = 'orc'
+)
+SELECT f.topic, f.partition, f."offset",
+       CASE WHEN tomb THEN 'tombstone' WHEN fid IS NULL THEN 'unframed' WHEN s.schema_id IS NULL THEN 'unknown_id'
+            ELSE 'ok' END AS status,
+       s.schema_id, s.subject, s.version
+FROM framed f LEFT JOIN topic_schemas s ON s.schema_id = f.fid
+UNION ALL
+SELECT m.topic, m.partition, m."offset",
+       CASE WHEN n.schema_id IS NOT NULL OR (t.payload_format = 'json' AND d.schema_id IS NOT NULL) THEN 'ok'
+            ELSE 'no_schema' END,
+       CASE WHEN n.schema_id IS NOT NULL THEN n.schema_id WHEN t.payload_format = 'json' THEN d.schema_id END,
+       CASE WHEN n.schema_id IS NOT NULL THEN m.topic WHEN t.payload_format = 'json' AND d.schema_id IS NOT NULL
+            THEN '*' END,
+       CASE WHEN n.schema_id IS NOT NULL THEN n.version WHEN t.payload_format = 'json' THEN d.version END
+FROM m LEFT JOIN topics t USING (topic) LEFT JOIN named n ON n.subject = m.topic CROSS JOIN dflt d
+WHERE m.topic <> 'payments_avro'
+"""
+
+SCHEMA_USAGE_SQL = "WITH r AS (" + RESOLVE_SCHEMAS_SQL + """),
+t AS (SELECT DISTINCT topic, partition, "offset", "timestamp" FROM log_messages)
+SELECT r.topic, r.status, r.schema_id, max(r.version) AS version, count(*) AS messages,
+       min(t."timestamp") AS first_seen, max(t."timestamp") AS last_seen
+FROM r JOIN t USING (topic, partition, "offset")
+GROUP BY r.topic, r.status, r.schema_id
+"""

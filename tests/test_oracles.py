@@ -9,7 +9,7 @@ import math
 import duckdb
 import pytest
 
-from logshelf.plans import archive, event_time, finalize, progress, routes
+from logshelf.plans import archive, event_time, files, finalize, payloads, progress, routes
 
 TABLES = ["log_messages", "offset_commits", "archive_files", "archived_offsets", "topic_schemas", "topics",
           "event_prefixes"]
@@ -44,6 +44,9 @@ PAIRS = {
     "route_by_event_type": (routes.event_type_directories, routes.ROUTE_BY_EVENT_TYPE_SQL),
     "route_by_channel": (routes.channel_directories, routes.ROUTE_BY_CHANNEL_SQL),
     "route_by_tenant": (routes.tenant_directories, routes.ROUTE_BY_TENANT_SQL),
+    "resolve_schemas": (payloads.resolve_schemas, payloads.RESOLVE_SCHEMAS_SQL),
+    "schema_usage": (payloads.schema_usage, payloads.SCHEMA_USAGE_SQL),
+    "split_rejects": (files.split_rejects, files.SPLIT_REJECTS_SQL),
     "directory_file_stats": (archive.directory_file_stats, archive.DIRECTORY_FILE_STATS_SQL),
     "marker_holes": (archive.marker_holes, archive.MARKER_HOLES_SQL),
     "cut_over_root": (archive.cut_over_root, archive.CUT_OVER_ROOT_SQL),
