@@ -83,7 +83,9 @@ def marker_holes(spark: SparkSession, root: str) -> DataFrame:
     marks = (listing.markers(raw, ARCHIVE_ROOT, ARCHIVE_BASE)
              .where((F.col("layout") == "events") & F.col("hash").isNull() & F.col("segments").rlike(hour))
              .select("topic", "segments").distinct())
-    hour_ts = F.to_timestamp(F.regexp_replace("segments", r"^dt=(.*)/hr=(\d\d)$", "$1 $2"), "yyyy-MM-dd HH")
+    # Wall-clock hours without a zone, so the hourly sequence never meets a clock change.
+    hour_ts = F.to_timestamp_ntz(F.regexp_replace("segments", r"^dt=(.*)/hr=(\d\d)$", "$1 $2"),
+                                 F.lit("yyyy-MM-dd HH"))
     span = marks.groupBy("topic").agg(F.min(hour_ts).alias("_first"), F.max(hour_ts).alias("_last"))
     candidates = (span.select("topic", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 HOUR"))).alias("_h"),
                               "_first", "_last")
