@@ -9,7 +9,6 @@ carries the identity and the small routed columns, never the payload.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logshelf.operators import routing
 from logshelf.sources.log import distinct_messages, read_log, read_table, select_topics
