@@ -109,15 +109,18 @@ def trim_replayed(pending: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def flush_due(pending: DataFrame, now_ms: int, max_bytes: int = 200_000_000, max_age_s: int = 3600,
-              max_open_files: int = 10_000, force: bool = False, youngest: bool = True) -> DataFrame:
+              max_open_files: int = 10_000, force: bool = False, youngest: bool = True,
+              minute_mark: tuple[str, int] | None = None) -> DataFrame:
     """Which topic partitions must upload their pending files now.
 
     ``pending`` holds ``topic, partition, file, n_bytes, time_ms`` (one row per
     pending message, ``file`` naming its pending file). A file's age is now
     minus its smallest time in whole seconds; the partition's age is that of
     its youngest file (or oldest, when ``youngest`` is false). Due when forced,
-    when its bytes reach the limit, its age reaches the limit, or the open
-    files over all partitions exceed the limit.
+    when its bytes reach the limit, its age reaches the limit, the open files
+    over all partitions exceed the limit, or, with ``minute_mark = (pattern,
+    minute)``, its topic matches the pattern and ``now`` is at that minute of
+    the hour.
     """
     files = pending.groupBy(*TP, "file").agg(
         F.sum("n_bytes").alias("_bytes"), F.min("time_ms").alias("_first_ms"))
@@ -130,6 +133,10 @@ def flush_due(pending: DataFrame, now_ms: int, max_bytes: int = 200_000_000, max
     total_files = F.sum("files").over(Window.partitionBy())
     due = ((F.col("pending_bytes") >= max_bytes) | (F.col("age_s") >= max_age_s)
            | (total_files > max_open_files) | F.lit(force))
+    if minute_mark is not None:
+        pattern, minute = minute_mark
+        at_mark = (now_ms // 60_000) % 60 == minute
+        due = due | (F.col("topic").rlike(f"^(?:{pattern})$") & F.lit(at_mark))
     return per_tp.withColumn("due", due)
 
 

@@ -191,3 +191,19 @@ def test_avro_container_round_trip():
         assert got == records and got_schema == schema
     with pytest.raises(codecs.DecodeError):
         avrofile.decode(b"nope")
+
+
+def test_more_binary_routers(spark):
+    fields = codecs.thrift_struct_fields(THRIFT)
+    thrift = envelopes(spark, [codecs.thrift_encode({"timestamp": 1405970352, "device_id": "d"}, fields),
+                               codecs.thrift_encode({"device_id": "d"}, fields)])
+    assert by_offset(decode.route_thrift(thrift, THRIFT), "event_ms", "rejected") == [
+        (1405970352000, False), (None, True)]
+    cls = codecs.protobuf_message_class(PROTO)
+    proto = envelopes(spark, [cls(timestamp=1405970352123).SerializeToString(), b"\x0f"])
+    assert by_offset(decode.route_protobuf_field(proto, PROTO), "event_ms", "rejected") == [
+        (1405970352123, False), (None, True)]
+    f1 = codecs.avro_fields(AVRO_V1)
+    avro = envelopes(spark, [codecs.avro_framed(1, {"id": 1, "timestamp": 1405970352}, f1), b"junk", None])
+    assert by_offset(decode.route_avro_epoch(avro, {1: AVRO_V1}), "event_ms", "rejected") == [
+        (1405970352000, False), (0, False), (0, False)]
