@@ -2,8 +2,8 @@
 
 Each micro-batch is handled by ``foreachBatch`` in five steps:
 
-1. drop messages below the committed position (replays) and merge the new
-   messages with the pending tail left by earlier micro-batches;
+1. drop messages handled before (below the committed position: replays) and
+   merge the new messages with the pending tail left by earlier micro-batches;
 2. route them (event time, offset bucket, ...) and split off rejects;
 3. cut stored rows into deterministic batches; closed batches are published
    as exact-named files, the open tail becomes the new pending table;
@@ -47,6 +47,7 @@ class ArchiveSpec:
     delimiter: bytes | None = b"\n"
     max_bytes: int = 1_000_000
     generation: int = 1
+    in_order: bool = False
 
     @property
     def file_extension(self) -> str:
@@ -81,36 +82,50 @@ def _read_state(spark: SparkSession, state_root: str, table: str, version: str |
 
 PROGRESS_DDL = "topic string, partition int, next_offset bigint"
 
+# The open tail: envelopes with their routing and batch, so the end of the
+# input can publish it as planned.
+PENDING_DDL = (ENVELOPE_DDL + ", event_ms bigint, segments string, rejected boolean, reason string, "
+               "n_bytes bigint, batch_offset bigint, batch_closed boolean, file string")
+PENDING_COLUMNS = ENVELOPE + ["event_ms", "segments", "rejected", "reason", "n_bytes", "batch_offset",
+                              "batch_closed", "file"]
 
-def unseen_rows(spark: SparkSession, rows: DataFrame, progress: DataFrame, state_root: str,
-                prev: str | None) -> DataFrame:
-    """Rows not handled before: at or after the committed position, or below it but never stored.
 
-    Rows below the position are replays in a broker log, but a file source may
-    deliver a partition's rows out of order, so they are only dropped when
-    their identity is already in an earlier version's staged rows. That check
-    reads the staged identities only when such rows exist.
+def unseen_rows(spark: SparkSession, rows: DataFrame, progress: DataFrame, state_root: str,
+                prev: str | None, in_order: bool = False) -> DataFrame:
+    """Rows not handled before: at or after the committed position, or below it but never seen.
+
+    A broker delivers each partition in offset order, so rows below the
+    position are replays and ``in_order`` drops them outright. A file source
+    may deliver a partition out of order, so otherwise rows below the position
+    are only dropped when an earlier version recorded their identity; those
+    identities are read only when such rows exist.
     """
     above = resume_from(rows, progress)
-    if prev is None:
+    if prev is None or in_order:
         return above
     pos = progress.select(*TP, F.col("next_offset").alias("_at"))
     below = rows.join(pos, TP).where(F.col("offset") < F.col("_at")).drop("_at")
     if below.select(*IDENTITY).isEmpty():
         return above
     handled = (spark.read.schema("topic string, partition int, offset bigint")
-               .option("recursiveFileLookup", "true").parquet(f"{state_root}/staged").select(*IDENTITY))
+               .option("recursiveFileLookup", "true").parquet(f"{state_root}/seen").select(*IDENTITY))
     return above.unionByName(below.join(handled, IDENTITY, "left_anti"))
 
 
+def _remove_own(folder: str) -> None:
+    """Remove a scratch folder this step wrote itself."""
+    filesystem, local = _fs(folder)
+    filesystem.delete_dir(local)
+
+
 def archive_step(spark: SparkSession, new_rows: DataFrame, spec: ArchiveSpec, out_root: str, state_root: str,
                  version: str, final: bool) -> None:
     """Process one micro-batch (or the final flush) as described in the module docstring."""
     done = [v for v in versions(state_root) if v < version]
     prev = done[-1] if done else None
     progress = _read_state(spark, state_root, "progress", prev, PROGRESS_DDL)
-    pending = _read_state(spark, state_root, "pending", prev, ENVELOPE_DDL)
-    fresh = unseen_rows(spark, new_rows.select(*ENVELOPE), progress, state_root, prev)
+    pending = _read_state(spark, state_root, "pending", prev, PENDING_DDL).select(*ENVELOPE)
+    fresh = unseen_rows(spark, new_rows.select(*ENVELOPE), progress, state_root, prev, spec.in_order)
     combined = pending.unionByName(fresh).dropDuplicates(IDENTITY)
     routed = spec.route(combined).withColumn(
         "n_bytes", F.coalesce(F.length("value"), F.lit(0)).cast("bigint"))
@@ -145,9 +160,10 @@ def archive_step(spark: SparkSession, new_rows: DataFrame, spec: ArchiveSpec, ou
         f"{state_root}/index/v={version}")
     routed.where("rejected").select(*IDENTITY, "reason").write.mode("overwrite").parquet(
         f"{state_root}/rejects/v={version}")
-    keep.select(*ENVELOPE).write.mode("overwrite").parquet(f"{state_root}/pending/v={version}")
+    keep.select(*PENDING_COLUMNS).write.mode("overwrite").parquet(f"{state_root}/pending/v={version}")
+    routed.select(*IDENTITY).write.mode("overwrite").parquet(f"{state_root}/seen/v={version}")
 
-    kept = spark.read.schema(ENVELOPE_DDL).parquet(f"{state_root}/pending/v={version}")
+    kept = spark.read.schema(PENDING_DDL).parquet(f"{state_root}/pending/v={version}")
     seen = routed.groupBy(*TP).agg((F.max("offset") + 1).alias("_seen"))
     open_first = kept.groupBy(*TP).agg(F.min("offset").alias("_open"))
     moved = seen.join(open_first, TP, "left").select(
@@ -155,6 +171,10 @@ def archive_step(spark: SparkSession, new_rows: DataFrame, spec: ArchiveSpec, ou
     merged = progress.join(moved, TP, "full").select(
         *TP, F.greatest(F.col("next_offset"), F.col("_moved")).alias("next_offset"))
     merged.write.mode("overwrite").parquet(f"{state_root}/progress/v={version}")
+    # The full routed and planned rows were scratch for this step; the pending
+    # tail, the index and the seen identities keep what later steps need.
+    _remove_own(staged)
+    _remove_own(planned)
 
 
 def flush(spark: SparkSession, spec: ArchiveSpec, out_root: str, state_root: str) -> None:
@@ -169,7 +189,7 @@ def flush(spark: SparkSession, spec: ArchiveSpec, out_root: str, state_root: str
         return
     prev = done[-1]
     version = prev + "f"
-    tail = spark.read.parquet(f"{state_root}/planned/v={prev}").where(~F.col("batch_closed"))
+    tail = _read_state(spark, state_root, "pending", prev, PENDING_DDL)
     files = write_files(tail, out_root, spec.fmt, spec.codec, spec.generation, spec.file_extension, spec.delimiter)
     files.write.mode("overwrite").parquet(f"{state_root}/files/v={version}")
     n_files = spark.read.parquet(f"{state_root}/files/v={version}").count()
@@ -178,14 +198,13 @@ def flush(spark: SparkSession, spec: ArchiveSpec, out_root: str, state_root: str
         .write.mode("overwrite").parquet(f"{state_root}/metrics/v={version}")
     tail.select(*IDENTITY, "event_ms", "segments", "file", "n_bytes").write.mode("overwrite").parquet(
         f"{state_root}/index/v={version}")
-    empty = spark.createDataFrame([], ENVELOPE_DDL)
-    empty.write.mode("overwrite").parquet(f"{state_root}/pending/v={version}")
+    spark.createDataFrame([], PENDING_DDL).write.mode("overwrite").parquet(f"{state_root}/pending/v={version}")
+    spark.createDataFrame([], "topic string, partition int, offset bigint").write.mode("overwrite").parquet(
+        f"{state_root}/seen/v={version}")
     progress = _read_state(spark, state_root, "progress", prev, PROGRESS_DDL)
     moved = tail.groupBy(*TP).agg((F.max("offset") + 1).alias("_moved"))
-    seen = spark.read.parquet(f"{state_root}/staged/v={prev}").groupBy(*TP).agg(
-        (F.max("offset") + 1).alias("_seen"))
-    merged = (progress.join(moved, TP, "full").join(seen, TP, "full")
-              .select(*TP, F.greatest("next_offset", "_moved", "_seen").alias("next_offset")))
+    merged = (progress.join(moved, TP, "full")
+              .select(*TP, F.greatest("next_offset", "_moved").alias("next_offset")))
     merged.write.mode("overwrite").parquet(f"{state_root}/progress/v={version}")
 
 
