@@ -118,3 +118,24 @@ def leading_datetime_ms(text: Column, tz: str = "UTC", skip_blanks: bool = True)
     head = F.regexp_extract(text, rf"^{blanks}(\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}})", 1)
     zoned = F.concat(F.nullif(head, F.lit("")), F.lit(" " + tz))
     return F.unix_millis(F.try_to_timestamp(zoned, F.lit("yyyy-MM-dd HH:mm:ss VV")))
+
+
+# Pattern letters that the strict parser reads in another form: full month
+# names, the one-letter am/pm marker and the short era.
+_PATTERN_FORMS = [("MMMMM", "MMMM"), ("aaa", "a"), ("GGG", "G")]
+
+
+def pattern_datetime_ms(text: Column, pattern: str, tz: str = "UTC") -> Column:
+    """Epoch milliseconds of text read with a date pattern in zone ``tz``; trailing text ignored.
+
+    The whole text is tried first, then its prefix as long as the pattern's
+    rendering of a sample date, so ``2006-01-02T15:04:05Z`` reads with
+    ``yyyy-MM-dd'T'HH:mm:ss``. Impossible dates give NULL.
+    """
+    for old, new in _PATTERN_FORMS:
+        pattern = pattern.replace(old, new)
+    zone_pattern = pattern + " VV"
+    width = F.length(F.date_format(F.lit("2001-11-22 13:44:55").cast("timestamp_ntz"), pattern))
+    whole = F.try_to_timestamp(F.concat(text, F.lit(" " + tz)), F.lit(zone_pattern))
+    head = F.try_to_timestamp(F.concat(text.substr(F.lit(1), width), F.lit(" " + tz)), F.lit(zone_pattern))
+    return F.unix_millis(F.coalesce(whole, head))

@@ -32,6 +32,7 @@ from logshelf.functions.time import (
     fixed_now_ms,
     iso8601_ms,
     leading_datetime_ms,
+    pattern_datetime_ms,
     scale_epoch,
     time_segments,
 )
@@ -143,18 +144,25 @@ def route_json_iso(df: DataFrame, field: str = "@timestamp", separator: str | No
                    reason)
 
 
+DEFAULT_DATE_PATTERN = "yyyy-MM-dd HH:mm:ss"
+
+
 def route_json_date(df: DataFrame, field: str = "created_at", in_tz: str = "UTC",
                     out_format: str = "'dt='yyyy-MM-dd", out_tz: str = "UTC",
-                    fallback: str = "dt=1970-01-01") -> DataFrame:
-    """Date directories from a ``yyyy-MM-dd HH:mm:ss`` text field of JSON payloads.
-
-    Leading blanks are skipped and trailing text ignored. An impossible date,
-    another layout, a missing field or a non-object payload gives the fixed
-    fallback directory. The output format may contain ``/``.
+                    fallback: str = "dt=1970-01-01", in_pattern: str = DEFAULT_DATE_PATTERN) -> DataFrame:
+    """Date directories from a formatted date text field of JSON payloads.
+
+    With the default ``yyyy-MM-dd HH:mm:ss`` pattern, leading blanks are
+    skipped and the fields must have their full widths; other patterns read
+    the whole text or its leading part. Trailing text is ignored. An
+    impossible date, another layout, a missing field or a non-object payload
+    gives the fixed fallback directory. The output format may contain ``/``.
     """
     staged = _stage(df, _text=payload_text(F.col("value")))
     staged = _stage(staged, _obj=is_json_object(F.col("_text")), _raw=json_field(F.col("_text"), field))
-    staged = _stage(staged, _date=F.when(F.col("_obj"), leading_datetime_ms(F.col("_raw"), in_tz)))
+    parsed = (leading_datetime_ms(F.col("_raw"), in_tz) if in_pattern == DEFAULT_DATE_PATTERN
+              else pattern_datetime_ms(F.col("_raw"), in_pattern, in_tz))
+    staged = _stage(staged, _date=F.when(F.col("_obj"), parsed))
     segments = F.coalesce(F.date_format(epoch_ms_to_wall(F.col("_date"), out_tz), out_format), F.lit(fallback))
     return _finish(staged, F.coalesce(F.col("_date"), F.lit(0).cast("bigint")), segments, F.lit(None).cast("string"))
 

@@ -87,3 +87,43 @@ def select_topics(df: DataFrame, names: Iterable[str] | None = None, allow: str
         re.compile(deny)
         return df.where(~F.col("topic").rlike(f"^(?:{deny})$"))
     return df
+
+
+def read_kafka(spark: SparkSession, servers: str, topics: Iterable[str] | None = None, pattern: str | None = None,
+               max_offsets_per_trigger: int | None = None, starting_offsets: str = "earliest",
+               options: dict[str, str] | None = None) -> DataFrame:
+    """Envelopes from a broker as a stream (Spark's Kafka source, with headers).
+
+    An explicit topic list wins over a subscription pattern. Security and
+    isolation settings go through ``options`` as ``kafka.*`` keys (for example
+    ``kafka.security.protocol``, ``kafka.sasl.mechanism``,
+    ``kafka.isolation.level``); ``max_offsets_per_trigger`` caps the intake of
+    one micro-batch. Needs the Spark Kafka package on the class path.
+    """
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("includeHeaders", "true").option("startingOffsets", starting_offsets)
+              .option("failOnDataLoss", "true"))
+    names = list(topics or [])
+    if names:
+        reader = reader.option("subscribe", ",".join(names))
+    elif pattern:
+        reader = reader.option("subscribePattern", pattern)
+    else:
+        raise ValueError("give topics or a pattern")
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return normalize_envelopes(reader.load())
+
+
+def normalize_envelopes(df: DataFrame) -> DataFrame:
+    """Envelope columns in order; a NULL key or payload becomes empty bytes, NULL headers an empty list.
+
+    Use it where a consumer expects non-NULL fields; the archive jobs accept
+    NULLs and keep them.
+    """
+    empty = F.lit(bytearray())
+    headers = F.coalesce(F.col("headers"), F.array().cast("array<struct<key:string,value:binary>>"))
+    return df.select("topic", "partition", "offset", F.coalesce("key", empty).alias("key"),
+                     F.coalesce("value", empty).alias("value"), "timestamp", headers.alias("headers"))

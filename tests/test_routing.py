@@ -133,3 +133,13 @@ def test_select_topics(spark):
     with pytest.raises(ValueError):
         select_topics(df, allow="a", deny="b")
     assert F is not None
+
+
+def test_json_date_with_other_patterns(spark):
+    payloads = ['{"d": "2014/10/25"}', '{"d": "02001.July.04 AD 12:08 PM"}', '{"d": "2006-01-02T15:04:05Z"}',
+                '{"d": "11111111"}']
+    patterns = ["yyyy/MM/d", "yyyyy.MMMMM.dd GGG hh:mm aaa", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm:ss"]
+    expected = ["dt=2014-10-25", "dt=2001-07-04", "dt=2006-01-02", "dt=1970-01-01"]
+    for payload, pattern, want in zip(payloads, patterns, expected):
+        df = envelopes(spark, [payload])
+        assert routing.route_json_date(df, "d", in_pattern=pattern).first().segments == want
