@@ -143,3 +143,13 @@ def test_json_date_with_other_patterns(spark):
     for payload, pattern, want in zip(payloads, patterns, expected):
         df = envelopes(spark, [payload])
         assert routing.route_json_date(df, "d", in_pattern=pattern).first().segments == want
+
+
+def test_normalize_envelopes(spark):
+    from logshelf.sources.log import normalize_envelopes
+
+    df = spark.createDataFrame([("t", 0, 1, None, None, None, None), ("t", 0, 2, b"k", b"v", None, [])],
+                               ENVELOPE_DDL)
+    rows = normalize_envelopes(df).orderBy("offset").collect()
+    assert (bytes(rows[0].key), bytes(rows[0].value), rows[0].headers) == (b"", b"", [])
+    assert (bytes(rows[1].key), bytes(rows[1].value)) == (b"k", b"v")
