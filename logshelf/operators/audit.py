@@ -43,22 +43,28 @@ def offset_gaps(offsets: DataFrame, keys: Sequence[str], col: str = "offset", ch
             .select(*keys, col, (F.col(col) - F.col("_prev") - 1).alias("n")))
 
 
-def repeated_values(rows: DataFrame, keys: Sequence[str], col: str = "offset") -> DataFrame:
-    """Values stored more than once per key: ``keys, <col>, n`` (times stored)."""
-    return (rows.groupBy(*keys, col).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
+def repeated_values(rows: DataFrame, keys: Sequence[str], col: str = "offset", weight: str | None = None) -> DataFrame:
+    """Values stored more than once per key: ``keys, <col>, n`` (times stored).
+
+    With ``weight``, each row stands for that many stored rows.
+    """
+    n = F.sum(weight).cast("bigint") if weight else F.count(F.lit(1))
+    return rows.groupBy(*keys, col).agg(n.alias("n")).where(F.col("n") > 1)
 
 
 def batch_count_mismatches(records: DataFrame, keys: Sequence[str], base: str = "base_offset",
-                           chunk: int = DEFAULT_CHUNK) -> DataFrame:
+                           chunk: int = DEFAULT_CHUNK, weight: str | None = None) -> DataFrame:
     """Batches whose row count differs from the next base minus their own.
 
-    ``records`` holds one row per stored record with its file's base offset.
-    The largest base of each key is not checked. Returns ``keys, <base>, n``.
+    ``records`` holds one row per stored record with its file's base offset
+    (or, with ``weight``, a row standing for that many records). The largest
+    base of each key is not checked. Returns ``keys, <base>, n``.
     The next base is found within base-offset chunks, and across chunks from
     one summary row per chunk, so no task holds all of a partition's batches.
     """
     keys = list(keys)
-    counts = (records.groupBy(*keys, base).agg(F.count(F.lit(1)).alias("n"))
+    n = F.sum(weight).cast("bigint") if weight else F.count(F.lit(1))
+    counts = (records.groupBy(*keys, base).agg(n.alias("n"))
               .withColumn("_chunk", _chunk(base, chunk)))
     local = Window.partitionBy(*keys, "_chunk").orderBy(base)
     with_next = counts.withColumn("_next", F.lead(base).over(local))

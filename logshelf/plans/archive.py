@@ -110,11 +110,14 @@ def _backup_records(spark: SparkSession, root: str) -> DataFrame:
 
 def verify_archive(spark: SparkSession, root: str) -> DataFrame:
     """Findings of the raw-copy audit: batch counts, repeated offsets and gaps."""
-    recs = _backup_records(spark, root)
     tp = ["topic", "partition"]
-    counts = audit.batch_count_mismatches(recs, tp).select(
+    # One pass over the records: every check reads this aggregate, whose
+    # shuffle the planner computes once and reuses.
+    recs = _backup_records(spark, root).groupBy(*tp, "base_offset", "offset").agg(
+        F.count(F.lit(1)).alias("_n"))
+    counts = audit.batch_count_mismatches(recs, tp, weight="_n").select(
         F.lit("count").alias("check"), *tp, F.col("base_offset").alias("offset"), "n")
-    dups = audit.repeated_values(recs, tp).select(F.lit("duplicate").alias("check"), *tp, "offset", "n")
+    dups = audit.repeated_values(recs, tp, weight="_n").select(F.lit("duplicate").alias("check"), *tp, "offset", "n")
     gaps = audit.offset_gaps(recs, tp).select(F.lit("gap").alias("check"), *tp, "offset", "n")
     return counts.unionByName(dups).unionByName(gaps)
 
