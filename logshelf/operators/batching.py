@@ -241,8 +241,13 @@ def _row_batches(max_bytes: int | None, max_span: int | None):
     return rows_of
 
 
-def _chunk_entries(rows: DataFrame, max_bytes: int | None, max_span_ms: int | None, chunk_rows: int):
-    """Rows keyed by chunk, and each chunk's settled entry into the batch sequence."""
+def _with_entries(rows: DataFrame, max_bytes: int | None, max_span_ms: int | None, chunk_rows: int) -> DataFrame:
+    """Rows keyed by chunk, each with its chunk's settled entry into the batch sequence.
+
+    A topic partition whose offsets fall in one chunk starts there with no
+    carry, so only partitions spanning several chunks go through the chunk
+    summaries and the sequential settling pass.
+    """
     if max_bytes is None and max_span_ms is None:
         raise ValueError("give a byte limit, a span limit, or both")
     if max_span_ms is not None and max_span_ms <= 0:
@@ -252,9 +257,15 @@ def _chunk_entries(rows: DataFrame, max_bytes: int | None, max_span_ms: int | No
     t = F.col("t").cast("bigint") if "t" in rows.columns else F.lit(0).cast("bigint")
     base = rows.select(*TP, F.col("offset").cast("bigint"), F.col("n_bytes").cast("bigint"), t.alias("t"),
                        F.floor(F.col("offset") / F.lit(chunk_rows)).cast("bigint").alias("chunk"))
-    summaries = base.groupBy(*TP, "chunk").applyInPandas(_summarize(max_bytes, max_span_ms), _SUMMARY_DDL)
+    spans = base.groupBy(*TP).agg((F.min("chunk") == F.max("chunk")).alias("_single"))
+    marked = base.join(spans, TP)
+    single = marked.where(F.col("_single")).drop("_single").withColumns({
+        "entry": F.lit(0).cast("bigint"), "carry_start": F.lit(-1).cast("bigint"),
+        "carry_close": F.lit(-1).cast("bigint"), "tail_closed": F.lit(False)})
+    multi = marked.where(~F.col("_single")).drop("_single")
+    summaries = multi.groupBy(*TP, "chunk").applyInPandas(_summarize(max_bytes, max_span_ms), _SUMMARY_DDL)
     entries = summaries.groupBy(*TP).applyInPandas(_settle(max_bytes, max_span_ms), _ENTRY_DDL)
-    return base, entries
+    return single.unionByName(multi.join(entries, [*TP, "chunk"], "inner"))
 
 
 def batch_of_rows(rows: DataFrame, max_bytes: int | None = None, max_span_ms: int | None = None,
@@ -264,8 +275,7 @@ def batch_of_rows(rows: DataFrame, max_bytes: int | None = None, max_span_ms: in
     Same inputs and rule as ``deterministic_batches``; the batch is named by
     its first offset, and ``batch_closed`` tells whether it has closed.
     """
-    base, entries = _chunk_entries(rows, max_bytes, max_span_ms, chunk_rows)
-    with_entry = base.join(entries, [*TP, "chunk"], "inner")
+    with_entry = _with_entries(rows, max_bytes, max_span_ms, chunk_rows)
     return with_entry.groupBy(*TP, "chunk").applyInPandas(_row_batches(max_bytes, max_span_ms), _ROW_DDL)
 
 
@@ -277,8 +287,7 @@ def deterministic_batches(rows: DataFrame, max_bytes: int | None = None, max_spa
     span limit, ``t`` (epoch ms, not NULL). A limit of None is not applied;
     at least one is required.
     """
-    base, entries = _chunk_entries(rows, max_bytes, max_span_ms, chunk_rows)
-    with_entry = base.join(entries, [*TP, "chunk"], "inner")
+    with_entry = _with_entries(rows, max_bytes, max_span_ms, chunk_rows)
     segs = with_entry.groupBy(*TP, "chunk").applyInPandas(_segments(max_bytes, max_span_ms), _SEGMENT_DDL)
     return segs.groupBy(*TP, "batch_first").agg(
         F.max("seg_last").alias("last_offset"),
