@@ -62,3 +62,20 @@ def test_error_budget_on_routed_rows(spark, small):
         assert (got[tp].rejects, got[tp].accepted) == (rej, acc)
         assert got[tp].final_score == pytest.approx(final, abs=1e-9)
         assert got[tp].max_score == pytest.approx(peak, abs=1e-9)
+
+
+def test_batches_do_not_depend_on_range_size(spark, small):
+    from pyspark.sql import functions as F
+
+    from logshelf.operators.batching import batch_of_rows, deterministic_batches
+    from logshelf.sources.log import distinct_messages, read_log
+
+    log = read_log(spark, small).where(F.col("timestamp").isNotNull())
+    rows = distinct_messages(log.withColumn("n_bytes", F.coalesce(F.length("value"), F.lit(0)).cast("bigint")),
+                             "n_bytes", F.unix_millis("timestamp").alias("t"))
+    wide = sorted(tuple(r) for r in deterministic_batches(rows, 2_000, 600_000).collect())
+    narrow = sorted(tuple(r) for r in deterministic_batches(rows, 2_000, 600_000, chunk_rows=7).collect())
+    assert wide == narrow
+    per_row_wide = sorted(tuple(r) for r in batch_of_rows(rows, 2_000).collect())
+    per_row_narrow = sorted(tuple(r) for r in batch_of_rows(rows, 2_000, chunk_rows=5).collect())
+    assert per_row_wide == per_row_narrow
