@@ -198,3 +198,25 @@ def write_files(rows: DataFrame, root: str, fmt: str = "text", codec: str = "gzi
     # then writes its files one after another, holding one file's rows at a time.
     placed = rows.select(*cols).repartition(*keys).sortWithinPartitions(*keys, "offset")
     return placed.mapInPandas(write_partition, FILE_STATS_DDL)
+
+
+def write_hive(rows: DataFrame, root: str, fmt: str = "parquet", codec: str = "snappy",
+               levels: tuple[str, ...] = ("dt", "hr"), mode: str = "append") -> None:
+    """Write rows with Spark's own writer into ``<root>/<topic>/<level>=<value>/...`` folders.
+
+    The layout for readers that discover partitions: each directory level of
+    ``segments`` (``dt=...``, ``hr=...``) becomes a partition column, and file
+    names are Spark's. Text files hold the raw payload bytes, one per line.
+    Use :func:`write_files` where names must come from offsets.
+    """
+    parts = F.split(F.col("segments"), "/")
+    staged = rows.withColumn("topic_dir", F.col("topic"))
+    for i, level in enumerate(levels):
+        staged = staged.withColumn(level, F.split(parts.getItem(i), "=").getItem(1))
+    writer_cols = ["topic_dir", *levels]
+    if fmt == "text":
+        staged = staged.select(F.col("value").cast("string").alias("value"), *writer_cols)
+    else:
+        staged = staged.drop("segments")
+    (staged.repartition(*writer_cols).sortWithinPartitions(*writer_cols)
+     .write.mode(mode).option("compression", codec).partitionBy(*writer_cols).format(fmt).save(root))

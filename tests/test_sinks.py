@@ -79,3 +79,18 @@ def test_delimited_scan_and_unterminated_tail(spark, tmp_path):
     (bad / "1_0_00000000000000000005").write_bytes(b"x\ny")
     with pytest.raises(Exception):
         archive_files.scan_delimited(spark, str(tmp_path / "bad")).collect()
+
+
+def test_hive_layout_reads_back_with_partitions(spark, tmp_path):
+    from logshelf.sinks.files import write_hive
+
+    out = str(tmp_path / "hive")
+    write_hive(rows(spark).drop("batch_offset"), out, "parquet", "snappy")
+    back = spark.read.schema("offset bigint, topic_dir string, dt string, hr string").parquet(out)
+    got = sorted((r.topic_dir, r.dt, r.hr, r.offset) for r in back.collect())
+    assert got == [("t", "2026-06-01", "00", 10), ("t", "2026-06-01", "00", 11), ("t", "2026-06-01", "01", 12),
+                   ("t", "2026-06-01", "01", 20)]
+    text_out = str(tmp_path / "hive_text")
+    write_hive(rows(spark).where(F.col("value").isNotNull()), text_out, "text", "gzip")
+    lines = spark.read.text(text_out).count()
+    assert lines == 4
