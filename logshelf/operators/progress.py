@@ -79,8 +79,12 @@ def consumer_lag(messages: DataFrame, commits: DataFrame, untimed_groups: tuple[
         F.max("offset").alias("newest_offset"),
         F.max_by(F.unix_millis("timestamp"), "offset").alias("_newest_ms"),
     )
+    # Look up only the last committed message of each position: the join with
+    # one row per partition comes first, so the log itself is never shuffled.
+    wanted = positions.select(*TP, (F.col("next_offset") - 1).alias("_committed_offset")).distinct()
     committed = (messages.select(*TP, F.col("offset").alias("_committed_offset"),
                                  F.unix_millis("timestamp").alias("_committed_ms"))
+                 .join(wanted, [*TP, "_committed_offset"], "left_semi")
                  .dropDuplicates([*TP, "_committed_offset"]))
     lagged = (positions.join(newest, TP, "inner")
               .withColumn("_committed_offset", F.col("next_offset") - 1)
