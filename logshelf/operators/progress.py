@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logshelf.operators.joins import bounded_broadcast
 from logshelf.sources.log import IDENTITY
 
 TP = ["topic", "partition"]
@@ -44,7 +45,7 @@ def resume_from(messages: DataFrame, positions: DataFrame) -> DataFrame:
 
     Editing a position (a rewind) changes the result accordingly.
     """
-    pos = positions.select(*TP, F.col("next_offset").alias("_resume_at"))
+    pos = bounded_broadcast(positions.select(*TP, F.col("next_offset").alias("_resume_at")))
     joined = messages.join(pos, TP, "left")
     keep = F.col("_resume_at").isNull() | (F.col("offset") >= F.col("_resume_at"))
     return joined.where(keep).drop("_resume_at")
@@ -81,7 +82,8 @@ def consumer_lag(messages: DataFrame, commits: DataFrame, untimed_groups: tuple[
     )
     # Look up only the last committed message of each position: the join with
     # one row per partition comes first, so the log itself is never shuffled.
-    wanted = positions.select(*TP, (F.col("next_offset") - 1).alias("_committed_offset")).distinct()
+    wanted = bounded_broadcast(
+        positions.select(*TP, (F.col("next_offset") - 1).alias("_committed_offset")).distinct())
     committed = (messages.select(*TP, F.col("offset").alias("_committed_offset"),
                                  F.unix_millis("timestamp").alias("_committed_ms"))
                  .join(wanted, [*TP, "_committed_offset"], "left_semi")
