@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logshelf.functions.time import time_segments
+from logshelf.operators.joins import bounded_broadcast
 
 TP = ["topic", "partition"]
 
@@ -34,8 +35,8 @@ def watermarks(routed: DataFrame, positions: DataFrame, now_ms: int, delay_s: in
     newest = routed.groupBy(*TP).agg(F.max_by("event_ms", "offset").alias("_n_ms"),
                                      F.max("offset").alias("_n_off"))
     committed = routed.select(*TP, F.col("offset").alias("_c_off"), F.col("event_ms").alias("_c_ms"))
-    pos = positions.where(F.col("next_offset").isNotNull()).select(
-        *TP, (F.col("next_offset") - 1).alias("_c_off"))
+    pos = bounded_broadcast(positions.where(F.col("next_offset").isNotNull()).select(
+        *TP, (F.col("next_offset") - 1).alias("_c_off")))
     joined = pos.join(committed, [*TP, "_c_off"], "inner").join(newest, TP, "inner").where(
         F.col("_c_ms").isNotNull() & F.col("_n_ms").isNotNull())
     idle = (F.col("_c_ms") == F.col("_n_ms")) & (F.lit(now_ms) - F.col("_n_ms") > delay_ms)

@@ -107,7 +107,7 @@ def trim_replayed(pending: DataFrame, positions: DataFrame) -> DataFrame:
     A partition without a position keeps everything, based at its smallest
     offset. Adds ``base_offset``.
     """
-    pos = positions.select(*TP, F.col("next_offset").alias("_at"))
+    pos = bounded_broadcast(positions.select(*TP, F.col("next_offset").alias("_at")))
     smallest = pending.groupBy(*TP).agg(F.min("offset").alias("_first"))
     joined = pending.join(pos, TP, "left").join(smallest, TP, "inner")
     kept = joined.where(F.col("_at").isNull() | (F.col("offset") >= F.col("_at")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logshelf.operators import audit
+from logshelf.operators.joins import bounded_broadcast
 from logshelf.operators.progress import group_positions
 from logshelf.plans.event_time import EVENT_TIME_ROWS_CTE, event_time_rows
 from logshelf.sources import listing
@@ -124,8 +125,8 @@ def verify_archive(spark: SparkSession, root: str) -> DataFrame:
 
 def verify_total(spark: SparkSession, root: str, group: str = "backup") -> DataFrame:
     """Per topic: messages expected below the group's position against those stored."""
-    positions = group_positions(read_table(spark, root, "offset_commits"), group).where(
-        F.col("next_offset").isNotNull())
+    positions = bounded_broadcast(group_positions(read_table(spark, root, "offset_commits"), group).where(
+        F.col("next_offset").isNotNull()))
     expected = (read_log(spark, root).select(*IDENTITY).join(positions, ["topic", "partition"])
                 .where(F.col("offset") < F.col("next_offset")).select(*IDENTITY).distinct()
                 .withColumn("_e", F.lit(1)))
