@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logshelf.llm.storage import settled
+
 
 def connect(links: DataFrame) -> DataFrame:
     """Each linked node with the smallest node it can reach: ``node, component``.
@@ -17,7 +19,7 @@ def connect(links: DataFrame) -> DataFrame:
         least = edges.groupBy("u").agg(F.min("v").alias("least"))
         return edges.join(least, "u").withColumn("least", F.least("u", "least"))
 
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint()
+    edges = settled(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     state = None
     while True:
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
@@ -28,5 +30,5 @@ def connect(links: DataFrame) -> DataFrame:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         larger = smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
         tied = smallest(larger)
-        edges = (tied.select(F.col("v").alias("u"), F.col("least").alias("v"))
-                 .union(tied.select("u", F.col("least").alias("v"))).where("u <> v").distinct().checkpoint())
+        edges = settled(tied.select(F.col("v").alias("u"), F.col("least").alias("v"))
+                        .union(tied.select("u", F.col("least").alias("v"))).where("u <> v").distinct())

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logshelf.llm.storage import settled
 from logshelf.llm.words import first_words
 from logshelf.operators.joins import bounded_broadcast
 
@@ -102,7 +103,7 @@ def mixed(docs: DataFrame, size: Callable[[Column], Column], weights: tuple[floa
     record = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("record")
     keyed = docs.select(record).select("record", F.col("record.source").alias("source"), draw(seed, F.col("record.doc_id")).alias("draw"),
                                        size(F.col("record.text")).alias("size"))
-    narrow = keyed.select("source", "draw", "size").checkpoint()
+    narrow = settled(keyed.select("source", "draw", "size"))
     taken = take(keyed, cuts(narrow, weights, share, max_repeat), F.col("source"), F.col("draw"), F.col("size"))
     text, rest = F.col("record.text"), F.col("taken") % F.col("size")
     texts = F.concat(F.array_repeat(text, F.floor(F.col("taken") / F.col("size")).cast("int")),

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logshelf.llm.storage import settled
+
 COLUMN_BLOCK = 16
 SLACK = 2.1  # how far an estimate from d columns may err: SLACK / sqrt(d)
 BLOCK_VECTORS, BLOCK_QUERIES = 4096, 512
@@ -158,7 +160,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, index: Index | None, count:
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     first = look(fit(queries).select("*", unbounded), slice(0, 1)).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
     if index.probes > 1:
-        first = first.checkpoint()
+        first = settled(first)
         known = first.where(F.col("rank") == count).select(F.col("query_id").alias("id"), F.col("score").alias("bound"))
         bounded = fit(queries).join(known, "id", "left").withColumn("bound", F.coalesce("bound", F.lit(-1.0)))
         more = look(bounded, slice(1, index.probes))

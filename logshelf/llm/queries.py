@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logshelf.context import new_work_root
 from logshelf.llm import extract, mixing, neardup, neighbours, packing, quality, secrets, sharding, urls, warc, words
+from logshelf.llm.storage import settled
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 SEED = 20
@@ -67,8 +68,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of sources at target weights takes."""
-    docs = table(spark, folder, "documents").select(
-        "doc_id", "source", words.count_words(F.col("text")).alias("size"), mixing.draw(SEED, F.col("doc_id")).alias("draw")).checkpoint()
+    docs = settled(table(spark, folder, "documents").select(
+        "doc_id", "source", words.count_words(F.col("text")).alias("size"), mixing.draw(SEED, F.col("doc_id")).alias("draw")))
     cut = mixing.cuts(docs, SOURCE_WEIGHTS, share=1.5, max_repeat=2.0)
     return mixing.take(docs, cut, F.col("source"), F.col("draw"), F.col("size")).select(
         "doc_id", "size", "mix.source_size", "mix.target", "taken")
