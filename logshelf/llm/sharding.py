@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logshelf.operators.joins import bounded_broadcast
+
 
 def shard_of(key: Column, shards: int, seed: int = 0) -> Column:
     """The shard a key belongs to among ``shards``: the one with the highest seeded draw.
@@ -46,7 +48,7 @@ def write_shards(rows: DataFrame, path: str, key: str, shards: int, seed: int =
                  .withColumn("shard", shard_of(F.col("record")[key], shards, seed))
                  .withColumn("draw", F.xxhash64(F.lit(seed), F.lit(-1), "record"))
                  .withColumn("bucket", F.pmod("draw", F.lit(buckets)).cast("int")))
-    placed = (scattered.repartitionById(shards * buckets, (F.col("shard") * buckets + F.col("bucket")).cast("int"))
+    placed = (scattered.repartition(shards * buckets, "shard", "bucket")
               .sortWithinPartitions("shard", "bucket", "draw"))
     shuffled = (placed.groupBy("shard", "bucket").agg(F.collect_list("record").alias("records"))
                 .select("shard", "bucket", F.posexplode(F.shuffle("records", seed)).alias("position", "record")))
@@ -63,5 +65,5 @@ def read_shards(spark: SparkSession, path: str, record: StructType) -> DataFrame
     sizes = stored.groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("size"))
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("shard", "bucket", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
-    return stored.join(starts, ["shard", "bucket"]).select(
+    return stored.join(bounded_broadcast(starts), ["shard", "bucket"]).select(
         "shard", (F.col("start") + F.col("position")).alias("slot"), "record")
