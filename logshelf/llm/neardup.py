@@ -1,11 +1,11 @@
 """Near-duplicate documents by b-bit MinHash.
 
 A document is its set of distinct five-word shingles. Documents with equal sets
-are one class, and only one of each class goes on. The least values of many hash
+are one class, and only one of each class goes on. The least values of hash
 functions over a set are cut into bands; sets that agree on a band are candidates.
-Of each least value only four bits are kept for comparing: packed side by side they
-estimate the similarity of two sets by counting bits, corrected for chance
-agreement. Links are confirmed on the full sets.
+Candidates get more hash functions, of which only four bits of each least value are
+kept: packed side by side they estimate the similarity of two sets by counting bits,
+corrected for chance agreement. Links are confirmed on the full sets.
 
 Groups of copies are connected, never expanded into all pairs: each bucket of
 candidates first yields only the likeliest links that hold it together. Only sets
@@ -27,9 +27,11 @@ from logshelf.operators.joins import bounded_broadcast
 
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 32, 5  # sets of similarity 0.75 share a band in all but 2 of 10,000 cases
-HASHES = BANDS * BAND_ROWS
+HASHES = 512  # for comparing candidates; the bands use the first of them
 BITS = 4
 BUCKET_BLOCK = 4096
+PAIRS_AT_ONCE = 1 << 17
+FORESTS = 3
 
 # Odd constants of the hash functions.
 _RNG = np.random.default_rng(7)
@@ -74,10 +76,10 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(mix(total))
 
 
-def minima(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def minima(sets: np.ndarray, starts: np.ndarray, hashes: int) -> np.ndarray:
     """Least value of each hash function over each set; ``sets`` holds all sets one after another."""
-    out = np.empty((len(starts), HASHES), np.uint64)
-    for k in range(HASHES):
+    out = np.empty((len(starts), hashes), np.uint64)
+    for k in range(hashes):
         out[:, k] = np.minimum.reduceat(sets * _FACTORS[k] + _TERMS[k], starts)
     return out
 
@@ -98,7 +100,7 @@ def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def sketch(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, set_id, bands, signature`` of every document; the last three are NULL without shingles."""
+    """``doc_id, n_shingles, set_id, bands`` of every document; the last two are NULL without shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,27 +109,24 @@ def sketch(docs: DataFrame) -> DataFrame:
                 sets = [shingles(t.as_py()) for t in part.column(1)]
                 sizes = np.array([len(s) for s in sets])
                 full = np.flatnonzero(sizes)
-                ids, bands, signatures = ([None] * len(sets) for _ in range(3))
+                ids, bands = [None] * len(sets), [None] * len(sets)
                 if len(full):
                     joined = np.concatenate([sets[i] for i in full])
                     starts = np.cumsum(sizes[full]) - sizes[full]
-                    least = minima(joined, starts)
-                    band = least.reshape(len(full), BANDS, BAND_ROWS)
+                    band = minima(joined, starts, BANDS * BAND_ROWS).reshape(len(full), BANDS, BAND_ROWS)
                     keys = np.zeros((len(full), BANDS), np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
                     for r in range(BAND_ROWS):
                         keys = mix(keys * _WORD_BASE + band[:, :, r])
                     sums = np.stack([np.add.reduceat(joined, starts), np.add.reduceat(mix(joined ^ _BYTE_BASE), starts)], axis=1)
                     for row, i in enumerate(full):
                         ids[i], bands[i] = sums[row].tobytes(), keys[row].view(np.int64)
-                    for i, signature in zip(full, packed(least)):
-                        signatures[i] = signature.tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()),
-                     pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())],
-                    ["doc_id", "n_shingles", "set_id", "bands", "signature"])
+                     pa.array(bands, pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "set_id", "bands"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id bigint, n_shingles bigint, set_id binary, bands array<bigint>, signature binary")
+        run, "doc_id bigint, n_shingles bigint, set_id binary, bands array<bigint>")
 
 
 def shared_bands(bands: DataFrame) -> DataFrame:
@@ -184,12 +183,13 @@ def spanning_links(a: np.ndarray, b: np.ndarray, likeness: np.ndarray, nodes: in
 def candidate_links(members: DataFrame, least: float, spanning: bool) -> DataFrame:
     """Pairs ``a, b`` of one bucket with an estimated similarity of ``least`` or more.
 
-    ``members`` has ``bucket`` columns ``band, cell``, and ``doc_id, component, signature``. Pairs of one component are
-    left out. With ``spanning``, a task returns only links that hold its candidates together.
+    ``members`` has the bucket as ``band, cell``, and ``doc_id, component, signature, bands``. Pairs of one component are
+    left out. With ``spanning``, a task returns only links that hold its candidates together, ``FORESTS`` times over;
+    else each pair comes from the first band it shares.
     """
 
-    def pairs_of(keys: np.ndarray, component: np.ndarray, signature: np.ndarray):
-        """Pairs of positions within runs of equal keys, with their likeness, in bounded portions."""
+    def pairs_of(keys: np.ndarray):
+        """Pairs of positions within runs of equal keys, in bounded portions."""
         starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
         ends = np.append(starts[1:], len(keys))
         end = np.repeat(ends, ends - starts)
@@ -200,28 +200,39 @@ def candidate_links(members: DataFrame, least: float, spanning: bool) -> DataFra
             if not len(at):
                 break
             i, j = at, at + shift
-            yield i, j
+            for k in range(0, len(i), PAIRS_AT_ONCE):
+                yield i[k:k + PAIRS_AT_ONCE], j[k:k + PAIRS_AT_ONCE]
         for first, last in zip(starts, ends):
             if last - first > 64:
-                for row in range(first, last, 128):
-                    i, j = np.meshgrid(np.arange(row, min(row + 128, last)), np.arange(row, last), indexing="ij")
+                rows = max(1, PAIRS_AT_ONCE // (last - first))
+                for row in range(first, last, rows):
+                    i, j = np.meshgrid(np.arange(row, min(row + rows, last)), np.arange(row, last), indexing="ij")
                     yield i[i < j], j[i < j]
 
     def links_of(table: pa.Table) -> pa.RecordBatch:
         band, cell, doc, component = (table.column(i).to_numpy() for i in range(4))
         signature = np.frombuffer(b"".join(table.column(4).to_pylist()), np.uint64).reshape(len(doc), -1)
+        if not spanning:
+            bands = table.column(5).combine_chunks().flatten().to_numpy().reshape(len(doc), -1)
         keys = np.cumsum(np.concatenate(([True], (band[1:] != band[:-1]) | (cell[1:] != cell[:-1]))))
         nodes, node = np.unique(doc, return_inverse=True)
         found = []
-        for i, j in pairs_of(keys, component, signature):
+        for i, j in pairs_of(keys):
             apart = component[i] != component[j]
             i, j = i[apart], j[apart]
+            if not spanning:
+                equal = bands[i] == bands[j]
+                own = (bands[i, equal.argmax(axis=1)] == band[i]) | ~equal.any(axis=1)  # the latter for ids with several texts
+                i, j = i[own], j[own]
             like = estimate(signature[i], signature[j])
             good = like >= least
             found.append((node[i[good]], node[j[good]], like[good]))
         a, b, like = (np.concatenate(column) for column in zip(*found)) if found else (np.empty(0, int),) * 3
         if spanning:
-            chosen = spanning_links(a, b, like, len(nodes))
+            left, chosen = np.arange(len(a)), np.empty(0, np.int64)
+            for _ in range(FORESTS):
+                picked = spanning_links(a[left], b[left], like[left], len(nodes))
+                chosen, left = np.append(chosen, left[picked]), np.delete(left, picked)
         else:
             chosen = np.unique(np.minimum(a, b) * len(nodes) + np.maximum(a, b), return_index=True)[1]
         a, b = nodes[a[chosen]], nodes[b[chosen]]
@@ -242,22 +253,29 @@ def candidate_links(members: DataFrame, least: float, spanning: bool) -> DataFra
         if count:
             yield links_of(pa.Table.from_batches(held).combine_chunks())
 
-    return (members.select("band", "cell", "doc_id", "component", "signature").repartition("band", "cell")
+    columns = ["band", "cell", "doc_id", "component", "signature"] + ([] if spanning else ["bands"])
+    return (members.select(*columns).repartition("band", "cell")
             .sortWithinPartitions("band", "cell").mapInArrow(run, "a bigint, b bigint").distinct())
 
 
 def full_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and its whole set of shingles as sorted numbers."""
+    """``doc_id``, its ``signature``, and its whole set of ``shingles`` as sorted numbers; for texts with words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([shingles(t.as_py()).view(np.int64) for t in part.column(1)], pa.list_(pa.int64()))],
-                    ["doc_id", "shingles"])
+                found = [(doc, s) for doc, s in zip(part.column(0), (shingles(t.as_py()) for t in part.column(1))) if len(s)]
+                if found:
+                    docs, sets = zip(*found)
+                    signatures = packed(minima(np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])]), HASHES))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(docs, pa.int64()), pa.array([row.tobytes() for row in signatures], pa.binary()),
+                         pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                        ["doc_id", "signature", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, shingles array<bigint>")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        run, "doc_id bigint, signature binary, shingles array<bigint>")
 
 
 def confirmed(links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -284,12 +302,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     leaders = full.join(classes.select(F.col("leader").alias("doc_id"), "set_id"), ["doc_id", "set_id"], "left_semi")
     members = shared_bands(leaders.select(F.explode("bands").alias("band"), "doc_id").distinct())
     shared = stored(members, "shared")
-    signatures = leaders.select("doc_id", "signature").dropDuplicates(["doc_id"])
     ids = bounded_broadcast(shared.select("doc_id").distinct())
     sets = stored(full_sets(docs.join(ids, "doc_id", "left_semi")), "sets")
 
-    # Estimates err by about 0.036; all but 1 of 1,000 links lie above this.
-    least = percent / 100 - 0.11
+    signatures = sets.select("doc_id", "signature")
+
+    # Estimates err by about 0.02; all but 1 of 1,000 links lie above this.
+    least = percent / 100 - 0.065
     blocked = shared.withColumn("cell", F.floor(F.col("place") / BUCKET_BLOCK)).join(signatures, "doc_id")
     likely = candidate_links(blocked.withColumn("component", F.col("doc_id")), least, spanning=True)
     same = full.join(classes.where("leader < last").select("set_id", "leader"), "set_id").select(
@@ -302,7 +321,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         "component", F.coalesce("component", "doc_id"))
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                        F.max("cell").alias("cells")).where("low < high").select("band", "cells")
-    grid = placed.join(split, "band").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "cells"))).withColumn(
+    keys = leaders.select("doc_id", "bands").dropDuplicates(["doc_id"])
+    grid = placed.join(split, "band").join(keys, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "cells"))).withColumn(
         "cell", F.least("cell", "other") * (F.col("cells") + 1) + F.greatest("cell", "other"))
     rest = confirmed(candidate_links(grid, least, spanning=False), sets, percent)
     components = connect(sure.union(rest).union(same))
