@@ -48,6 +48,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme that Spark gives it: one without a scheme lies in the cluster's default file system."""
+    jvm = spark.sparkContext._jvm
+    name = jvm.org.apache.hadoop.fs.Path(path)
+    return name.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(name).toString()
+
+
 def new_work_root(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint folder for one run of a job."""
     return f"{checkpoint_dir(spark).rstrip('/')}/logshelf/{name}/{uuid.uuid4().hex}"

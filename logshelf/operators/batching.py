@@ -299,19 +299,6 @@ def deterministic_batches(rows: DataFrame, max_bytes: int | None = None, max_spa
         *TP, "first_offset", "last_offset", "n_rows", "n_bytes", "span_ms", "closed")
 
 
-def assign_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
-    """Attach ``batch_offset`` and ``batch_closed`` from a batch table, by an as-of lookup.
-
-    For rows that are not the input of the batching itself; rows that are
-    should use ``batch_of_rows``, which needs no lookup.
-    """
-    from logshelf.operators.audit import asof_floor
-
-    starts = batches.select(*TP, F.col("first_offset"), F.col("closed").alias("batch_closed"))
-    located = asof_floor(rows, starts, TP, "offset", "first_offset", "batch_offset")
-    return located.join(starts.withColumnRenamed("first_offset", "batch_offset"), [*TP, "batch_offset"], "left")
-
-
 def sequential_batches(records: list[tuple[int, int, int]], max_bytes: int | None,
                        max_span_ms: int | None) -> list[tuple[int, int, int, int, int, bool]]:
     """The batching rule as a plain loop over ``(offset, n_bytes, t)`` of one partition.

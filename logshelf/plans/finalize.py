@@ -74,7 +74,7 @@ def publish_markers(spark: SparkSession, ready: DataFrame, tables: DataFrame, ma
                 dt = row.segments.split("/")[0][3:]
                 hr = row.segments.split("/")[1][3:]
                 try:
-                    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (dt='{dt}', hr='{hr}')")
+                    spark.sql(f"ALTER TABLE {quoted(table)} ADD IF NOT EXISTS PARTITION (dt='{dt}', hr='{hr}')")
                 except Exception:
                     break
             _publish(marker_root, f"{row.topic}/{row.segments}/_SUCCESS", b"")
@@ -83,6 +83,11 @@ def publish_markers(spark: SparkSession, ready: DataFrame, tables: DataFrame, ma
     return spark.createDataFrame(written, "topic string, segments string, catalog_table string, seq int")
 
 
+def quoted(table: str) -> str:
+    """A table name for SQL text; topics may hold dashes and dots."""
+    return "`" + table.replace("`", "``") + "`"
+
+
 def _by_topic(rows):
     groups: dict[str, list] = {}
     for r in rows:
@@ -104,7 +109,7 @@ def finalize_pass(spark: SparkSession, root: str, work: str) -> DataFrame:
     tables = read_table(spark, root, "topics").select("topic", "catalog_table")
     for row in tables.where(F.col("topic").isin(list(EVENT_TOPICS))).collect():
         name = row.catalog_table or row.topic
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (value BINARY, dt STRING, hr STRING) USING parquet "
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted(name)} (value BINARY, dt STRING, hr STRING) USING parquet "
                   f"PARTITIONED BY (dt, hr) LOCATION '{work}/tables/{name}'")
     written_log = f"{work}/markers_written"
     filesystem, local = _filesystem(written_log)

@@ -8,21 +8,18 @@ from pyspark.sql import functions as F
 from logshelf.operators import decode
 from logshelf.sources.log import IDENTITY, distinct_messages, read_log, read_table
 
-# Upper bound on schema versions read into task closures; the schema table is
-# a small settings table, and a larger one signals a misconfiguration.
-MAX_SCHEMAS = 10_000
-
 ROUTED = ["event_ms", "segments", "rejected"]
 
 
-def schema_definitions(spark: SparkSession, root: str, fmt: str, subject: str | None = None) -> dict[int, str]:
-    """``schema_id -> definition`` of one format (and subject), checked against ``MAX_SCHEMAS``."""
-    df = read_table(spark, root, "topic_schemas").where(F.col("format") == fmt)
-    if subject is not None:
-        df = df.where(F.col("subject") == subject)
-    rows = df.select("schema_id", "definition").limit(MAX_SCHEMAS + 1).collect()
-    if len(rows) > MAX_SCHEMAS:
-        raise ValueError(f"more than {MAX_SCHEMAS} {fmt} schemas")
+def schema_definitions(spark: SparkSession, root: str, fmt: str, topic: str) -> dict[int, str]:
+    """``schema_id -> definition`` of all versions that a topic's payloads may use in one format.
+
+    Only the topic's own subjects (``<topic>`` and ``<topic>-value``) are read, so another topic's fields never mix in
+    and the registry may be of any size.
+    """
+    rows = (read_table(spark, root, "topic_schemas")
+            .where((F.col("format") == fmt) & F.col("subject").isin(topic, f"{topic}-value"))
+            .select("schema_id", "definition").collect())
     return {int(r.schema_id): r.definition for r in rows}
 
 
@@ -52,14 +49,14 @@ def protobuf_first_field_directories(spark: SparkSession, root: str) -> DataFram
 def avro_iso_directories(spark: SparkSession, root: str) -> DataFrame:
     """payments_avro by the ISO-8601 ``settled_at`` field of its Avro records, hourly UTC."""
     df = read_log(spark, root, ["payments_avro"]).select(*IDENTITY, "value")
-    defs = schema_definitions(spark, root, "avro")
+    defs = schema_definitions(spark, root, "avro", "payments_avro")
     return distinct_messages(decode.route_avro_iso(df, defs, "settled_at"), *ROUTED)
 
 
 def split_by_avro_field(spark: SparkSession, root: str) -> DataFrame:
     """payments_avro under ``currency=<value>``, then the daily directory of ``timestamp``."""
     df = read_log(spark, root, ["payments_avro"]).select(*IDENTITY, "value")
-    defs = schema_definitions(spark, root, "avro")
+    defs = schema_definitions(spark, root, "avro", "payments_avro")
     return distinct_messages(decode.split_avro_by_field(df, defs, "currency", "timestamp"), *ROUTED)
 
 

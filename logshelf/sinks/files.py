@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logshelf.context import qualified
 from logshelf.sinks import seqfile
 
 FILE_STATS_DDL = ("topic string, segments string, partition int, batch_offset bigint, file string, path string, "
@@ -94,6 +95,11 @@ def file_name_col(generation: int, partition: str = "partition", base: str = "ba
     return F.format_string("%d_%d_%020d", F.lit(generation), F.col(partition), F.col(base))
 
 
+def safe_levels(path: str) -> str:
+    """``path`` with levels that would lead elsewhere (``.`` and ``..``, as payload text may hold) percent-encoded."""
+    return "/".join(level.replace(".", "%2E") if level in (".", "..") else level for level in path.split("/"))
+
+
 def _filesystem(root: str):
     from pyarrow import fs
 
@@ -154,6 +160,7 @@ def write_files(rows: DataFrame, root: str, fmt: str = "text", codec: str = "gzi
     """
     if fmt not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}")
+    target = root if "://" in root or root.startswith("file:") else qualified(rows.sparkSession, root)
     ext = CODEC_EXTENSIONS.get(codec, "") if extension is None else extension
     if fmt in ("sequence", "keyed_sequence") and extension is None:
         ext = ""
@@ -164,9 +171,9 @@ def write_files(rows: DataFrame, root: str, fmt: str = "text", codec: str = "gzi
     def write_file(key, pdf: pd.DataFrame) -> dict:
         topic, segments, partition, batch_offset = key
         name = file_name(generation, partition, batch_offset) + ext
-        relative = f"{topic}/{segments}/{name}" if segments else f"{topic}/{name}"
+        relative = safe_levels(f"{topic}/{segments}/{name}" if segments else f"{topic}/{name}")
         data = _encode(pdf, fmt, codec, delimiter, relative)
-        _publish(root, relative, data)
+        _publish(target, relative, data)
         return {"topic": topic, "segments": segments, "partition": int(partition),
                 "batch_offset": int(batch_offset), "file": name, "path": f"{root.rstrip('/')}/{relative}",
                 "records": len(pdf), "bytes": len(data), "min_offset": int(pdf["offset"].iloc[0]),

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logshelf.context import qualified
 from logshelf.functions import codecs
 from logshelf.sinks import seqfile
 
@@ -33,7 +34,7 @@ def _files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _normalize_root(root: str) -> str:
-    return root if "://" in root or root.startswith("file:") else "file:" + root
+    return root if "://" in root or root.startswith("file:") else qualified(SparkSession.active(), root)
 
 
 def scan_sequence(spark: SparkSession, root: str, offsets_only: bool = False) -> DataFrame:

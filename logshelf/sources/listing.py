@@ -27,10 +27,10 @@ def key_pattern(root: str, base: str = "raw_logs") -> str:
 
 
 def data_file_pattern(root: str, base: str = "raw_logs") -> str:
-    """Pattern of data-file keys whose name parses (generation, partition, base offset fit their types)."""
+    """Pattern of data-file keys: a name of three whole numbers, of any number of digits."""
     return (
         "^" + re.escape(root.rstrip("/") + "/") + r"(?:[0-9a-fA-F]{4}/)?" + re.escape(base)
-        + r"/[^/]+/[^/]+/(?:[^/]+/)*0*[0-9]{1,9}_0*[0-9]{1,9}_0*[0-9]{1,18}(?:_[^/.]*)?(?:\.[^/]*)?$"
+        + r"/[^/]+/[^/]+/(?:[^/]+/)*[0-9]+_[0-9]+_[0-9]+(?:_[^/.]*)?(?:\.[^/]*)?$"
     )
 
 
@@ -63,6 +63,8 @@ def parse_keys(listing: DataFrame, root: str, base: str = "raw_logs", path: str
     is_marker = p.rlike(pat) & p.endswith("/_SUCCESS")
     work = work.withColumn("_marker", is_marker)
     is_data = p.rlike(data_file_pattern(root, base)) & ~p.contains("/_temporary/")
+    # A number that overflows its type can't name a file of this archive; its part stays NULL.
+    is_data &= F.coalesce(F.col("_gen").isNotNull() & F.col("_part").isNotNull() & F.col("_base").isNotNull(), F.lit(False))
     work = work.withColumn("_data", is_data)
     out = work.withColumns({
         "hash": F.nullif(F.col("_kp").getItem(0), F.lit("")),

@@ -27,6 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from logshelf.context import qualified
 from logshelf.operators.layout import name_files, plan_batches
 from logshelf.operators.progress import resume_from
 from logshelf.sinks.files import CODEC_EXTENSIONS, write_files
@@ -80,7 +81,8 @@ def _read_state(spark: SparkSession, state_root: str, table: str, version: str |
     return spark.read.schema(ddl).parquet(f"{state_root}/{table}/v={version}")
 
 
-PROGRESS_DDL = "topic string, partition int, next_offset bigint"
+# ``seen_offset`` is past the last message handled, rejected ones included; ``next_offset`` waits for the open tail.
+PROGRESS_DDL = "topic string, partition int, next_offset bigint, seen_offset bigint"
 
 # The open tail: envelopes with their routing and batch, so the end of the
 # input can publish it as planned.
@@ -167,9 +169,10 @@ def archive_step(spark: SparkSession, new_rows: DataFrame, spec: ArchiveSpec, ou
     seen = routed.groupBy(*TP).agg((F.max("offset") + 1).alias("_seen"))
     open_first = kept.groupBy(*TP).agg(F.min("offset").alias("_open"))
     moved = seen.join(open_first, TP, "left").select(
-        *TP, F.coalesce(F.least("_open", "_seen"), F.col("_seen")).alias("_moved"))
+        *TP, "_seen", F.coalesce(F.least("_open", "_seen"), F.col("_seen")).alias("_moved"))
     merged = progress.join(moved, TP, "full").select(
-        *TP, F.greatest(F.col("next_offset"), F.col("_moved")).alias("next_offset"))
+        *TP, F.greatest(F.col("next_offset"), F.col("_moved")).alias("next_offset"),
+        F.greatest(F.col("seen_offset"), F.col("_seen")).alias("seen_offset"))
     merged.write.mode("overwrite").parquet(f"{state_root}/progress/v={version}")
     # The full routed and planned rows were scratch for this step; the pending
     # tail, the index and the seen identities keep what later steps need.
@@ -202,9 +205,7 @@ def flush(spark: SparkSession, spec: ArchiveSpec, out_root: str, state_root: str
     spark.createDataFrame([], "topic string, partition int, offset bigint").write.mode("overwrite").parquet(
         f"{state_root}/seen/v={version}")
     progress = _read_state(spark, state_root, "progress", prev, PROGRESS_DDL)
-    moved = tail.groupBy(*TP).agg((F.max("offset") + 1).alias("_moved"))
-    merged = (progress.join(moved, TP, "full")
-              .select(*TP, F.greatest("next_offset", "_moved").alias("next_offset")))
+    merged = progress.withColumn("next_offset", F.greatest("next_offset", "seen_offset"))
     merged.write.mode("overwrite").parquet(f"{state_root}/progress/v={version}")
 
 
@@ -225,6 +226,7 @@ def run_archive_stream(stream: DataFrame, spec: ArchiveSpec, out_root: str, stat
     otherwise it stays pending for the next run.
     """
     spark = stream.sparkSession
+    out_root, state_root = qualified(spark, out_root), qualified(spark, state_root)
 
     def process(batch_df: DataFrame, batch_id: int) -> None:
         archive_step(batch_df.sparkSession, batch_df, spec, out_root, state_root, f"{batch_id:012d}", final=False)
@@ -252,4 +254,4 @@ def rejected_index(spark: SparkSession, state_root: str) -> DataFrame:
 def committed_progress(spark: SparkSession, state_root: str) -> DataFrame:
     """The latest committed progress: ``topic, partition, next_offset``."""
     done = versions(state_root)
-    return _read_state(spark, state_root, "progress", done[-1] if done else None, PROGRESS_DDL)
+    return _read_state(spark, state_root, "progress", done[-1] if done else None, PROGRESS_DDL).drop("seen_offset")
