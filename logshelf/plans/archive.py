@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logshelf.operators import audit
@@ -65,6 +65,18 @@ def directory_file_stats(spark: SparkSession, root: str) -> DataFrame:
                 F.coalesce(F.max("_marked"), F.lit(False)).alias("marked")))
 
 
+def archive_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Files and bytes archived per layout, topic and day, and their running totals."""
+    files = read_table(spark, root, "archive_files")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("modification_time") / 86400).cast("int"))
+    found = (listing.parse_keys(files, ARCHIVE_ROOT, ARCHIVE_BASE).where("is_data").dropDuplicates(["path"])
+             .groupBy("layout", "topic", day.alias("day")).agg(
+                 F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"),
+                 F.count_if(F.col("length") < SMALL_FILE_BYTES).alias("small_files")))
+    so_far = Window.partitionBy("layout", "topic").orderBy("day")
+    return found.withColumns({"total_files": F.sum("files").over(so_far), "total_bytes": F.sum("bytes").over(so_far)})
+
+
 def orphan_archive_files(spark: SparkSession, root: str) -> DataFrame:
     """Raw-copy files listed but holding no records, and records from unlisted files."""
     listed = (archive_manifest(spark, root).where(F.col("layout") == "backup")
@@ -202,6 +214,16 @@ manifest AS (
 
 ARCHIVE_MANIFEST_SQL = "WITH " + MANIFEST_CTE + "SELECT * FROM manifest"
 
+ARCHIVE_GROWTH_SQL = "WITH " + MANIFEST_CTE + """,
+days AS (
+  SELECT m.layout, m.topic, CAST(f.modification_time AS DATE) AS day, count(*) AS files,
+         CAST(sum(m.length) AS BIGINT) AS bytes, count(*) FILTER (WHERE m.length < 1048576) AS small_files
+  FROM manifest m JOIN (SELECT DISTINCT path, modification_time FROM archive_files) f USING (path) GROUP BY ALL
+)
+SELECT *, CAST(sum(files) OVER w AS BIGINT) AS total_files, CAST(sum(bytes) OVER w AS BIGINT) AS total_bytes
+FROM days WINDOW w AS (PARTITION BY layout, topic ORDER BY day)
+"""
+
 ORPHAN_ARCHIVE_FILES_SQL = "WITH " + MANIFEST_CTE + """,
 listed AS (SELECT DISTINCT path FROM manifest WHERE layout = 'backup'),
 rb AS (SELECT path, count(*) AS records FROM archived_offsets GROUP BY path)

@@ -1,8 +1,9 @@
 """Backfill of damaged event-time output from the raw-copy archive.
 
 The event-time archive's files are planned from the log with the same
-routing and batching the live job uses. A planned file that the archive
-listing lacks marks its batch as damaged. Only damaged batches are rebuilt:
+routing and batching the live job uses. Messages that no listed file can hold
+mark their batch as damaged. Only damaged batches are rebuilt, and only from a
+complete raw copy, so no file is ever replaced by a less complete one:
 their messages are taken from the raw copy (the offsets read back from the
 backup files, with the verbatim payloads), routed again and written with the
 same names to a backfill root, replacing just those files.
@@ -25,13 +26,16 @@ TP = ["topic", "partition"]
 
 
 def damaged_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Batches of the event-time plan with at least one file missing from the listing."""
+    """Batches of the event-time plan with messages that no listed file can hold.
+
+    A file holds messages from its base offset on, so a partition's first message in a directory needs a
+    file there that starts at or before it. Where the live job cut its batches doesn't matter.
+    """
     planned = event_time_plan(spark, root)
     listed = (listing.archive_manifest(read_table(spark, root, "archive_files"), ARCHIVE_ROOT, ARCHIVE_BASE)
-              .where(F.col("layout") == "events")
-              .select("topic", "segments", F.regexp_extract("path", "([^/]+)$", 1).alias("file")))
-    files = planned.select(*TP, "segments", "file", "batch_offset").distinct()
-    missing = files.join(listed, ["topic", "segments", "file"], "left_anti")
+              .where(F.col("layout") == "events").groupBy(*TP, "segments").agg(F.min("base_offset").alias("base")))
+    files = planned.groupBy(*TP, "segments", "batch_offset").agg(F.min("offset").alias("first"))
+    missing = files.join(listed, [*TP, "segments"], "left").where("base IS NULL OR base > first")
     return missing.select(*TP, "batch_offset").distinct()
 
 
@@ -40,18 +44,21 @@ def backfill_from_backup(spark: SparkSession, root: str) -> DataFrame:
 
     Returns one row per message of a damaged batch: ``topic, partition,
     offset, segments, file, status`` where status is ``rebuilt`` or
-    ``missing_in_backup`` (the raw copy lacks it too).
+    ``missing_in_backup`` (the raw copy lacks it too) or ``left`` (another
+    message of its batch is missing, so the batch isn't touched).
     """
     planned = event_time_plan(spark, root)
     damaged = damaged_batches(spark, root)
     affected = planned.join(damaged, [*TP, "batch_offset"], "left_semi")
     in_backup = _backup_records(spark, root).select(*IDENTITY).distinct()
-    rebuilt = affected.join(in_backup, IDENTITY, "left_semi")
+    lacking = affected.join(in_backup, IDENTITY, "left_anti")
+    rebuilt = affected.join(lacking.select(*TP, "batch_offset").distinct(), [*TP, "batch_offset"], "left_anti")
     payloads = read_log(spark, root, EVENT_TOPICS).select(*IDENTITY, "value").dropDuplicates(IDENTITY)
     to_write = rebuilt.join(payloads, IDENTITY)
     out = new_work_root(spark, "backfill_from_backup")
     write_files(to_write, f"{out}/archive", fmt="text", codec="gzip", extension=".gz").write.parquet(
         f"{out}/files")
-    status = F.when(F.col("_kept").isNotNull(), F.lit("rebuilt")).otherwise(F.lit("missing_in_backup"))
-    kept = rebuilt.select(*IDENTITY, F.lit(True).alias("_kept"))
-    return affected.join(kept, IDENTITY, "left").select(*IDENTITY, "segments", "file", status.alias("status"))
+    fate = lambda rows, status: rows.select(*IDENTITY, F.lit(status).alias("_fate"))
+    known = fate(rebuilt, "rebuilt").union(fate(lacking, "missing_in_backup"))
+    return affected.join(known, IDENTITY, "left").select(
+        *IDENTITY, "segments", "file", F.coalesce("_fate", F.lit("left")).alias("status"))

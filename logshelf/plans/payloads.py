@@ -53,6 +53,19 @@ def avro_iso_directories(spark: SparkSession, root: str) -> DataFrame:
     return distinct_messages(decode.route_avro_iso(df, defs, "settled_at"), *ROUTED)
 
 
+def avro_epoch_directories(spark: SparkSession, root: str) -> DataFrame:
+    """payments_avro by its numeric ``timestamp`` field, hourly UTC; what has no time goes under 1970-01-01."""
+    df = read_log(spark, root, ["payments_avro"]).select(*IDENTITY, "value")
+    defs = schema_definitions(spark, root, "avro", "payments_avro")
+    return distinct_messages(decode.route_avro_epoch(df, defs, "timestamp"), "event_ms", "segments")
+
+
+def thrift_time_directories(spark: SparkSession, root: str) -> DataFrame:
+    """device_thrift by its Thrift field 1, hourly UTC, reading no more of a payload than that field."""
+    df = read_log(spark, root, ["device_thrift"])
+    return distinct_messages(decode.route_thrift_field(df, 1), *ROUTED)
+
+
 def split_by_avro_field(spark: SparkSession, root: str) -> DataFrame:
     """payments_avro under ``currency=<value>``, then the daily directory of ``timestamp``."""
     df = read_log(spark, root, ["payments_avro"]).select(*IDENTITY, "value")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logshelf.context import new_work_root
 from logshelf.functions.time import fixed_now_ms, time_segments
 from logshelf.operators import progress as ops
+from logshelf.operators.joins import bounded_broadcast
 from logshelf.sources.log import IDENTITY, distinct_messages, read_log, read_table
 
 REPORT_NOW = "2026-06-08T06:00:00Z"
@@ -33,6 +34,34 @@ def offset_rewinds(spark: SparkSession, root: str) -> DataFrame:
     return ops.offset_rewinds(read_table(spark, root, "offset_commits"))
 
 
+def latest_by_key(spark: SparkSession, root: str) -> DataFrame:
+    """The newest message of each key per topic partition; keys whose newest payload is NULL are deleted."""
+    newest = (read_log(spark, root).where("key IS NOT NULL").groupBy("topic", "partition", "key")
+              .agg(F.max(F.struct("offset", "value", "timestamp")).alias("newest")))
+    return newest.select("topic", "partition", "key", "newest.*").where("value IS NOT NULL")
+
+
+def consumer_stalls(spark: SparkSession, root: str, limit_s: int = 21_600) -> DataFrame:
+    """Groups whose position has stood still while messages kept arriving for more than ``limit_s`` seconds."""
+    who, tp = ["group_id", "topic", "partition"], ["topic", "partition"]
+    commits = read_table(spark, root, "offset_commits").select(*who, F.struct("committed_at", "next_offset").alias("c"))
+    last = commits.groupBy(*who).agg(F.max("c").alias("last")) \
+        .select(*who, F.col("last.next_offset").alias("next_offset"))
+    known = commits.join(bounded_broadcast(last), who)
+    elsewhere = F.when(F.col("c.next_offset") != F.col("next_offset"), F.col("c"))
+    moved = known.groupBy(*who, "next_offset").agg(F.max(elsewhere).alias("moved"))
+    stood = (known.join(bounded_broadcast(moved), [*who, "next_offset"])
+             .where("c.next_offset = next_offset AND next_offset <> -1 AND (moved IS NULL OR c > moved)")
+             .groupBy(*who, "next_offset").agg(F.min("c.committed_at").alias("stalled_since")))
+    waiting = (distinct_messages(read_log(spark, root), "timestamp").join(bounded_broadcast(stood), tp)
+               .where("offset >= next_offset").groupBy(*who, "next_offset", "stalled_since")
+               .agg(F.max("timestamp").alias("newest_arrival"), F.count(F.lit(1)).alias("waiting")))
+    micros = F.unix_micros("newest_arrival") - F.unix_micros("stalled_since")
+    return waiting.where(micros > limit_s * 1_000_000).select(
+        *who, "next_offset", "stalled_since", "newest_arrival", "waiting",
+        F.floor(micros / 1_000_000).cast("long").alias("stalled_s"))
+
+
 def lag_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Offset lag and time lag of each group per topic partition."""
     messages = read_log(spark, root).select(*IDENTITY, "timestamp")
@@ -133,6 +162,34 @@ LEFT JOIN m c ON c.topic = p.topic AND c.partition = p.partition AND c."offset"
 WHERE p.next_offset <> -1
 """
 
+LATEST_BY_KEY_SQL = """
+SELECT topic, partition, key, "offset", value, "timestamp" FROM (
+  SELECT DISTINCT ON (topic, partition, key) * FROM log_messages WHERE key IS NOT NULL
+  ORDER BY topic, partition, key, "offset" DESC
+) WHERE value IS NOT NULL
+"""
+
+CONSUMER_STALLS_SQL = """
+WITH c AS (
+  SELECT DISTINCT group_id, topic, partition, next_offset, committed_at FROM offset_commits
+), r AS (
+  SELECT *, last_value(next_offset) OVER (PARTITION BY group_id, topic, partition ORDER BY committed_at, next_offset
+           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS pos,
+         row_number() OVER (PARTITION BY group_id, topic, partition ORDER BY committed_at, next_offset) AS n FROM c
+), m AS (
+  SELECT group_id, topic, partition, pos, coalesce(max(n) FILTER (WHERE next_offset <> pos), 0) AS moved FROM r GROUP BY ALL
+), s AS (
+  SELECT r.group_id, r.topic, r.partition, r.pos AS next_offset, min(committed_at) AS stalled_since
+  FROM r JOIN m USING (group_id, topic, partition) WHERE r.n > m.moved AND r.pos <> -1 GROUP BY ALL
+), w AS (
+  SELECT s.*, max(l."timestamp") AS newest_arrival, count(*) AS waiting
+  FROM s JOIN (SELECT DISTINCT topic, partition, "offset", "timestamp" FROM log_messages) l
+    ON l.topic = s.topic AND l.partition = s.partition AND l."offset" >= s.next_offset GROUP BY ALL
+)
+SELECT *, (epoch_us(newest_arrival) - epoch_us(stalled_since)) // 1000000 AS stalled_s FROM w
+WHERE epoch_us(newest_arrival) - epoch_us(stalled_since) > 21600000000
+"""
+
 TRIM_REPLAYED_SQL = """
 WITH pos AS (
   SELECT topic, partition, arg_max(next_offset, (committed_at, next_offset)) AS n

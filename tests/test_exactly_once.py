@@ -84,3 +84,21 @@ def test_unsupported_avro_schema_fails_at_start():
     for field in (["int", "string"], "missing", {"type": "array", "items": "r"}):
         with pytest.raises(ValueError):
             codecs.avro_fields(json.dumps({"type": "record", "name": "r", "fields": [{"name": "f", "type": field}]}))
+
+
+def test_thrift_time_needs_no_bytes_after_its_field():
+    field = bytes([codecs.T_I64]) + struct.pack(">hq", 1, 1_700_000_000)
+    before = bytes([codecs.T_I32]) + struct.pack(">hi", 4, 9)
+    assert codecs.thrift_long(before + field + b"\x0b\x00", 1) == 1_700_000_000
+    for damaged in (b"", b"\x00", field[:-1], bytes([codecs.T_I32]) + struct.pack(">hi", 1, 9)):
+        with pytest.raises(codecs.DecodeError):
+            codecs.thrift_long(damaged, 1)
+
+
+def test_backfill_touches_damaged_batches_only(spark, small):
+    from logshelf.plans.backfill import backfill_from_backup
+
+    by_batch = {}
+    for r in backfill_from_backup(spark, small).collect():
+        by_batch.setdefault((r.topic, r.partition, r.file), set()).add(r.status)
+    assert all(statuses == {"rebuilt"} or "rebuilt" not in statuses for statuses in by_batch.values())

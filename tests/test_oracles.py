@@ -46,6 +46,9 @@ PAIRS = {
     "route_by_tenant": (routes.tenant_directories, routes.ROUTE_BY_TENANT_SQL),
     "resolve_schemas": (payloads.resolve_schemas, payloads.RESOLVE_SCHEMAS_SQL),
     "schema_usage": (payloads.schema_usage, payloads.SCHEMA_USAGE_SQL),
+    "archive_growth": (archive.archive_growth, archive.ARCHIVE_GROWTH_SQL),
+    "latest_by_key": (progress.latest_by_key, progress.LATEST_BY_KEY_SQL),
+    "consumer_stalls": (progress.consumer_stalls, progress.CONSUMER_STALLS_SQL),
     "split_rejects": (files.split_rejects, files.SPLIT_REJECTS_SQL),
     "directory_file_stats": (archive.directory_file_stats, archive.DIRECTORY_FILE_STATS_SQL),
     "marker_holes": (archive.marker_holes, archive.MARKER_HOLES_SQL),
