@@ -92,8 +92,11 @@ def directory_presence(parsed_listing: DataFrame) -> DataFrame:
     present = data.select("topic", day.alias("segments")).unionByName(
         data.select("topic", hour.alias("segments"))).where(F.col("segments") != "").distinct() \
         .withColumn("exists", F.lit(True))
-    marked = (parsed_listing.where(F.col("name") == "_SUCCESS").select("topic", "segments").distinct()
-              .withColumn("marked", F.lit(True)))
+    return _with_markers(present, parsed_listing.where(F.col("name") == "_SUCCESS"))
+
+
+def _with_markers(present: DataFrame, markers: DataFrame) -> DataFrame:
+    marked = markers.select("topic", "segments").distinct().withColumn("marked", F.lit(True))
     both = present.join(marked, ["topic", "segments"], "full")
     return both.select("topic", "segments", F.coalesce("exists", F.lit(False)).alias("exists"),
                        F.coalesce("marked", F.lit(False)).alias("marked"))
@@ -105,4 +108,33 @@ def finalizable(walk: DataFrame, presence: DataFrame) -> DataFrame:
     first_marked = F.min(F.when(F.col("marked"), F.col("step"))).over(Window.partitionBy("topic"))
     return (joined.withColumn("_stop", first_marked)
             .where((F.col("_stop").isNull() | (F.col("step") < F.col("_stop"))) & F.col("exists") & ~F.col("marked"))
-            .select("topic", "segments", F.col("step").cast("int").alias("step"), "is_day"))
+            .select(*walk.columns))
+
+
+def walk_back_minutes(watermark_rows: DataFrame, lookback: int = 4395) -> DataFrame:
+    """``topic, segments, step, grain`` for the steps behind each topic's watermark minute.
+
+    Like ``walk_back`` for directories kept by minute: an hour or a day comes just before what lies in it.
+    """
+    watermark = F.floor(F.col("watermark_ms") / 60_000)
+
+    def entries(minute: Column) -> Column:
+        entry = lambda grain: F.struct(
+            time_segments(minute * 60_000, grain, "UTC").alias("segments"), F.lit(grain).alias("grain"))
+        return F.array_compact(F.array(F.when(F.pmod(minute, F.lit(1440)) == 1439, entry("day")),
+                                       F.when(F.pmod(minute, F.lit(60)) == 59, entry("hour")), entry("minute")))
+
+    behind = F.sequence(watermark - 1, watermark - lookback, F.lit(-1).cast("long"))
+    steps = watermark_rows.select("topic", F.posexplode(F.slice(F.flatten(F.transform(behind, entries)), 1, lookback)))
+    return steps.select("topic", "col.segments", (F.col("pos") + 1).alias("step"), "col.grain")
+
+
+def minute_presence(stored: DataFrame, markers: DataFrame) -> DataFrame:
+    """``topic, segments, exists, marked`` of the minute, hour and day directories of stored rows.
+
+    ``stored`` holds ``topic, event_ms`` per row, ``markers`` the ``topic, segments`` of each marked directory.
+    """
+    minutes = stored.select("topic", time_segments(F.col("event_ms"), "minute", "UTC").alias("minute")).distinct()
+    levels = F.array("minute", F.substring_index("minute", "/", 2), F.substring_index("minute", "/", 1))
+    present = minutes.select("topic", F.explode(levels).alias("segments")).distinct()
+    return _with_markers(present.withColumn("exists", F.lit(True)), markers)

@@ -51,6 +51,19 @@ def finalizable_dirs(spark: SparkSession, root: str, extra_listing: DataFrame |
     return fin.finalizable(walk, _presence(spark, objects))
 
 
+def finalizable_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """Existing, unmarked minute, hour and day directories behind each topic's watermark, up to three days back."""
+    stored = event_time_rows(spark, root).where("NOT rejected")
+    events = f"{ARCHIVE_ROOT}{ARCHIVE_BASE}/events/"
+    below = F.expr(f"substring(path, {len(events) + 1})")
+    markers = (read_table(spark, root, "archive_files").where(F.col("path").startswith(events))
+               .where(F.col("path").endswith("/_SUCCESS"))
+               .select(F.substring_index(below, "/", 1).alias("topic"),
+                       F.regexp_extract(below, "^[^/]+/(.+)/_SUCCESS$", 1).alias("segments")))
+    return fin.finalizable(fin.walk_back_minutes(finalization_watermarks(spark, root)),
+                           fin.minute_presence(stored, markers))
+
+
 def publish_markers(spark: SparkSession, ready: DataFrame, tables: DataFrame, marker_root: str) -> DataFrame:
     """Register hour directories, then write their markers, oldest first per topic.
 
@@ -152,3 +165,28 @@ SELECT topic, min(t) - 3600000 AS watermark_ms,
        CAST(count(*) AS INTEGER) AS partitions
 FROM kept GROUP BY topic
 """
+
+FINALIZABLE_MINUTES_SQL = "WITH wm AS (" + FINALIZATION_WATERMARKS_SQL + "), " + EVENT_TIME_ROWS_CTE + """,
+back AS (
+  SELECT topic, watermark_ms // 60000 - i AS n, make_timestamp((watermark_ms // 60000 - i) * 60000000) AS t
+  FROM wm, range(1, 4396) r(i)
+), entries AS (
+  SELECT topic, n, 1 AS nth, 'day' AS grain, strftime(t, 'dt=%Y-%m-%d') AS segments FROM back WHERE n % 1440 = 1439
+  UNION ALL
+  SELECT topic, n, 2, 'hour', strftime(t, 'dt=%Y-%m-%d/hr=%H') FROM back WHERE n % 60 = 59
+  UNION ALL
+  SELECT topic, n, 3, 'minute', strftime(t, 'dt=%Y-%m-%d/hr=%H/min=%M') FROM back
+), steps AS (
+  SELECT topic, segments, grain,
+         CAST(row_number() OVER (PARTITION BY topic ORDER BY n DESC, nth) AS INTEGER) AS step FROM entries
+), walk AS (
+  SELECT s.*, f.path IS NOT NULL AS marked FROM steps s LEFT JOIN (SELECT DISTINCT path FROM archive_files) f
+    ON f.path = 's3a://lake-archive-07/raw_logs/events/' || s.topic || '/' || s.segments || '/_SUCCESS'
+  WHERE step <= 4395
+), present AS (
+  SELECT DISTINCT topic, left(strftime(make_timestamp(event_ms * 1000), 'dt=%Y-%m-%d/hr=%H/min=%M'), n) AS segments
+  FROM routed, (VALUES (13), (19), (26)) levels(n)
+)
+SELECT topic, segments, step, grain FROM walk JOIN present USING (topic, segments)
+WHERE step < coalesce((SELECT min(step) FROM walk w WHERE w.marked AND w.topic = walk.topic), 4396)
+"""

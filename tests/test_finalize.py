@@ -15,6 +15,16 @@ def test_hourly_walk_order(spark):
     assert steps == want
 
 
+def test_minute_walk_order(spark):
+    one_past_midnight = 1_405_900_860_000
+    wm = spark.createDataFrame([("t", one_past_midnight + 59_999)], "topic string, watermark_ms bigint")
+    walk = finalize.walk_back_minutes(wm).orderBy("step").collect()
+    assert [r.segments for r in walk[:4]] == [
+        "dt=2014-07-21/hr=00/min=00", "dt=2014-07-20", "dt=2014-07-20/hr=23", "dt=2014-07-20/hr=23/min=59"]
+    assert (walk[63].segments, walk[63].grain) == ("dt=2014-07-20/hr=22", "hour")
+    assert [r.step for r in walk] == list(range(1, 4396))
+
+
 def test_walk_stops_at_first_marked(spark):
     wm = spark.createDataFrame([("t", 0, "dt=2014-07-21/hr=03", 1)],
                                "topic string, watermark_ms bigint, bucket string, partitions int")

@@ -54,6 +54,7 @@ PAIRS = {
     "marker_holes": (archive.marker_holes, archive.MARKER_HOLES_SQL),
     "cut_over_root": (archive.cut_over_root, archive.CUT_OVER_ROOT_SQL),
     "late_rows_in_finalized_dirs": (archive.late_rows_in_finalized_dirs, archive.LATE_ROWS_IN_FINALIZED_DIRS_SQL),
+    "finalizable_minutes": (finalize.finalizable_minutes, finalize.FINALIZABLE_MINUTES_SQL),
     "finalization_watermarks": (finalize.finalization_watermarks, finalize.FINALIZATION_WATERMARKS_SQL),
 }
 
