@@ -16,11 +16,14 @@ split three ways:
    row at its head, which batch is open at its end.
 2. Only the head of each chunk (rows up to its first ``max_bytes`` of
    payload) is needed to continue a batch coming from earlier chunks, so a
-   small sequential pass over chunk summaries settles every chunk's entry.
+   sequential pass over chunk summaries, which holds one summary at a time,
+   settles every chunk's entry.
 3. Each chunk then walks its batches from its entry and emits one segment per
    batch it touches; segments are summed into batches.
 
 Only ``offset``, payload size and time go through Python, in Arrow batches.
+They are shuffled by chunk once, for the first and the last pass alike, and
+never by topic partition.
 The result is the same under any input order or split of the input.
 """
 
@@ -32,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TP = ["topic", "partition"]
-DEFAULT_CHUNK_ROWS = 1 << 22
+DEFAULT_CHUNK_ROWS = 1 << 20
 OPEN = -1
 
 BATCH_DDL = ("topic string, partition int, first_offset bigint, last_offset bigint, n_rows bigint, "
@@ -41,7 +44,7 @@ BATCH_DDL = ("topic string, partition int, first_offset bigint, last_offset bigi
 _SUMMARY_DDL = (
     "topic string, partition int, chunk bigint, n bigint, total_bytes bigint, t_min bigint, t_max bigint, "
     "head_cum array<bigint>, head_tmax array<bigint>, head_tmin array<bigint>, "
-    "term_open array<boolean>, term_start array<bigint>, term_bytes array<bigint>, "
+    "term_entry array<bigint>, term_open array<boolean>, term_start array<bigint>, term_bytes array<bigint>, "
     "term_tmin array<bigint>, term_tmax array<bigint>"
 )
 
@@ -114,14 +117,19 @@ def _summarize(max_bytes: int | None, max_span: int | None):
             h = n
         entries = np.arange(min(h + 1, n))
         term = hop[entries]
+        # Neighbouring entries often end in the same batch: keep the first of each such run.
+        first = np.flatnonzero(np.diff(term, prepend=-1))
+        entries, term = entries[first], term[first]
+        timed = h if max_span is not None else 0
         is_open = g[term] == OPEN
         before = cum - size
         return pd.DataFrame({
             "topic": [topic], "partition": [partition], "chunk": [chunk], "n": [n],
             "total_bytes": [int(cum[-1])], "t_min": [int(t.min())], "t_max": [int(t.max())],
             "head_cum": [cum[:h].tolist()],
-            "head_tmax": [np.maximum.accumulate(t)[:h].tolist()],
-            "head_tmin": [np.minimum.accumulate(t)[:h].tolist()],
+            "head_tmax": [np.maximum.accumulate(t)[:timed].tolist()],
+            "head_tmin": [np.minimum.accumulate(t)[:timed].tolist()],
+            "term_entry": [entries.tolist()],
             "term_open": [is_open.tolist()],
             "term_start": [off[term].tolist()],
             "term_bytes": [(cum[-1] - before[term]).tolist()],
@@ -131,59 +139,65 @@ def _summarize(max_bytes: int | None, max_span: int | None):
     return summarize
 
 
+def _settled(key: tuple, chunks: list[tuple]) -> pd.DataFrame:
+    """The settled chunks of one topic partition, each with whether the batch open at its end closes later."""
+    tail_closed = [False] * len(chunks)
+    for k in range(len(chunks) - 2, -1, -1):
+        _, next_entry, _, next_close = chunks[k + 1]
+        tail_closed[k] = next_close >= 0 or (next_entry < 0 and tail_closed[k + 1])
+    return pd.DataFrame([(*key, *chunk, closed) for chunk, closed in zip(chunks, tail_closed)],
+                        columns=["topic", "partition", "chunk", "entry", "carry_start", "carry_close", "tail_closed"])
+
+
 def _settle(max_bytes: int | None, max_span: int | None):
-    def settle(key, pdf):
-        topic, partition = key
-        pdf = pdf.sort_values("chunk")
-        carry = None
-        out = []
-        for row in pdf.itertuples(index=False):
-            n = int(row.n)
-            if carry is None:
-                out.append((row.chunk, 0, -1, -1))
+    """Walks summaries sorted by topic partition and chunk, carrying the open batch from chunk to chunk."""
+    def closing_row(row, carry) -> int | None:
+        _, c_bytes, c_min, c_max = carry
+        h = j = len(row.head_cum)
+        if max_bytes is not None:
+            j = min(j, int(np.searchsorted(np.asarray(row.head_cum), max_bytes - c_bytes, side="left")))
+        if max_span is not None:
+            spans = np.maximum(np.asarray(row.head_tmax), c_max) - np.minimum(np.asarray(row.head_tmin), c_min)
+            j = min(j, int(np.searchsorted(spans, max_span, side="left")))
+        return j if j < h else None
+
+    def settle(batches):
+        key, carry, chunks = None, None, []
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                if (row.topic, row.partition) != key:
+                    if chunks:
+                        yield _settled(key, chunks)
+                    key, carry, chunks = (row.topic, row.partition), None, []
                 entry = 0
-            else:
-                start, c_bytes, c_min, c_max = carry
-                cum = np.asarray(row.head_cum, dtype=np.int64)
-                h = len(cum)
-                j = h
-                if max_bytes is not None:
-                    j = min(j, int(np.searchsorted(cum, max_bytes - c_bytes, side="left")))
-                if max_span is not None:
-                    spans = (np.maximum(np.asarray(row.head_tmax, dtype=np.int64), c_max)
-                             - np.minimum(np.asarray(row.head_tmin, dtype=np.int64), c_min))
-                    j = min(j, int(np.searchsorted(spans, max_span, side="left")))
-                if j >= h:
-                    out.append((row.chunk, -1, start, -1))
-                    carry = (start, c_bytes + int(row.total_bytes), min(c_min, int(row.t_min)),
-                             max(c_max, int(row.t_max)))
-                    continue
-                out.append((row.chunk, j + 1, start, j))
-                entry = j + 1
-            if entry >= n:
+                if carry is None:
+                    chunks.append((row.chunk, 0, -1, -1))
+                else:
+                    close = closing_row(row, carry)
+                    if close is None:
+                        chunks.append((row.chunk, -1, carry[0], -1))
+                        carry = (carry[0], carry[1] + row.total_bytes, min(carry[2], row.t_min),
+                                 max(carry[3], row.t_max))
+                        continue
+                    entry = close + 1
+                    chunks.append((row.chunk, entry, carry[0], close))
                 carry = None
-            elif row.term_open[entry]:
-                carry = (int(row.term_start[entry]), int(row.term_bytes[entry]), int(row.term_tmin[entry]),
-                         int(row.term_tmax[entry]))
-            else:
-                carry = None
-        # Whether the batch open at a chunk's end closes in a later chunk.
-        tail_closed = [False] * len(out)
-        for k in range(len(out) - 2, -1, -1):
-            _, next_entry, _, next_close = out[k + 1]
-            tail_closed[k] = next_close >= 0 or (next_entry < 0 and tail_closed[k + 1])
-        return pd.DataFrame([(topic, partition, c, e, s, x, tc) for (c, e, s, x), tc in zip(out, tail_closed)],
-                            columns=["topic", "partition", "chunk", "entry", "carry_start", "carry_close",
-                                     "tail_closed"])
+                if entry < row.n:
+                    k = int(np.searchsorted(np.asarray(row.term_entry), entry, side="right")) - 1
+                    if row.term_open[k]:
+                        carry = (int(row.term_start[k]), int(row.term_bytes[k]), int(row.term_tmin[k]),
+                                 int(row.term_tmax[k]))
+        if chunks:
+            yield _settled(key, chunks)
     return settle
 
 
 def _segments(max_bytes: int | None, max_span: int | None):
-    def segments(key, pdf):
+    def segments(key, pdf, settled):
         topic, partition, chunk = key
-        entry = int(pdf["entry"].iloc[0])
-        carry_start = int(pdf["carry_start"].iloc[0])
-        carry_close = int(pdf["carry_close"].iloc[0])
+        entry = int(settled["entry"].iloc[0])
+        carry_start = int(settled["carry_start"].iloc[0])
+        carry_close = int(settled["carry_close"].iloc[0])
         off, size, t = _sorted_chunk(pdf)
         n = len(off)
         g = _next_starts(size, t, max_bytes, max_span)
@@ -212,12 +226,12 @@ def _segments(max_bytes: int | None, max_span: int | None):
 
 
 def _row_batches(max_bytes: int | None, max_span: int | None):
-    def rows_of(key, pdf):
+    def rows_of(key, pdf, settled):
         topic, partition, chunk = key
-        entry = int(pdf["entry"].iloc[0])
-        carry_start = int(pdf["carry_start"].iloc[0])
-        carry_close = int(pdf["carry_close"].iloc[0])
-        tail_closed = bool(pdf["tail_closed"].iloc[0])
+        entry = int(settled["entry"].iloc[0])
+        carry_start = int(settled["carry_start"].iloc[0])
+        carry_close = int(settled["carry_close"].iloc[0])
+        tail_closed = bool(settled["tail_closed"].iloc[0])
         off, size, t = _sorted_chunk(pdf)
         n = len(off)
         g = _next_starts(size, t, max_bytes, max_span)
@@ -241,13 +255,8 @@ def _row_batches(max_bytes: int | None, max_span: int | None):
     return rows_of
 
 
-def _with_entries(rows: DataFrame, max_bytes: int | None, max_span_ms: int | None, chunk_rows: int) -> DataFrame:
-    """Rows keyed by chunk, each with its chunk's settled entry into the batch sequence.
-
-    A topic partition whose offsets fall in one chunk starts there with no
-    carry, so only partitions spanning several chunks go through the chunk
-    summaries and the sequential settling pass.
-    """
+def _by_chunk(rows: DataFrame, max_bytes: int | None, max_span_ms: int | None, chunk_rows: int):
+    """Rows grouped by chunk, together with each chunk's settled entry into the batch sequence."""
     if max_bytes is None and max_span_ms is None:
         raise ValueError("give a byte limit, a span limit, or both")
     if max_span_ms is not None and max_span_ms <= 0:
@@ -255,17 +264,13 @@ def _with_entries(rows: DataFrame, max_bytes: int | None, max_span_ms: int | Non
     if max_bytes is not None and max_bytes <= 0:
         raise ValueError("a byte limit must be positive")
     t = F.col("t").cast("bigint") if "t" in rows.columns else F.lit(0).cast("bigint")
-    base = rows.select(*TP, F.col("offset").cast("bigint"), F.col("n_bytes").cast("bigint"), t.alias("t"),
-                       F.floor(F.col("offset") / F.lit(chunk_rows)).cast("bigint").alias("chunk"))
-    spans = base.groupBy(*TP).agg((F.min("chunk") == F.max("chunk")).alias("_single"))
-    marked = base.join(spans, TP)
-    single = marked.where(F.col("_single")).drop("_single").withColumns({
-        "entry": F.lit(0).cast("bigint"), "carry_start": F.lit(-1).cast("bigint"),
-        "carry_close": F.lit(-1).cast("bigint"), "tail_closed": F.lit(False)})
-    multi = marked.where(~F.col("_single")).drop("_single")
-    summaries = multi.groupBy(*TP, "chunk").applyInPandas(_summarize(max_bytes, max_span_ms), _SUMMARY_DDL)
-    entries = summaries.groupBy(*TP).applyInPandas(_settle(max_bytes, max_span_ms), _ENTRY_DDL)
-    return single.unionByName(multi.join(entries, [*TP, "chunk"], "inner"))
+    chunks = rows.select(*TP, F.col("offset").cast("bigint"), F.col("n_bytes").cast("bigint"), t.alias("t"),
+                         F.floor(F.col("offset") / F.lit(chunk_rows)).cast("bigint").alias("chunk")
+                         ).groupBy(*TP, "chunk")
+    summaries = chunks.applyInPandas(_summarize(max_bytes, max_span_ms), _SUMMARY_DDL)
+    settled = (summaries.repartition(*TP).sortWithinPartitions(*TP, "chunk")
+               .mapInPandas(_settle(max_bytes, max_span_ms), _ENTRY_DDL))
+    return chunks.cogroup(settled.groupBy(*TP, "chunk"))
 
 
 def batch_of_rows(rows: DataFrame, max_bytes: int | None = None, max_span_ms: int | None = None,
@@ -275,8 +280,7 @@ def batch_of_rows(rows: DataFrame, max_bytes: int | None = None, max_span_ms: in
     Same inputs and rule as ``deterministic_batches``; the batch is named by
     its first offset, and ``batch_closed`` tells whether it has closed.
     """
-    with_entry = _with_entries(rows, max_bytes, max_span_ms, chunk_rows)
-    return with_entry.groupBy(*TP, "chunk").applyInPandas(_row_batches(max_bytes, max_span_ms), _ROW_DDL)
+    return _by_chunk(rows, max_bytes, max_span_ms, chunk_rows).applyInPandas(_row_batches(max_bytes, max_span_ms), _ROW_DDL)
 
 
 def deterministic_batches(rows: DataFrame, max_bytes: int | None = None, max_span_ms: int | None = None,
@@ -287,8 +291,8 @@ def deterministic_batches(rows: DataFrame, max_bytes: int | None = None, max_spa
     span limit, ``t`` (epoch ms, not NULL). A limit of None is not applied;
     at least one is required.
     """
-    with_entry = _with_entries(rows, max_bytes, max_span_ms, chunk_rows)
-    segs = with_entry.groupBy(*TP, "chunk").applyInPandas(_segments(max_bytes, max_span_ms), _SEGMENT_DDL)
+    segs = _by_chunk(rows, max_bytes, max_span_ms, chunk_rows).applyInPandas(
+        _segments(max_bytes, max_span_ms), _SEGMENT_DDL)
     return segs.groupBy(*TP, "batch_first").agg(
         F.max("seg_last").alias("last_offset"),
         F.sum("n_rows").cast("bigint").alias("n_rows"),

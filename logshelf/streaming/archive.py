@@ -39,7 +39,11 @@ ENVELOPE = ["topic", "partition", "offset", "key", "value", "timestamp", "header
 
 @dataclass(frozen=True)
 class ArchiveSpec:
-    """How a stream is archived: routing, file format and batch limit."""
+    """How a stream is archived: routing, file format and batch limits.
+
+    With ``max_span_ms``, the broker-time span of a batch is limited too, and
+    messages without a broker time are rejected.
+    """
 
     route: Callable[[DataFrame], DataFrame]
     fmt: str = "text"
@@ -47,6 +51,7 @@ class ArchiveSpec:
     extension: str | None = None
     delimiter: bytes | None = b"\n"
     max_bytes: int = 1_000_000
+    max_span_ms: int | None = None
     generation: int = 1
     in_order: bool = False
 
@@ -131,6 +136,10 @@ def archive_step(spark: SparkSession, new_rows: DataFrame, spec: ArchiveSpec, ou
     combined = pending.unionByName(fresh).dropDuplicates(IDENTITY)
     routed = spec.route(combined).withColumn(
         "n_bytes", F.coalesce(F.length("value"), F.lit(0)).cast("bigint"))
+    if spec.max_span_ms is not None:
+        untimed = ~F.col("rejected") & F.col("timestamp").isNull()
+        routed = routed.withColumns({"rejected": F.col("rejected") | untimed,
+                                     "reason": F.when(untimed, "no broker time").otherwise(F.col("reason"))})
     observed = Observation(f"ingest_{version}")
     routed = routed.observe(
         observed, F.count(F.lit(1)).alias("messages"), F.count_if("rejected").alias("rejects"),
@@ -141,9 +150,8 @@ def archive_step(spark: SparkSession, new_rows: DataFrame, spec: ArchiveSpec, ou
     routed = spark.read.parquet(staged)
 
     stored = routed.where(~F.col("rejected"))
-    batched = plan_batches(stored.select(*IDENTITY, "n_bytes"), spec.max_bytes)
-    rows = name_files(stored.join(batched.select(*IDENTITY, "batch_offset", "batch_closed"), IDENTITY),
-                      spec.generation, spec.file_extension)
+    rows = name_files(plan_batches(stored.withColumn("t", F.unix_millis("timestamp")), spec.max_bytes,
+                                   spec.max_span_ms).drop("t"), spec.generation, spec.file_extension)
     planned = f"{state_root}/planned/v={version}"
     rows.write.mode("overwrite").parquet(planned)
     rows = spark.read.parquet(planned)

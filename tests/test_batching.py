@@ -89,3 +89,10 @@ def test_rows_get_their_batch(spark, max_bytes, max_span, chunk):
             if q == p and first <= o <= last:
                 assert got[(p, o)] == (first, closed)
     assert len(got) == len(rows)
+
+
+def test_rows_are_shuffled_by_range_only(spark):
+    df = spark.range(100).selectExpr("'x' AS topic", "0 AS partition", "id AS offset", "id AS n_bytes")
+    plan = deterministic_batches(df, 200)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+    assert "FlatMapCoGroupsInPandas" in plan

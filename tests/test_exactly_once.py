@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import random
 import struct
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,11 +13,13 @@ from pyspark.sql import functions as F
 from logshelf.context import new_work_root
 from logshelf.functions import codecs
 from logshelf.operators import decode
+from logshelf.operators.batching import sequential_batches
 from logshelf.plans.convert import avro_converter
 from logshelf.plans.event_time import route_event_time
 from logshelf.sinks.files import safe_levels
 from logshelf.sources.listing import parse_keys
-from logshelf.streaming.archive import ENVELOPE_DDL, ArchiveSpec, archive_step, committed_progress, flush
+from logshelf.streaming.archive import (ENVELOPE_DDL, ArchiveSpec, archive_step, committed_progress, flush,
+                                         rejected_index, stored_index)
 from logshelf.streaming.convert import ConvertSpec, convert_step, stored_rows
 
 SCHEMA = json.dumps({"type": "record", "name": "pay", "fields": [{"name": "timestamp", "type": "long"}]})
@@ -102,3 +106,24 @@ def test_backfill_touches_damaged_batches_only(spark, small):
     for r in backfill_from_backup(spark, small).collect():
         by_batch.setdefault((r.topic, r.partition, r.file), set()).add(r.status)
     assert all(statuses == {"rebuilt"} or "rebuilt" not in statuses for statuses in by_batch.values())
+
+
+def test_span_limit_holds_across_micro_batches(spark):
+    rng = random.Random(4)
+    times = [60_000 * i + rng.randint(-90_000, 90_000) for i in range(120)]
+    start = datetime(2023, 11, 14, tzinfo=timezone.utc)
+    rows = spark.createDataFrame(
+        [("web_events", 0, i, None, b'{"timestamp": 1700000000}',
+          None if i % 50 == 9 else start + timedelta(milliseconds=t), None) for i, t in enumerate(times)], ENVELOPE_DDL)
+    root = new_work_root(spark, "span-test")
+    spec = ArchiveSpec(route=route_event_time, max_bytes=400, max_span_ms=600_000)
+    for n in range(4):
+        part = rows.where((F.col("offset") >= 30 * n) & (F.col("offset") < 30 * n + 30))
+        archive_step(spark, part, spec, f"{root}/out", f"{root}/state", f"{n:012d}", final=False)
+    flush(spark, spec, f"{root}/out", f"{root}/state")
+    stored = stored_index(spark, f"{root}/state").groupBy("file").agg(
+        F.min("offset").alias("first"), F.max("offset").alias("last")).collect()
+    size = len(b'{"timestamp": 1700000000}')
+    expected = sequential_batches([(i, size, t) for i, t in enumerate(times) if i % 50 != 9], 400, 600_000)
+    assert sorted((r["first"], r["last"]) for r in stored) == [b[:2] for b in expected]
+    assert {r.offset for r in rejected_index(spark, f"{root}/state").collect()} == {9, 59, 109}
