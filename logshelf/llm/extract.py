@@ -27,7 +27,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 # Elements that a new element of the second set closes, if left open.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}, "option": {"option"}}
-# Words in class and id attributes that mark what surrounds an article.
+# Words in class and id attributes that mark what surrounds an article, or a layout wrapper around all of it.
 BOILERPLATE = re.compile(
     r"(?:^|[^a-z])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|masthead|menu|modal|nav|"
     r"navbar|navigation|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|"
@@ -44,6 +44,7 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.open = ["html"], [-1], [0]
         self.skip_from = 0  # depth of the outermost skipped element that is open
+        self.marked: set[int] = set()  # elements named like surroundings
         self.links = 0
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self.text: list[str] = []
@@ -71,15 +72,16 @@ class _Tree(HTMLParser):
         self.parents.append(self.open[-1])
         self.open.append(len(self.tags) - 1)
         self.links += tag == "a"
-        if not self.skip_from and tag not in ("html", "body", "article", "main") and self.boilerplate(tag, attrs):
-            self.skip_from = len(self.open) - 1
-
-    def boilerplate(self, tag, attrs) -> bool:
-        if tag in SKIPPED or tag == "header" and not any(self.tags[n] == "article" for n in self.open):
-            return True
+        if self.skip_from or tag in ("html", "body"):
+            return
         known = dict(attrs)
         marks = f"{known.get('class') or ''} {known.get('id') or ''}".lower()
-        return "hidden" in known or known.get("role") in ROLES or marks != " " and bool(BOILERPLATE.search(marks))
+        if marks != " " and BOILERPLATE.search(marks):
+            self.marked.add(len(self.tags) - 1)
+        if tag not in ("article", "main") and (
+                tag in SKIPPED or tag == "header" and not any(self.tags[n] in ("article", "main") for n in self.open)
+                or "hidden" in known or known.get("role") in ROLES):
+            self.skip_from = len(self.open) - 1
 
     def leave(self, depth: int) -> None:
         self.links -= sum(self.tags[n] == "a" for n in self.open[depth:])
@@ -103,12 +105,50 @@ class _Tree(HTMLParser):
                 self.linked += len(data.strip())
 
 
+def _above(tree: _Tree, node: int) -> Iterator[int]:
+    """An element and all that it stands in, innermost first."""
+    while node >= 0:
+        yield node
+        node = tree.parents[node]
+
+
+def surroundings(tree: _Tree) -> set[int]:
+    """Elements named like surroundings that are no layout wrappers.
+
+    A wrapper holds the page's article, or most of the article's or page's text without help of
+    further elements named so; a list of comments has its text in such elements, each with little.
+    """
+    if not tree.marked:
+        return set()
+    own: dict[int, int] = {}  # text by the innermost element with such a name
+    inside: dict[int, int] = {}
+    for element, text, links in tree.blocks:
+        if tree.tags[element] not in HEADINGS:
+            above = list(_above(tree, element))
+            holder = next((n for n in above if n in tree.marked), -1)
+            own[holder] = own.get(holder, 0) + max(0, len(text) - links)
+            for node in above:
+                inside[node] = inside.get(node, 0) + max(0, len(text) - links)
+    whole = inside.get(0, 0)
+    articles = [n for n in inside if tree.tags[n] in ("article", "main") and n not in tree.marked and inside[n] >= whole / 10]
+    article = max(articles, key=lambda n: (tree.tags[n] == "article", inside[n]), default=0)
+    wrappers = set(_above(tree, article))
+    for node, size in own.items():
+        if node >= 0 and size > inside.get(article, 0) / 2 and article in _above(tree, node):
+            wrappers.update(_above(tree, node))
+    return {n for n in tree.marked - wrappers if tree.tags[n] not in ("article", "main")
+            and not (tree.tags[n] == "header" and article in _above(tree, n))}
+
+
 def main_blocks(html: str) -> list[str]:
     """The text blocks of a page's main text, in page order."""
     tree = _Tree()
     tree.feed(html)
     tree.close()  # also takes what an unfinished tag leaves at the end of a cut page
     tree.end_block()
+    left_out = surroundings(tree)
+    if left_out:
+        tree.blocks = [block for block in tree.blocks if left_out.isdisjoint(_above(tree, block[0]))]
     points: dict[int, float] = {}
     length: dict[int, int] = {}
     linked: dict[int, int] = {}

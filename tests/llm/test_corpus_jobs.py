@@ -170,6 +170,17 @@ def test_main_text_leaves_the_surroundings_out(spark):
     assert got[1:] == ["", "", "plain text", "Fish & chips\n\nFirst line, second line.\n\nAnother", ""]
 
 
+def test_layout_wrappers_named_like_surroundings_keep_their_article():
+    paragraphs = [f"Paragraph {i} of the story, with a comma, and some more words to read." for i in range(6)]
+    story = "".join(f"<p>{p}</p>" for p in paragraphs)
+    comments = "<div id='comments'>" + "<div class='comment'><p>I disagree, strongly, with all, of it.</p></div>" * 40 + "</div>"
+    side = "<div class='sidebar'><p>Buy, now, this, fine, thing.</p></div>"
+    for name in ("content-sidebar-wrap", "has-sidebar", "no-sidebar", "with-header"):
+        for body in (f"<article>{story}</article>", f"<main><div class='with-header'>{story}</div></main>", f"<div>{story}</div>", story):
+            assert extract.main_blocks(f"<body><div class='{name}'>{body}{side}</div></body>") == paragraphs
+        assert extract.main_blocks(f"<body><div class='{name}'><article>{story}</article>{side}{comments}</div></body>") == paragraphs
+
+
 def test_archives_round_trip(spark):
     same = "<p>é" + "x" * 2000
     rows = [(1, "http://a/1", same), (2, "http://a/2?q=ü x", same), (3, None, "small"), (4, "http://[bad", "small"), (5, "http://a/5", None),
