@@ -3,7 +3,8 @@
 Each paragraph earns points for its length and commas and passes them to its
 parent and, halved, to its grandparent. A container's points are discounted by
 the share of its text that lies in links. The text blocks of the best container,
-and of siblings that look like more of the same article, form the main text.
+of the other parts of its article element, and of siblings that look like more of
+the same article, form the main text.
 """
 
 from __future__ import annotations
@@ -176,10 +177,16 @@ def main_blocks(html: str) -> list[str]:
             if score.get(node, 0) >= max(10, score[best] / 5) or (
                     tree.tags[node] in PARAGRAPHS | HEADINGS and density(node) < 0.25):
                 kept.add(node)
+    # In an article, all parts beside the best one or beside what holds it belong to the text, however short.
+    above = list(_above(tree, best))
+    scope = next((above.index(n) for tag in ("article", "main") for n in above[1:] if tree.tags[n] == tag), 0)
+    holders = set(above[1:scope + 1])
+    kept.update(n for n in length if tree.parents[n] in holders and n not in holders
+                and (tree.tags[n] in HEADINGS | {"header"} or density(n) < 0.5 and n not in tree.marked))
     out = []
     for element, text, links in tree.blocks:
         node = element
-        while node >= 0 and node not in kept:
+        while node >= 0 and node not in kept and element not in holders:
             node = tree.parents[node]
         if node >= 0 and not (links > 0.8 * len(text) and tree.tags[element] == "li"):
             out.append(text)

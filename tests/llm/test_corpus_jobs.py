@@ -181,6 +181,17 @@ def test_layout_wrappers_named_like_surroundings_keep_their_article():
         assert extract.main_blocks(f"<body><div class='{name}'><article>{story}</article>{side}{comments}</div></body>") == paragraphs
 
 
+def test_short_parts_of_an_article_are_kept():
+    story = [f"Paragraph {i} of the story, with a comma, and some more words to read." for i in range(20)]
+    body = "".join(f"<p>{p}</p>" for p in story)
+    links = "<div><a href='/1'>One more story</a> <a href='/2'>And another one</a></div>"
+    for tag in ("article", "main"):
+        for inner in (f"<div class='body'>{body}</div>", f"<div><div class='body'>{body}</div></div>"):
+            page = (f"<body><{tag}><header class='entry-header'><h1>Title</h1></header><div>In short.</div>{inner}"
+                    f"<section><p>A short end.</p></section>{links}Bare words.</{tag}><div>Elsewhere.</div></body>")
+            assert extract.main_blocks(page) == ["Title", "In short.", *story, "A short end.", "Bare words."]
+
+
 def test_archives_round_trip(spark):
     same = "<p>é" + "x" * 2000
     rows = [(1, "http://a/1", same), (2, "http://a/2?q=ü x", same), (3, None, "small"), (4, "http://[bad", "small"), (5, "http://a/5", None),
