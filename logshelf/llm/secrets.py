@@ -3,9 +3,10 @@
 Known formats are matched by pattern. Beyond them, every long token goes through
 a battery of randomness tests over the alphabet of its encoding: chi-squared
 uniformity, runs, and serial correlation. A token that the battery accepts as
-random is reported only if ordinary writing of its length would hardly ever be
-as uniform. How rare that has to be follows from all tokens of like length in
-the table, so that the expected share of false reports stays below a rate.
+random is reported only if ordinary writing would hardly ever put its characters
+side by side. How often it does is counted over the whole table, pair by pair. How
+rare that has to be follows from all tokens of like length in the table, so that
+the expected share of false reports stays below a rate.
 
 Everything is built from Spark expressions. Positions count code points from 0.
 """
@@ -13,6 +14,7 @@ Everything is built from Spark expressions. Positions count code points from 0.
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,21 +28,28 @@ KINDS = ("assign", "access", "hex", "random")
 # Tokens worth testing: at least 20 characters of a text encoding.
 TOKEN = r"[A-Za-z0-9+/_-]{20,}={0,2}"
 
-# Inferred encodings, narrowest first: pattern, alphabet, and how unevenly ordinary writing uses that
-# alphabet: size times the chance that two of its characters agree, less 1.
+# Inferred encodings, narrowest first: pattern and alphabet.
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ENCODINGS = (
-    (r"[0-9a-f]+", DIGITS + "abcdef", 0.6),
-    (r"[0-9A-F]+", DIGITS + "ABCDEF", 0.6),
-    (r"[A-Z2-7]+=*", UPPER + "234567", 1.1),
-    (r"[0-9a-z]+", DIGITS + LOWER, 1.3),
-    (r"[A-Za-z0-9+/]+=*", UPPER + LOWER + DIGITS + "+/", 3.2),
-    (r".+", UPPER + LOWER + DIGITS + "-_", 3.2),
+    (r"[0-9a-f]+", DIGITS + "abcdef"),
+    (r"[0-9A-F]+", DIGITS + "ABCDEF"),
+    (r"[A-Z2-7]+=*", UPPER + "234567"),
+    (r"[0-9a-z]+", DIGITS + LOWER),
+    (r"[A-Za-z0-9+/]+=*", UPPER + LOWER + DIGITS + "+/"),
+    (r".+", UPPER + LOWER + DIGITS + "-_"),
 )
 MIXED = r"(?=.*[0-9])(?=.*[A-Za-z])"  # tokens of letters only or digits only are words and numbers
+SYMBOLS = UPPER + LOWER + DIGITS + "+/-_"
 BINS = 20  # per unit of log10 p
 
 
+class Rarity(NamedTuple):
+    """What counts as rare in a table: per length class the largest log10 p, and log10 of how often each symbol follows each."""
+
+    limits: dict[int, float]
+    follows: str
+
+
 def matches(text: Column, pattern: str, kind: str, keep=None) -> Column:
     """All matches of ``pattern`` as ``array<struct<start, kind, end>>``; ``keep`` judges (match, group 2).
 
@@ -69,26 +78,43 @@ def base_spans(text: Column) -> Column:
                     matches(text, ACCESS, "access"), matches(text, HEX, "hex"))
 
 
-def normal_tail(z: Column) -> Column:
-    """log10 of the chance that a standard normal value lies below ``z``; falls with z, 0 from 0 upward.
+def pair_frequencies(texts: DataFrame, column: str = "text") -> str:
+    """log10 of how often each symbol comes after each other one in all texts, joined by commas.
 
-    Uses the bound phi(z) / (|z| + 1 / (|z| + 2 / (|z| + 1))), within a percent for z below -1.
+    The pair at hand doesn't count for itself, so a string that occurs once can't make its own pairs look
+    ordinary. At most 66 * 66 rows reach the driver.
     """
-    a = F.greatest(-z, F.lit(0.0))
-    return F.when(z >= 0, F.lit(0.0)).otherwise(
-        (-a * a / 2 - math.log(math.sqrt(2 * math.pi)) - F.log(a + 1 / (a + 2 / (a + 1)))) / math.log(10))
+    pairs = F.regexp_extract_all(F.col(column), F.lit(r"(?=([A-Za-z0-9+/_-]{2}))"), F.lit(1))
+    seen = {row["pair"]: row["count"] for row in texts.select(F.explode(pairs).alias("pair")).groupBy("pair").count().collect()}
+    firsts = {a: sum(seen.get(a + b, 0) for b in SYMBOLS) for a in SYMBOLS}
+    return ",".join(f"{math.log10(max(seen.get(a + b, 0), 1) / (max(firsts[a], 1) - 1 + len(SYMBOLS))):.4f}"
+                    for a in SYMBOLS for b in SYMBOLS)
 
 
 def _count(text: Column, part: str) -> Column:
     return (F.length(text) - F.length(F.replace(text, F.lit(part), F.lit("")))) / len(part)
 
 
-def battery(token: Column) -> Column:
-    """Struct of ``random`` (no test rejects randomness) and ``rarity`` (log10 of how often writing is as uniform)."""
+def written(body: Column, follows: str) -> Column:
+    """log10 of the chance that writing goes on from a token's first symbol as the token does."""
+    table = F.split(F.lit(follows), ",").cast("array<double>")
+    places = F.transform(F.slice(F.split(body, ""), F.lit(1), F.length(body)), lambda c: F.position(c, F.lit(SYMBOLS)))
+    return F.aggregate(places, F.struct(F.lit(0).alias("last"), F.lit(0.0).alias("sum")), lambda state, place: F.struct(
+        place.alias("last"), (state["sum"] + F.when(state["last"] > 0, F.element_at(
+            table, (state["last"] - 1) * len(SYMBOLS) + place)).otherwise(0.0)).alias("sum")))["sum"]
+
+
+def battery(token: Column, follows: str) -> Column:
+    """Struct of ``random`` (no test rejects randomness) and ``rarity``, a bound on log10 of how often writing looks so random.
+
+    A token that is 1 / p times likelier as a random string than as writing comes up in writing with a chance
+    of p at most (Markov's inequality), for all encodings together.
+    """
     body = F.rtrim(token, F.lit("="))
     length = F.length(body).cast("double")
+    likely = written(body, follows) + math.log10(len(ENCODINGS))
     chosen = F
-    for pattern, alphabet, skew in ENCODINGS:
+    for pattern, alphabet in ENCODINGS:
         size = len(alphabet)
         # Upper against lower half of the alphabet for runs, odd against even places for serial correlation.
         halves = F.translate(body, alphabet, "0" * (size // 2) + "1" * (size - size // 2))
@@ -104,9 +130,8 @@ def battery(token: Column) -> Column:
         turns = _count(parity, "01") + _count(parity, "10")
         serial = (2 * turns - (length - 1)) / F.sqrt(length - 1)
         excess = (chi - free) / math.sqrt(2 * free)
-        writing = (chi - free - skew * length) / F.sqrt(2 * (free + 2 * skew * length))
         result = F.struct(((excess < 3.5) & (F.abs(runs) < 3.5) & (F.abs(serial) < 3.5)).alias("random"),
-                          normal_tail(writing).alias("rarity"))
+                          F.greatest(F.least(likely + (length - 1) * math.log10(size), F.lit(0.0)), F.lit(-30.0)).alias("rarity"))
         chosen = chosen.when(token.rlike(rf"\A{pattern}\z"), result)
     return chosen
 
@@ -116,48 +141,49 @@ def stratum(span: Column) -> Column:
     return F.least(F.floor(2 * F.log2((span["end"] - span["start"]).cast("double"))), F.lit(28)).cast("int")
 
 
-def tested_tokens(text: Column) -> Column:
+def tested_tokens(text: Column, follows: str) -> Column:
     """Long mixed tokens with their test results: ``array<struct<start, kind, end, stratum, rarity>>``."""
     mixed = F.filter(matches(text, TOKEN, "random"), lambda s: s["match"].rlike(MIXED))
     tested = F.transform(mixed, lambda s: F.struct(
-        s["start"], s["kind"], s["end"], stratum(s).alias("stratum"), battery(s["match"]).alias("test")))
+        s["start"], s["kind"], s["end"], stratum(s).alias("stratum"), battery(s["match"], follows).alias("test")))
     return F.transform(tested, lambda s: F.struct(
         s["start"], s["kind"], s["end"], s["stratum"],
         F.when(s["test"]["random"], s["test"]["rarity"]).otherwise(0.0).alias("rarity")))
 
 
-def rarity_limits(texts: DataFrame, column: str = "text", rate: float = 0.01) -> dict[int, float]:
-    """Per length class, the largest log10 p that keeps the false discovery rate below ``rate``.
+def rarity_limits(texts: DataFrame, column: str = "text", rate: float = 0.01) -> Rarity:
+    """The table's pair frequencies and, per length class, the largest log10 p that keeps the false discovery rate below ``rate``.
 
     That is the largest p with at least p * tokens / rate tokens at or below it
     (Benjamini and Hochberg), found on counts in narrow bins of log p. At most 29 rows
     reach the driver.
     """
-    found = texts.select(F.explode(tested_tokens(F.col(column))).alias("t"))
+    follows = pair_frequencies(texts, column)
+    found = texts.select(F.explode(tested_tokens(F.col(column), follows)).alias("t"))
     counts = found.groupBy("t.stratum", F.ceil(F.col("t.rarity") * BINS).alias("bin")).count()
     upto = Window.partitionBy("stratum").orderBy("bin")
     passed = counts.select("stratum", "bin", F.sum("count").over(upto).alias("below"),
                            F.sum("count").over(Window.partitionBy("stratum")).alias("all")) \
         .where(F.pow(F.lit(10.0), F.col("bin") / BINS) * F.col("all") <= rate * F.col("below"))
-    return {row["stratum"]: row["limit"] / BINS
-            for row in passed.groupBy("stratum").agg(F.max("bin").alias("limit")).collect()}
+    return Rarity({row["stratum"]: row["limit"] / BINS
+                   for row in passed.groupBy("stratum").agg(F.max("bin").alias("limit")).collect()}, follows)
 
 
-def random_spans(text: Column, limits: dict[int, float]) -> Column:
+def random_spans(text: Column, rarity: Rarity) -> Column:
     """Tokens that pass the battery and are rarer than their length class allows."""
-    if not limits:
-        return F.slice(tested_tokens(text), F.lit(1), F.lit(0))
+    if not rarity.limits:
+        return F.slice(tested_tokens(text, rarity.follows), F.lit(1), F.lit(0))
 
     def reported(span: Column) -> Column:
         bound = F
-        for length_class, limit in limits.items():
+        for length_class, limit in rarity.limits.items():
             bound = bound.when(span["stratum"] == length_class, F.lit(limit))
         return F.coalesce(span["rarity"] <= bound, F.lit(False))
 
-    return F.filter(tested_tokens(text), reported)
+    return F.filter(tested_tokens(text, rarity.follows), reported)
 
 
-def scan(docs: DataFrame, limits: dict[int, float]) -> DataFrame:
+def scan(docs: DataFrame, rarity: Rarity) -> DataFrame:
     """``docs`` as a struct column ``record``, with ``base`` and all ``spans`` of its whole ``text`` in order.
 
     Spans are ``struct<start, kind, end>`` with ``kind`` an index of ``KINDS``; a random token inside a base
@@ -167,7 +193,7 @@ def scan(docs: DataFrame, limits: dict[int, float]) -> DataFrame:
     text = F.coalesce(F.col("record.text"), F.lit(""))
     bare = lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))
     scanned = docs.select(record).withColumn("base", F.array_sort(F.transform(base_spans(text), bare))) \
-        .withColumn("more", F.transform(random_spans(text, limits), bare))
+        .withColumn("more", F.transform(random_spans(text, rarity), bare))
     new = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
     return scanned.select("record", "base", F.array_sort(F.concat("base", new)).alias("spans"))
 

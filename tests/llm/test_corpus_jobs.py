@@ -305,3 +305,24 @@ def test_secrets_are_found_in_place(spark):
         assert r.record.text is None or all(text[s.start:s.end] not in r.masked for s in r.spans)
     assert random >= 10
     assert secrets.scan(docs.limit(0), secrets.rarity_limits(docs.limit(0))).count() == 0
+
+
+def test_rare_secrets_of_every_encoding_are_found(spark):
+    # All credentials below are made up for this test.
+    rng = np.random.default_rng(8)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    kinds = [(digits + "abcdef", 40), (digits + "ABCDEF", 64), (upper + "234567", 32), (digits + lower, 20),
+             (upper + lower + digits + "+/", 40), (upper + lower + digits + "-_", 43)]
+    keys = ["".join(rng.choice(list(alphabet), n)) for alphabet, n in kinds]
+
+    def name() -> str:
+        words = [PROSE[i] for i in rng.integers(0, len(PROSE), rng.integers(5, 12))] + [str(rng.integers(1, 3000))]
+        joint = ("-", "_", "/", "")[rng.integers(0, 4)]
+        return joint.join(w.title() if joint == "" else w for w in words)
+
+    texts = [" ".join(name() for _ in range(20)) + " " + prose(i, 20) for i in range(400)]
+    for i, key in enumerate(keys):
+        texts[50 * i] += f" {key} and so on"
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(4)
+    found = docs.select("text", F.explode(secrets.random_spans(F.col("text"), secrets.rarity_limits(docs))).alias("s")).collect()
+    assert sorted(r.text[r.s.start:r.s.end] for r in found) == sorted(keys)
