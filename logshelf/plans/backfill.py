@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logshelf.context import new_work_root
+from logshelf.operators.audit import asof_floor
 from logshelf.plans.archive import ARCHIVE_BASE, ARCHIVE_ROOT, _backup_records
 from logshelf.plans.event_time import EVENT_TOPICS
 from logshelf.plans.files import event_time_plan
@@ -28,15 +29,17 @@ TP = ["topic", "partition"]
 def damaged_batches(spark: SparkSession, root: str) -> DataFrame:
     """Batches of the event-time plan with messages that no listed file can hold.
 
-    A file holds messages from its base offset on, so a partition's first message in a directory needs a
-    file there that starts at or before it. Where the live job cut its batches doesn't matter.
+    All files that the live job cut from one batch carry the batch's first offset, in every directory. So the
+    offsets listed for a topic partition tell where its batches began, wherever the live job cut them, and each
+    message needs a file of its own batch in its directory. A batch that lost its files in all directories
+    leaves no trace in a listing; its messages are then looked for in the files of the batch before.
     """
     planned = event_time_plan(spark, root)
     listed = (listing.archive_manifest(read_table(spark, root, "archive_files"), ARCHIVE_ROOT, ARCHIVE_BASE)
-              .where(F.col("layout") == "events").groupBy(*TP, "segments").agg(F.min("base_offset").alias("base")))
-    files = planned.groupBy(*TP, "segments", "batch_offset").agg(F.min("offset").alias("first"))
-    missing = files.join(listed, [*TP, "segments"], "left").where("base IS NULL OR base > first")
-    return missing.select(*TP, "batch_offset").distinct()
+              .where(F.col("layout") == "events").select(*TP, "segments", F.col("base_offset").alias("base")).distinct())
+    expected = asof_floor(planned.select(*IDENTITY, "segments", "batch_offset"), listed, TP, "offset", "base", "base")
+    files = expected.select(*TP, "segments", "batch_offset", "base").distinct()
+    return files.join(listed, [*TP, "segments", "base"], "left_anti").select(*TP, "batch_offset").distinct()
 
 
 def backfill_from_backup(spark: SparkSession, root: str) -> DataFrame:

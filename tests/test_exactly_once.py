@@ -108,6 +108,21 @@ def test_backfill_touches_damaged_batches_only(spark, small):
     assert all(statuses == {"rebuilt"} or "rebuilt" not in statuses for statuses in by_batch.values())
 
 
+def test_a_lost_later_file_of_a_directory_damages_its_batch(spark, monkeypatch):
+    from logshelf.plans import backfill
+
+    hour, other = "dt=2026-06-01/hr=00", "dt=2026-06-01/hr=01"
+    planned = spark.createDataFrame([("web_events", 0, o, hour if o % 2 else other, 10 * (o // 10)) for o in range(10, 40)],
+                                    "topic string, partition int, offset bigint, segments string, batch_offset bigint")
+    path = lambda segments, base: f"{backfill.ARCHIVE_ROOT.rstrip(chr(47))}/{backfill.ARCHIVE_BASE}/events/web_events/{segments}/1_0_{base:020d}.gz"
+    listed = [(path(s, b), 9) for s in (hour, other) for b in (10, 20, 30)]
+    monkeypatch.setattr(backfill, "event_time_plan", lambda *_: planned)
+    for lost, damaged in ((None, []), ((hour, 20), [20]), ((other, 10), [10])):
+        files = spark.createDataFrame([row for row in listed if not lost or row[0] != path(*lost)], "path string, length bigint")
+        monkeypatch.setattr(backfill, "read_table", lambda *_: files)
+        assert [r.batch_offset for r in backfill.damaged_batches(spark, "").collect()] == damaged
+
+
 def test_span_limit_holds_across_micro_batches(spark):
     rng = random.Random(4)
     times = [60_000 * i + rng.randint(-90_000, 90_000) for i in range(120)]
