@@ -15,6 +15,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logshelf.llm.storage import settled
+
 PARTS = r"(?s)\A.*?://([^/?#]*)([^?#]*)"
 BAD = "label:bad"
 
@@ -53,36 +55,42 @@ def tokens(url: Column) -> Column:
         F.array().cast("array<string>")))
 
 
-def mine_rules(labelled: DataFrame, support: float = 0.002, confidence: float = 0.9, max_rules: int = 1000) -> list[list[str]]:
+def mine_rules(labelled: DataFrame, support: float = 0.002, confidence: float = 0.9) -> list[list[str]]:
     """Token combinations that predict a bad label, each with its rarest token first.
 
     ``labelled`` has ``url`` and boolean ``bad``. ``support`` is the least share of labelled addresses
     with the combination and a bad label, ``confidence`` the least share of bad ones among those with the
-    combination. The model holds at most ``max_rules`` rules, surest first. No labels, no rules.
+combination. A combination that contains another rule is left out, as it blocks nothing more. No labels, no rules.
     """
     items = labelled.where("url IS NOT NULL AND bad IS NOT NULL").select(F.concat(
         tokens(F.col("url")), F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))).alias("items"))
     if items.isEmpty():
         return []
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items)
-    rules = (model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD)))
-             .orderBy(F.desc("confidence"), F.desc("support"), F.size("antecedent"), F.array_sort("antecedent"))
-             .select("antecedent").limit(max_rules).collect())
-    words = sorted({word for rule in rules for word in rule["antecedent"]})
+    found = settled(model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))).select("antecedent"))
+    rules: list[list[str]] = []
+    for size in sorted(row[0] for row in found.select(F.size("antecedent")).distinct().collect()):  # shorter rules first
+        left = found.where(F.size("antecedent") == size).where(~_holds_rule(F.col("antecedent"), rules))
+        rules += [sorted(row["antecedent"]) for row in left.collect()]
+    words = sorted({word for rule in rules for word in rule})
     common = {row["item"]: row["freq"] for row in model.freqItemsets.where(F.size("items") == 1)
               .select(F.col("items")[0].alias("item"), "freq").where(F.col("item").isin(words)).collect()} if words else {}
-    return [sorted(rule["antecedent"], key=lambda word: (common[word], word)) for rule in rules]
+    return [sorted(rule, key=lambda word: (common[word], word)) for rule in rules]
 
 
-def blocked(url: Column, rules: list[list[str]]) -> Column:
-    """Whether an address has all tokens of some rule."""
+def _holds_rule(own: Column, rules: list[list[str]]) -> Column:
+    """Whether an array of tokens has all those of some rule; rules are found by their first token."""
     if not rules:
         return F.lit(False)
     index: dict[str, list[list[str]]] = {}
     for rare, *others in rules:
         index.setdefault(rare, []).append(others)
     lookup = F.from_json(F.lit(json.dumps(index)), "map<string,array<array<string>>>")
-    own = tokens(url)
     return F.exists(own, lambda word: F.exists(
         F.coalesce(F.try_element_at(lookup, word), F.array().cast("array<array<string>>")),
         lambda others: F.size(F.array_except(others, own)) == 0))
+
+
+def blocked(url: Column, rules: list[list[str]]) -> Column:
+    """Whether an address has all tokens of some rule."""
+    return _holds_rule(tokens(url), rules)

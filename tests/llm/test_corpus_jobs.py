@@ -236,6 +236,20 @@ def test_address_rules_and_mined_rules(spark):
     assert urls.mine_rules(labelled.limit(0)) == []
 
 
+def test_mined_rules_repeat_no_shorter_rule_and_are_all_kept(spark):
+    # Ten tokens that always come together give 1023 rules; each of them alone says as much.
+    common = "/".join(f"part{c}" for c in "abcdefghij")
+    rows = [(f"http://x.org/{common}", True)] * 60 + [("http://y.org/rare/win", True)] * 5
+    rows += [("http://y.org/rare/news", False), ("http://y.org/fine/win", False)] * 20
+    labelled = spark.createDataFrame(rows, "url string, bad boolean")
+    mined = urls.mine_rules(labelled)
+    sets = [set(rule) for rule in mined]
+    assert not any(a < b for a in sets for b in sets)
+    assert {"path:rare", "path:win"} in sets
+    got = labelled.select("bad", urls.blocked(F.col("url"), mined).alias("blocked")).collect()
+    assert all(r.bad == r.blocked for r in got)
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(5)
     x = np.concatenate([rng.standard_normal((2500, 24)), rng.standard_normal(24) + 0.05 * rng.standard_normal((900, 24))]).astype("float32")
