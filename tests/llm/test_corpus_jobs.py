@@ -103,6 +103,8 @@ def test_packing_keeps_every_token_once(docs):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(VOCABULARY.replace(".tiktoken", ".json"))
+    tokenizer.encode_special_tokens = True  # a document that spells out a special token holds ordinary text
+    docs = docs.union(docs.where("doc_id = 8").withColumns({"doc_id": F.lit(12), "text": F.lit("one<|endoftext|> two <|endoftext|>")}))
     pieces = packing.pack_documents(docs.coalesce(1), VOCABULARY).collect()
     parts, filled = collections.defaultdict(list), collections.defaultdict(list)
     for p in pieces:
