@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logshelf.context import new_work_root
-from logshelf.llm import extract, mixing, neardup, neighbours, packing, quality, secrets, sharding, urls, warc, words
+from logshelf.llm import (extract, hard_negatives, importance, language, mixing, neardup, neighbours, packing, quality, secrets,
+                          sharding, urls, warc, words)
 from logshelf.llm.storage import settled
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -125,3 +126,23 @@ def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates each document belongs to, and the one document of each that stays."""
     return neardup.near_duplicates(table(spark, folder, "documents"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every 100th embedding; every 7th row's label is moved on by one, so that labels and nearness disagree at times."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"),
+                                                     hard_negatives.quantized(F.col("embedding")).alias("vector"))
+    return hard_negatives.mine(rows, F.col("id") % 100 == 0)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they resemble the benchmark's texts."""
+    return importance.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a third of them is held out from learning, to measure accuracy."""
+    docs = table(spark, folder, "documents").withColumn("held_out", F.crc32(F.encode(F.col("doc_id").cast("string"), "utf-8")) % 3 == 1)
+    known = language.learn(docs, ~F.col("held_out"))
+    return docs.select("doc_id", "held_out", language.identify(F.col("text"), known).alias("found")).select("doc_id", "held_out", "found.*")
