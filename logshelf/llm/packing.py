@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,6 +25,9 @@ from pyspark.sql import DataFrame
 # How the vocabulary's tokenizer splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+LONG_RUN = 50_000
+VERY_BLANK = re.compile(rf"(?<!\s)\s{{{LONG_RUN}}}")
+
 END_OF_DOCUMENT = 0
 SENTENCE_PENALTY, GRID_PENALTY, GRID = 4, 16, 32
 BLOCK_TOKENS = 1 << 18
@@ -33,8 +37,13 @@ PIECES_DDL = "doc_id bigint, start bigint, ids binary, doc_tokens bigint, sequen
 
 @lru_cache(maxsize=2)
 def load_vocabulary(path: str):
-    """The encoder of a rank file, and per token whether it ends a sentence and whether it starts with a blank."""
+    """A function from text to ids, and per token whether it ends a sentence and whether it starts with a blank.
+
+    The rank file's encoder is fast but gives up on very long runs of blanks. Texts with such runs go through the same
+    vocabulary's tokenizer file, which lies beside the rank file and ends in ``.json``.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
@@ -42,7 +51,19 @@ def load_vocabulary(path: str):
     ends, blank = np.zeros(len(ranks) + 1, bool), np.zeros(len(ranks) + 1, bool)
     for token, rank in ranks.items():
         ends[rank], blank[rank] = token[-1:] in (b".", b"!", b"?", b"\n"), token[:1].isspace()
-    return encoder, ends, blank
+
+    @lru_cache(maxsize=1)
+    def patient() -> Tokenizer:
+        tokenizer = Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+        tokenizer.encode_special_tokens = True  # a text that spells one out is ordinary text
+        return tokenizer
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= LONG_RUN and VERY_BLANK.search(text):
+            return patient().encode(text, add_special_tokens=False).ids
+        return encoder.encode_ordinary(text)
+
+    return encode, ends, blank
 
 
 def choose_cuts(places: np.ndarray, penalties: np.ndarray, length: int) -> list[int]:
@@ -86,7 +107,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = 1024) -> Data
     """Pieces of all documents, packed into sequences of at most ``length`` tokens.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are left out. ``vocabulary`` is
-    the path of a rank file, readable on every executor. A document's tokens end with
+    the path of a rank file with its tokenizer file beside it, readable on every executor. A document's tokens end with
     token 0; a NULL or empty text has that token only. Each token lies in exactly one
     piece. ``ids`` holds a piece's tokens as little-endian unsigned 32-bit numbers,
     ``start`` its place in the document, ``sequence_id`` and ``offset`` its place in the
@@ -97,7 +118,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = 1024) -> Data
     keep = 2 * length
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ends, blank = load_vocabulary(vocabulary)
+        encode, ends, blank = load_vocabulary(vocabulary)
         sequence = TaskContext.get().partitionId() << 33
         held: list[tuple] = []  # (doc_id, start, ids, doc_tokens) not yet in a sequence
         count = 0
@@ -137,7 +158,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, length: int = 1024) -> Data
         kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
         for batch in batches:
             for doc, text in zip(batch.column(0), batch.column(1)):
-                tokens = encoder.encode_ordinary(text.as_py() or "")
+                tokens = encode(text.as_py() or "")
                 tokens.append(END_OF_DOCUMENT)
                 ids = np.array(tokens, "<u4")
                 for start in range(0, len(ids), BLOCK_TOKENS):

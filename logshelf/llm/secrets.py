@@ -27,6 +27,7 @@ KINDS = ("assign", "access", "hex", "random")
 
 # Tokens worth testing: at least 20 characters of a text encoding.
 TOKEN = r"[A-Za-z0-9+/_-]{20,}={0,2}"
+KEYWORD_END = r"(?i)(password|passwd|secret|token|api_?key)=*\z"
 
 # Inferred encodings, narrowest first: pattern and alphabet.
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -41,6 +42,7 @@ ENCODINGS = (
 MIXED = r"(?=.*[0-9])(?=.*[A-Za-z])"  # tokens of letters only or digits only are words and numbers
 SYMBOLS = UPPER + LOWER + DIGITS + "+/-_"
 BINS = 20  # per unit of log10 p
+BLOCK = 256  # matches of a text that are put together at a time
 
 
 class Rarity(NamedTuple):
@@ -50,24 +52,46 @@ class Rarity(NamedTuple):
     follows: str
 
 
-def matches(text: Column, pattern: str, kind: str, keep=None) -> Column:
-    """All matches of ``pattern`` as ``array<struct<start, kind, end>>``; ``keep`` judges (match, group 2).
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
-    The pieces between the matches give their positions. A match must not be empty.
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` items, so that what grows item by item stays short."""
+    return _let(items, lambda all: F.transform(F.sequence(F.lit(0), F.floor(F.size(all) / BLOCK)), lambda i: F.slice(
+        all, (i * BLOCK + 1).cast("int"), F.lit(BLOCK))))
+
+
+def _upto(sizes: Column) -> Column:
+    """For each item the sum of the ones before it."""
+    return F.aggregate(sizes, F.array(F.lit(0)), lambda sums, size: F.concat(sums, F.array(F.element_at(sums, -1) + size)))
+
+
+def matches(text: Column, pattern: str, kind: str, keep=None, group: int = 2) -> Column:
+    """All matches of ``pattern`` as ``array<struct<start, kind, end>>``; ``keep`` judges what ``group`` matched.
+
+    The pieces between the matches give their positions. A match must not be empty. Time grows in proportion to the
+    text and its matches, but for a small share.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    value = F.regexp_extract_all(text, F.lit(pattern), F.lit(2)) if keep else found
+    value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if keep else found
     gaps = F.split(text, pattern, -1)
-    parts = F.zip_with(F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found, lambda g, m: F.struct(
-        F.length(g).alias("gap"), m.alias("match"))), value, lambda x, v: F.struct(x["gap"], x["match"], v.alias("value")))
+    parts = F.arrays_zip(F.transform(gaps, F.length).alias("gap"), found.alias("match"), value.alias("value"))
     none = F.array().cast("array<struct<start:int,kind:int,end:int,match:string,value:string>>")
     order = KINDS.index(kind)
-    placed = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), lambda state, x: F.struct(
-        (state["at"] + x["gap"] + F.length(x["match"])).alias("at"),
-        F.concat(state["spans"], F.array(F.struct(
-            (state["at"] + x["gap"]).alias("start"), F.lit(order).alias("kind"),
-            (state["at"] + x["gap"] + F.length(x["match"])).alias("end"), x["match"].alias("match"),
-            x["value"].alias("value")))).alias("spans")))["spans"]
+    reach = lambda x: x["gap"] + F.length(x["match"])
+
+    def place(block: Column, start: Column) -> Column:
+        return F.aggregate(block, F.struct(start.alias("at"), none.alias("spans")), lambda state, x: F.struct(
+            (state["at"] + reach(x)).alias("at"),
+            F.concat(state["spans"], F.array(F.struct(
+                (state["at"] + x["gap"]).alias("start"), F.lit(order).alias("kind"), (state["at"] + reach(x)).alias("end"),
+                x["match"].alias("match"), x["value"].alias("value")))).alias("spans")))["spans"]
+
+    # The last piece follows no match.
+    placed = _let(_blocks(F.filter(parts, lambda x: x["match"].isNotNull())), lambda blocks: F.flatten(F.zip_with(
+        blocks, F.slice(_upto(F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda n, x: n + reach(x)))), F.lit(1), F.size(blocks)), place)))
     kept = F.filter(placed, lambda s: keep(s["value"])) if keep else placed
     return F.when(text.rlike(pattern), kept).otherwise(none)
 
@@ -142,12 +166,14 @@ def stratum(span: Column) -> Column:
 
 
 def tested_tokens(text: Column, follows: str) -> Column:
-    """Long mixed tokens with their test results: ``array<struct<start, kind, end, stratum, rarity>>``."""
-    mixed = F.filter(matches(text, TOKEN, "random"), lambda s: s["match"].rlike(MIXED))
+    """Long mixed tokens outside assignments, with their test results: ``array<struct<start, kind, end, known, stratum, rarity>>``."""
+    # Assignments are passed over as a whole. A token that holds another known format is marked, since that is reported as such.
+    mixed = matches(text, f"{ASSIGN}|({TOKEN})", "random", lambda token: token.rlike(MIXED), group=3)
+    known = lambda token: token.rlike(f"{ACCESS}|{HEX}") | token.rlike(KEYWORD_END)
     tested = F.transform(mixed, lambda s: F.struct(
-        s["start"], s["kind"], s["end"], stratum(s).alias("stratum"), battery(s["match"], follows).alias("test")))
+        s["start"], s["kind"], s["end"], known(s["match"]).alias("known"), stratum(s).alias("stratum"), battery(s["match"], follows).alias("test")))
     return F.transform(tested, lambda s: F.struct(
-        s["start"], s["kind"], s["end"], s["stratum"],
+        s["start"], s["kind"], s["end"], s["known"], s["stratum"],
         F.when(s["test"]["random"], s["test"]["rarity"]).otherwise(0.0).alias("rarity")))
 
 
@@ -186,16 +212,15 @@ def random_spans(text: Column, rarity: Rarity) -> Column:
 def scan(docs: DataFrame, rarity: Rarity) -> DataFrame:
     """``docs`` as a struct column ``record``, with ``base`` and all ``spans`` of its whole ``text`` in order.
 
-    Spans are ``struct<start, kind, end>`` with ``kind`` an index of ``KINDS``; a random token inside a base
-    span isn't reported again. A NULL or empty text has none.
+    Spans are ``struct<start, kind, end>`` with ``kind`` an index of ``KINDS``; a random token never overlaps a
+    base span. A NULL or empty text has none. Texts may be long and full of secrets.
     """
     record = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("record")
     text = F.coalesce(F.col("record.text"), F.lit(""))
     bare = lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))
     scanned = docs.select(record).withColumn("base", F.array_sort(F.transform(base_spans(text), bare))) \
-        .withColumn("more", F.transform(random_spans(text, rarity), bare))
-    new = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    return scanned.select("record", "base", F.array_sort(F.concat("base", new)).alias("spans"))
+        .withColumn("more", F.transform(F.filter(random_spans(text, rarity), lambda s: ~s["known"]), bare))
+    return scanned.select("record", "base", F.array_sort(F.concat("base", "more")).alias("spans"))
 
 
 def listed(spans: Column) -> Column:
@@ -206,10 +231,21 @@ def listed(spans: Column) -> Column:
 
 
 def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:
-    """The text with each stretch covered by spans replaced by ``mask``."""
-    state = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), lambda s, x: F.struct(
-        F.greatest(s["at"], x["end"]).alias("at"),
-        F.when(x["start"] >= s["at"], F.concat(s["text"], F.substring(text, s["at"] + 1, x["start"] - s["at"]), F.lit(mask)))
-        .otherwise(s["text"]).alias("text")))
-    rest = lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, rest(state)).otherwise(text)
+    """The text with each stretch covered by spans, given in order, replaced by ``mask``; overlapping spans share one."""
+
+    def fill(block: Column, start: Column, stop: Column) -> Column:
+        # Cut the block's part out of the text first: finding a character takes time by its distance from the start.
+        return _let(F.substring(text, start + 1, stop - start), lambda part: F.aggregate(
+            block, F.struct(start.alias("at"), F.lit("").alias("text")), lambda s, x: F.struct(
+                F.greatest(s["at"], x["end"]).alias("at"),
+                F.when(x["start"] >= s["at"], F.concat(s["text"], F.substring(part, s["at"] - start + 1, x["start"] - s["at"]), F.lit(mask)))
+                .otherwise(s["text"]).alias("text")))["text"])
+
+    def join(blocks: Column) -> Column:
+        ends = F.transform(blocks, lambda block: F.array_max(F.transform(block, lambda x: x["end"])))
+        reached = F.aggregate(ends, F.array(F.lit(0)), lambda upto, end: F.concat(upto, F.array(F.greatest(F.element_at(upto, -1), end))))
+        return _let(reached, lambda upto: F.concat(
+            F.array_join(F.transform(blocks, lambda block, i: fill(block, F.get(upto, i), F.get(upto, i + 1))), ""),
+            F.substring(text, F.element_at(upto, -1) + 1, F.length(text))))
+
+    return F.when(F.size(spans) > 0, _let(_blocks(spans), join)).otherwise(text)
