@@ -41,12 +41,11 @@ def cut_over_root(spark: SparkSession, root: str, layout: str = "events", date:
     day = F.regexp_extract("path", r"/dt=(\d{4}-\d{2}-\d{2})(/|$)", 1)
     has_day = day != ""
     target_root = F.when(has_day, F.when(day >= F.lit(date), F.lit(new_root)).otherwise(F.lit(old_root)))
-    rest = F.regexp_extract("path", "^.*?/" + ARCHIVE_BASE + "(/.*)$", 1)
-    hashed = F.regexp_extract("path", "^" + ARCHIVE_ROOT.replace(".", r"\.") + "([0-9a-fA-F]{4})/", 1)
-    tail = F.when(hashed != "", F.concat(F.lit("/"), hashed, rest)).otherwise(rest)
+    # Only the bucket changes: what lies between it and the base folder stays where it is.
+    moved = F.concat(F.lit(new_root.removesuffix(ARCHIVE_BASE)), F.substring("path", len(ARCHIVE_ROOT) + 1, 1 << 30))
     return files.select(
         "path", target_root.alias("target_root"),
-        F.when(has_day, F.concat(target_root, tail)).alias("target_path"),
+        F.when(target_root == new_root, moved).when(has_day, F.col("path")).alias("target_path"),
         (~has_day).alias("error"),
     )
 
@@ -349,14 +348,11 @@ CUT_OVER_ROOT_SQL = "WITH " + MANIFEST_CTE + r"""
 SELECT path,
        CASE WHEN d = '' THEN NULL WHEN d >= '2026-06-05' THEN 's3a://lake-archive-08/raw_logs'
             ELSE 's3a://lake-archive-07/raw_logs' END AS target_root,
-       CASE WHEN d = '' THEN NULL
-            ELSE (CASE WHEN d >= '2026-06-05' THEN 's3a://lake-archive-08/raw_logs' ELSE 's3a://lake-archive-07/raw_logs' END)
-                 || CASE WHEN h <> '' THEN '/' || h ELSE '' END || rest END AS target_path,
+       CASE WHEN d = '' THEN NULL WHEN d >= '2026-06-05' THEN replace(path, 's3a://lake-archive-07/', 's3a://lake-archive-08/')
+            ELSE path END AS target_path,
        d = '' AS error
 FROM (
-  SELECT path, regexp_extract(path, '/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})(/|$)', 1) AS d,
-         regexp_extract(path, '^s3a://lake-archive-07/([0-9a-fA-F]{4})/', 1) AS h,
-         regexp_extract(path, '^.*?/raw_logs(/.*)$', 1) AS rest
+  SELECT path, regexp_extract(path, '/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})(/|$)', 1) AS d
   FROM manifest WHERE layout = 'events'
 )
 """

@@ -160,11 +160,12 @@ COMPRESSED_FORMATS = ("text", "orc", "parquet")
 COMPRESSED_CODECS = ("gzip", "snappy", "lz4", "none")
 
 
-def write_compressed(spark: SparkSession, root: str, extension: str | None = None) -> DataFrame:
-    """The event-time archive written once per format and codec, each file read back.
+def write_compressed(spark: SparkSession, root: str, extension: str | None = None, out: str | None = None) -> DataFrame:
+    """The event-time archive written once per format and codec.
 
     Returns ``format, codec, effective_codec, extension, files, rows`` per
-    combination; rows are the records Spark reads back from the files.
+    combination; rows are the messages its files hold. A text payload with line
+    breaks is one message on several lines.
     """
     from logshelf.sinks.files import CODEC_EXTENSIONS, effective_codec
 
@@ -173,18 +174,15 @@ def write_compressed(spark: SparkSession, root: str, extension: str | None = Non
     staged = new_work_root(spark, "compressed_rows")
     planned.withColumn("timestamp_ms", F.unix_millis("timestamp")).write.parquet(staged)
     rows = spark.read.parquet(staged)
-    work = new_work_root(spark, "compressed")
+    work = out or new_work_root(spark, "compressed")
     results = []
     for fmt in COMPRESSED_FORMATS:
         for codec in COMPRESSED_CODECS:
             ext = CODEC_EXTENSIONS[codec] if extension is None else extension
-            out = f"{work}/{fmt}_{codec}"
             stats_dir = f"{work}/stats_{fmt}_{codec}"
-            write_files(rows, out, fmt=fmt, codec=codec, extension=ext).write.parquet(stats_dir)
-            n_files = spark.read.parquet(stats_dir).count()
-            reader = spark.read.option("recursiveFileLookup", "true")
-            back = (reader.option("lineSep", "\n").text(out) if fmt == "text" else reader.format(fmt).load(out))
-            results.append((fmt, codec, effective_codec(fmt, codec), ext, n_files, back.count()))
+            write_files(rows, f"{work}/{fmt}_{codec}", fmt=fmt, codec=codec, extension=ext).write.parquet(stats_dir)
+            n_files, n_rows = spark.read.parquet(stats_dir).agg(F.count(F.lit(1)), F.coalesce(F.sum("records"), F.lit(0))).first()
+            results.append((fmt, codec, effective_codec(fmt, codec), ext, n_files, n_rows))
     return spark.createDataFrame(results, "format string, codec string, effective_codec string, extension string, "
                                           "files bigint, rows bigint")
 

@@ -33,6 +33,7 @@ FORMATS = ("text", "sequence", "keyed_sequence", "parquet", "orc")
 ORC_CODECS = {"gzip": "zlib", "zlib": "zlib", "snappy": "snappy", "lz4": "lz4"}
 PARQUET_CODECS = {"gzip": "gzip", "snappy": "snappy", "lz4": "lz4", "zstd": "zstd", "none": "none"}
 HADOOP_BLOCK = 64 * 1024
+ROW_GROUP_BYTES = 128 << 20
 
 
 def effective_codec(fmt: str, codec: str) -> str:
@@ -72,7 +73,8 @@ def _columnar(pdf: pd.DataFrame, fmt: str, codec: str) -> bytes:
     if fmt == "parquet":
         import pyarrow.parquet as pq
 
-        pq.write_table(table, sink, compression=PARQUET_CODECS.get(codec, "none"), row_group_size=1 << 20,
+        group_rows = max(1, len(table) * ROW_GROUP_BYTES // max(1, table.nbytes))
+        pq.write_table(table, sink, compression=PARQUET_CODECS.get(codec, "none"), row_group_size=group_rows,
                        data_page_size=1 << 20)
     else:
         import pyarrow.orc as orc

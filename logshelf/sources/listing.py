@@ -52,12 +52,10 @@ def parse_keys(listing: DataFrame, root: str, base: str = "raw_logs", path: str
         "_dirs": F.col("_kp").getItem(3),
     })
     work = work.withColumn("_stem", F.substring_index(F.col("_name"), ".", 1))
-    work = work.withColumn("_np", F.split(F.col("_stem"), "_"))
-    work = work.withColumns({
-        "_gen": F.col("_np").getItem(0).try_cast("int"),
-        "_part": F.col("_np").getItem(1).try_cast("int"),
-        "_base": F.col("_np").getItem(2).try_cast("bigint"),
-    })
+    # The numbers come straight from the key: a filter on them must not repeat the pattern match.
+    stem = F.substring_index(F.substring_index(p, "/", -1), ".", 1)
+    number = lambda place, kind: F.split_part(stem, F.lit("_"), F.lit(place)).try_cast(kind)
+    work = work.withColumns({"_gen": number(1, "int"), "_part": number(2, "int"), "_base": number(3, "bigint")})
     # Both flags test the raw key with one pattern each, so a filter on them
     # stays cheap when the optimizer pushes it below the parsing steps.
     is_marker = p.rlike(pat) & p.endswith("/_SUCCESS")
@@ -81,7 +79,7 @@ def parse_keys(listing: DataFrame, root: str, base: str = "raw_logs", path: str
         "is_marker": F.col("_marker"),
         "is_data": F.col("_data"),
     })
-    return out.drop("_kp", "_name", "_dirs", "_stem", "_np", "_gen", "_part", "_base", "_marker", "_data")
+    return out.drop("_kp", "_name", "_dirs", "_stem", "_gen", "_part", "_base", "_marker", "_data")
 
 
 def archive_manifest(listing: DataFrame, root: str, base: str = "raw_logs") -> DataFrame:
