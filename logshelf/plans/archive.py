@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logshelf.operators import audit
+from logshelf.operators import audit, ranges
 from logshelf.operators.joins import bounded_broadcast
-from logshelf.operators.progress import group_positions
+from logshelf.operators.progress import drop_key, group_positions
 from logshelf.plans.event_time import EVENT_TIME_ROWS_CTE, event_time_rows
+from logshelf.plans.progress import ROBOT_KEY
 from logshelf.sources import listing
 from logshelf.sources.log import IDENTITY, distinct_messages, read_log, read_table
 
@@ -134,6 +135,56 @@ def verify_archive(spark: SparkSession, root: str) -> DataFrame:
     return counts.unionByName(dups).unionByName(gaps)
 
 
+def archive_gaps(stored: DataFrame, log: DataFrame, positions: DataFrame, drops: DataFrame | None = None) -> DataFrame:
+    """Holes of the raw copy, and why each of their offsets isn't stored.
+
+    All tables hold ``topic, partition`` and ``offset``, but ``positions`` holds ``next_offset``. A topic partition is
+    checked from the smallest offset of ``log`` up to its position. Offsets that the log lacks are ``never_sent``,
+    those in ``drops`` were left out on purpose (``dropped``), all others are ``lost``.
+    """
+    tp = ["topic", "partition"]
+    bounds = log.groupBy(*tp).agg(F.min("offset").alias("low")).join(positions, tp).where("next_offset > low").select(
+        *tp, "low", F.col("next_offset").alias("high"))
+    found = ranges.holes(ranges.merged(ranges.runs(stored)), bounds)
+    found = ranges.counted(found, log, "_sent")
+    found = ranges.counted(found, drops.join(log.select(*IDENTITY), IDENTITY, "left_semi"), "dropped") if drops is not None \
+        else found.withColumn("dropped", F.lit(0).cast("bigint"))
+    return found.select(*tp, "first_offset", "last_offset",
+                        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("_sent")).alias("never_sent"),
+                        "dropped", (F.col("_sent") - F.col("dropped")).alias("lost"))
+
+
+def explain_archive_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Holes of the raw copy below the backup group's position; a known robot's messages are dropped on purpose."""
+    log = read_log(spark, root)
+    positions = group_positions(read_table(spark, root, "offset_commits"), "backup")
+    return archive_gaps(_backup_records(spark, root), log, positions, log.where(~drop_key(ROBOT_KEY)))
+
+
+EXPLAIN_ARCHIVE_GAPS_SQL = r"""
+WITH log AS (
+  SELECT DISTINCT topic, partition, "offset", key IS NOT NULL AND key = 'u:1000042'::BLOB AS dropped FROM log_messages
+), position AS (
+  SELECT topic, partition, arg_max(next_offset, (committed_at, next_offset)) AS high
+  FROM offset_commits WHERE group_id = 'backup' GROUP BY ALL
+), wanted AS (
+  SELECT topic, partition, unnest(range(low, high)) AS "offset"
+  FROM (SELECT topic, partition, min("offset") AS low FROM log GROUP BY ALL) JOIN position USING (topic, partition)
+  WHERE high > low
+), stored AS (
+  SELECT DISTINCT regexp_extract(path, '/backup/([^/]+)/', 1) AS topic,
+         CAST(regexp_extract(path, '/[0-9]+_([0-9]+)_[0-9]+$', 1) AS INTEGER) AS partition, "offset"
+  FROM archived_offsets WHERE regexp_matches(path, '/backup/[^/]+/offset=[0-9]+/[0-9]+_[0-9]+_[0-9]+$')
+), missing AS (
+  SELECT w.*, "offset" - row_number() OVER (PARTITION BY topic, partition ORDER BY "offset") AS run
+  FROM wanted w ANTI JOIN stored USING (topic, partition, "offset")
+)
+SELECT topic, partition, min("offset") AS first_offset, max("offset") AS last_offset,
+       count(*) FILTER (dropped IS NULL) AS never_sent, count(*) FILTER (dropped) AS dropped, count(*) FILTER (NOT dropped) AS lost
+FROM missing LEFT JOIN log USING (topic, partition, "offset") GROUP BY topic, partition, run
+"""
+
+
 def verify_total(spark: SparkSession, root: str, group: str = "backup") -> DataFrame:
     """Per topic: messages expected below the group's position against those stored."""
     positions = bounded_broadcast(group_positions(read_table(spark, root, "offset_commits"), group).where(

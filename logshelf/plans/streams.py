@@ -14,6 +14,7 @@ from logshelf.operators import routing
 from logshelf.plans.event_time import EVENT_TOPICS, route_event_time
 from logshelf.sources.log import IDENTITY, read_log_stream
 from logshelf.streaming.archive import ArchiveSpec, run_archive_stream, stored_index
+from logshelf.streaming.handled import handled_ranges, run_once_stream
 
 LOG_GLOB = "log_messages*.parquet"
 BATCH_BYTES = 1_000_000
@@ -52,3 +53,15 @@ def backup_archive_stream(spark: SparkSession, root: str) -> DataFrame:
     """A raw copy of every message in block-compressed sequence files bucketed by offset."""
     work = run_archive(spark, root, "backup_archive", BACKUP_SPEC)
     return stored_index(spark, f"{work}/state").select(*IDENTITY, "segments", "file", "n_bytes")
+
+
+def handled_offset_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Every message passed on once; returns the ranges of offsets handled, with the repeated rows dropped in each."""
+    work = new_work_root(spark, "handled_offsets")
+    stream = read_log_stream(spark, root, glob=LOG_GLOB)
+
+    def store(rows: DataFrame, version: str) -> None:
+        rows.write.mode("overwrite").parquet(f"{work}/messages/v={version}")
+
+    run_once_stream(stream, store, f"{work}/state", f"{work}/checkpoint")
+    return handled_ranges(spark, f"{work}/state")

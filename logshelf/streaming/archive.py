@@ -80,7 +80,8 @@ def versions(state_root: str, table: str = "progress") -> list[str]:
     return sorted(done)
 
 
-def _read_state(spark: SparkSession, state_root: str, table: str, version: str | None, ddl: str) -> DataFrame:
+def read_state(spark: SparkSession, state_root: str, table: str, version: str | None, ddl: str) -> DataFrame:
+    """A state table as of a version; empty without one."""
     if version is None:
         return spark.createDataFrame([], ddl)
     return spark.read.schema(ddl).parquet(f"{state_root}/{table}/v={version}")
@@ -130,8 +131,8 @@ def archive_step(spark: SparkSession, new_rows: DataFrame, spec: ArchiveSpec, ou
     """Process one micro-batch (or the final flush) as described in the module docstring."""
     done = [v for v in versions(state_root) if v < version]
     prev = done[-1] if done else None
-    progress = _read_state(spark, state_root, "progress", prev, PROGRESS_DDL)
-    pending = _read_state(spark, state_root, "pending", prev, PENDING_DDL).select(*ENVELOPE)
+    progress = read_state(spark, state_root, "progress", prev, PROGRESS_DDL)
+    pending = read_state(spark, state_root, "pending", prev, PENDING_DDL).select(*ENVELOPE)
     fresh = unseen_rows(spark, new_rows.select(*ENVELOPE), progress, state_root, prev, spec.in_order)
     combined = pending.unionByName(fresh).dropDuplicates(IDENTITY)
     routed = spec.route(combined).withColumn(
@@ -200,7 +201,7 @@ def flush(spark: SparkSession, spec: ArchiveSpec, out_root: str, state_root: str
         return
     prev = done[-1]
     version = prev + "f"
-    tail = _read_state(spark, state_root, "pending", prev, PENDING_DDL)
+    tail = read_state(spark, state_root, "pending", prev, PENDING_DDL)
     files = write_files(tail, out_root, spec.fmt, spec.codec, spec.generation, spec.file_extension, spec.delimiter)
     files.write.mode("overwrite").parquet(f"{state_root}/files/v={version}")
     n_files = spark.read.parquet(f"{state_root}/files/v={version}").count()
@@ -212,7 +213,7 @@ def flush(spark: SparkSession, spec: ArchiveSpec, out_root: str, state_root: str
     spark.createDataFrame([], PENDING_DDL).write.mode("overwrite").parquet(f"{state_root}/pending/v={version}")
     spark.createDataFrame([], "topic string, partition int, offset bigint").write.mode("overwrite").parquet(
         f"{state_root}/seen/v={version}")
-    progress = _read_state(spark, state_root, "progress", prev, PROGRESS_DDL)
+    progress = read_state(spark, state_root, "progress", prev, PROGRESS_DDL)
     merged = progress.withColumn("next_offset", F.greatest("next_offset", "seen_offset"))
     merged.write.mode("overwrite").parquet(f"{state_root}/progress/v={version}")
 
@@ -262,4 +263,4 @@ def rejected_index(spark: SparkSession, state_root: str) -> DataFrame:
 def committed_progress(spark: SparkSession, state_root: str) -> DataFrame:
     """The latest committed progress: ``topic, partition, next_offset``."""
     done = versions(state_root)
-    return _read_state(spark, state_root, "progress", done[-1] if done else None, PROGRESS_DDL).drop("seen_offset")
+    return read_state(spark, state_root, "progress", done[-1] if done else None, PROGRESS_DDL).drop("seen_offset")

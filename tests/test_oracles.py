@@ -28,6 +28,7 @@ PAIRS = {
     "archive_manifest": (archive.archive_manifest, archive.ARCHIVE_MANIFEST_SQL),
     "orphan_archive_files": (archive.orphan_archive_files, archive.ORPHAN_ARCHIVE_FILES_SQL),
     "verify_archive": (archive.verify_archive, archive.VERIFY_ARCHIVE_SQL),
+    "explain_archive_gaps": (archive.explain_archive_gaps, archive.EXPLAIN_ARCHIVE_GAPS_SQL),
     "verify_total": (archive.verify_total, archive.VERIFY_TOTAL_SQL),
     "locate_messages": (archive.locate_messages, archive.LOCATE_MESSAGES_SQL),
     "event_lag_profile": (archive.event_lag_profile, archive.EVENT_LAG_PROFILE_SQL),
