@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logshelf.functions.time import epoch_ms_to_wall, fixed_now_ms
@@ -52,9 +52,23 @@ def manifest(files_rows: DataFrame, root: str, generation: int = 1) -> DataFrame
                           "n_records", "n_bytes")
 
 
-# Placeholders a path template may use.
-TEMPLATE_FIELDS = ("topic", "partition", "generation", "kafkaPartition", "fmOffset", "randomHex",
-                   "currentTimestamp", "currentTime", "currentDate")
+def fill_template(template: str, fields: dict[str, Column]) -> Column:
+    """A path template with each ``{placeholder}`` replaced by its field; an unknown one raises an error."""
+    pieces = []
+    for part in re.split(r"(\{[^{}]*\})", template):
+        if not (part.startswith("{") and part.endswith("}")):
+            pieces.append(F.lit(part))
+        elif part[1:-1] in fields:
+            pieces.append(fields[part[1:-1]])
+        else:
+            raise ValueError(f"unknown placeholder {part} in path template")
+    return F.concat(*pieces)
+
+
+def safe_path(path: Column) -> Column:
+    """``path`` with levels that would lead elsewhere (``.`` and ``..``, as payload text may hold) percent-encoded."""
+    return F.array_join(F.transform(F.split(path, "/"), lambda level: F.when(
+        level.isin(".", ".."), F.replace(level, F.lit("."), F.lit("%2E"))).otherwise(level)), "/")
 
 
 def name_by_template(files: DataFrame, template: str, root: str, now: str, extension: str = "") -> DataFrame:
@@ -67,30 +81,20 @@ def name_by_template(files: DataFrame, template: str, root: str, now: str, exten
     Unknown placeholders raise an error; so does any path shared by two files,
     checked by ``assert_unique_paths``.
     """
-    parts = re.split(r"(\{[^{}]*\})", template)
     now_ms = fixed_now_ms(now)
     now_ts = epoch_ms_to_wall(F.lit(now_ms).cast("bigint"))
-    pieces = []
-    for part in parts:
-        if not (part.startswith("{") and part.endswith("}")):
-            if part:
-                pieces.append(F.lit(part))
-            continue
-        field = part[1:-1]
-        if field not in TEMPLATE_FIELDS:
-            raise ValueError(f"unknown placeholder {part} in path template")
-        pieces.append({
-            "topic": F.col("topic"),
-            "partition": F.split(F.col("segments"), "/").getItem(0),
-            "generation": F.col("generation").cast("string"),
-            "kafkaPartition": F.col("partition").cast("string"),
-            "fmOffset": F.format_string("%020d", F.col("base_offset")),
-            "randomHex": F.substring(F.md5(F.col("path")), 1, 4),
-            "currentTimestamp": F.lit(str(now_ms)),
-            "currentTime": F.date_format(now_ts, "HH-mm-ss"),
-            "currentDate": F.date_format(now_ts, "yyyyMMdd"),
-        }[field])
-    target = F.concat(F.lit(root.rstrip("/") + "/"), F.concat(*pieces), F.lit(extension))
+    filled = fill_template(template, {
+        "topic": F.col("topic"),
+        "partition": F.split(F.col("segments"), "/").getItem(0),
+        "generation": F.col("generation").cast("string"),
+        "kafkaPartition": F.col("partition").cast("string"),
+        "fmOffset": F.format_string("%020d", F.col("base_offset")),
+        "randomHex": F.substring(F.md5(F.col("path")), 1, 4),
+        "currentTimestamp": F.lit(str(now_ms)),
+        "currentTime": F.date_format(now_ts, "HH-mm-ss"),
+        "currentDate": F.date_format(now_ts, "yyyyMMdd"),
+    })
+    target = F.concat(F.lit(root.rstrip("/") + "/"), filled, F.lit(extension))
     return files.select(F.col("path").alias("source_path"), target.alias("path"))
 
 

@@ -152,13 +152,15 @@ def _encode(pdf: pd.DataFrame, fmt: str, codec: str, delimiter: bytes | None, se
 
 
 def write_files(rows: DataFrame, root: str, fmt: str = "text", codec: str = "gzip", generation: int = 1,
-                extension: str | None = None, delimiter: bytes | None = b"\n") -> DataFrame:
+                extension: str | None = None, delimiter: bytes | None = b"\n", path: str | None = None) -> DataFrame:
     """Write one exact-named file per ``(topic, segments, partition, batch_offset)``.
 
     ``rows`` holds ``topic, segments, partition, batch_offset, offset, value``
     (and ``record_key`` for keyed sequence files). Rows are written in offset
-    order. Returns one row of file statistics per file written; the files are
-    written when that result is computed.
+    order. ``path`` names a column with the file's path below the root, the same
+    for all its rows; without it, that is topic, directory and file name. Returns
+    one row of file statistics per file written; the files are written when that
+    result is computed.
     """
     if fmt not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}")
@@ -168,12 +170,12 @@ def write_files(rows: DataFrame, root: str, fmt: str = "text", codec: str = "gzi
         ext = ""
     keys = ["topic", "segments", "partition", "batch_offset"]
     extra = {"keyed_sequence": ["record_key"], "parquet": ["key", "timestamp_ms"], "orc": ["key", "timestamp_ms"]}
-    cols = keys + ["offset", "value"] + extra.get(fmt, [])
+    cols = keys + ["offset", "value"] + extra.get(fmt, []) + ([path] if path else [])
 
     def write_file(key, pdf: pd.DataFrame) -> dict:
         topic, segments, partition, batch_offset = key
         name = file_name(generation, partition, batch_offset) + ext
-        relative = safe_levels(f"{topic}/{segments}/{name}" if segments else f"{topic}/{name}")
+        relative = safe_levels(pdf[path].iloc[0] if path else f"{topic}/{segments}/{name}" if segments else f"{topic}/{name}")
         data = _encode(pdf, fmt, codec, delimiter, relative)
         _publish(target, relative, data)
         return {"topic": topic, "segments": segments, "partition": int(partition),
