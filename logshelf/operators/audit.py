@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK = 1 << 20
@@ -107,3 +107,19 @@ def asof_floor(left: DataFrame, right: DataFrame, keys: Sequence[str], left_col:
     found = (carried.where(F.col("_is_left") == 1).join(carry, keys + ["_chunk"], "left")
              .select(*keys, F.col("_v").alias(left_col), F.coalesce("_in_chunk", "_carry").alias(out)))
     return left.join(found, keys + [left_col], "left")
+
+
+def carried_forward(rows: DataFrame, keys: Sequence[str], order: str, value: Column, out: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """``rows`` with the latest value up to each row, per key in the order of a whole number, however far back.
+
+    Adds ``out``, a struct of the ``order`` and ``value`` of the row that held it; NULL before the first. The order is
+    cut into chunks; only one summary row per chunk crosses to later ones.
+    """
+    keys = list(keys)
+    held = F.when(value.isNotNull(), F.struct(F.col(order).alias("at"), value.alias("value")))
+    marked = rows.withColumn("_held", held).withColumn("_chunk", _chunk(order, chunk))
+    inside = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    summary = marked.groupBy(*keys, "_chunk").agg(F.max("_held").alias("_last")).withColumn("_before", F.max("_last").over(earlier)).drop("_last")
+    return (marked.withColumn("_here", F.max("_held").over(inside)).join(summary, [*keys, "_chunk"])
+            .withColumn(out, F.coalesce("_here", "_before")).drop("_held", "_chunk", "_here", "_before"))

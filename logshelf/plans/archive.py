@@ -185,6 +185,37 @@ FROM missing LEFT JOIN log USING (topic, partition, "offset") GROUP BY topic, pa
 """
 
 
+SOURCE_SPAN = 1 << 16  # offsets that share a key when files are matched by their offsets
+
+
+def raw_sources_of_files(spark: SparkSession, root: str) -> DataFrame:
+    """For each event-time file, the raw-copy files that cover its offsets, by their names."""
+    tp = ["topic", "partition"]
+    files = archive_manifest(spark, root)
+    bucket = F.regexp_extract("segments", "^offset=([0-9]+)$", 1).try_cast("bigint")
+
+    def reaching(part: DataFrame) -> DataFrame:
+        """Files with the next larger base offset of their topic partition."""
+        bases = part.select(*tp, "base_offset").distinct()
+        return part.join(bases.withColumn("_next", F.lead("base_offset").over(Window.partitionBy(*tp).orderBy("base_offset"))), [*tp, "base_offset"])
+
+    raw = reaching(files.where(F.col("layout") == "backup").withColumn("_from", bucket).where("_from IS NOT NULL")).select(
+        *tp, F.col("path").alias("source"), F.greatest("base_offset", "_from").alias("low"),
+        F.least(F.col("_next") - 1, F.col("_from") + BACKUP_WIDTH - 1).alias("high")).where("low <= high")
+    events = reaching(files.where(F.col("layout") == "events")).select("path", *tp, "base_offset", "_next")
+    ends = bounded_broadcast(raw.groupBy(*tp).agg(F.max("high").alias("_end")))
+    wanted = events.join(ends, tp).select("path", *tp, F.col("base_offset").alias("first"), F.coalesce(F.col("_next") - 1, "_end").alias("last")) \
+        .where("first <= last")
+    spans = lambda low, high: F.explode(F.sequence(F.floor(F.col(low) / SOURCE_SPAN), F.floor(F.col(high) / SOURCE_SPAN)))
+    pairs = wanted.withColumn("_span", spans("first", "last")).join(raw.withColumn("_span", spans("low", "high")), [*tp, "_span"])
+    # Files that share several spans meet in the first of them only.
+    pairs = pairs.where((F.col("first") <= F.col("high")) & (F.col("low") <= F.col("last"))
+                        & (F.floor(F.greatest("first", "low") / SOURCE_SPAN) == F.col("_span")))
+    found = pairs.groupBy("path").agg(F.sort_array(F.collect_set("source")).alias("sources"))
+    return events.join(found, "path", "left").select(
+        "path", *tp, "base_offset", F.coalesce("sources", F.array().cast("array<string>")).alias("sources"))
+
+
 def verify_total(spark: SparkSession, root: str, group: str = "backup") -> DataFrame:
     """Per topic: messages expected below the group's position against those stored."""
     positions = bounded_broadcast(group_positions(read_table(spark, root, "offset_commits"), group).where(
@@ -395,6 +426,21 @@ FROM hours h LEFT JOIN files f USING (topic, segments)
 WHERE NOT EXISTS (SELECT 1 FROM marks m WHERE m.topic = h.topic AND m.segments = h.segments)
 """
 
+RAW_SOURCES_OF_FILES_SQL = "WITH " + MANIFEST_CTE + r""", f AS (
+  SELECT *, try_cast(regexp_extract(segments, '^offset=([0-9]+)$', 1) AS BIGINT) AS d FROM manifest
+  WHERE layout = 'events' OR regexp_matches(segments, '^offset=[0-9]+$')
+), n AS (
+  SELECT f.*, (SELECT min(g.base_offset) FROM f g WHERE g.layout = f.layout AND g.topic = f.topic AND g.partition = f.partition
+               AND g.base_offset > f.base_offset) AS next FROM f
+), raw AS (
+  SELECT *, greatest(base_offset, d) AS low, least(coalesce(next, 9000000000000000000), d + 10000000) AS high FROM n WHERE layout = 'backup'
+)
+SELECT e.path, e.topic, e.partition, e.base_offset, coalesce(list_sort(list(DISTINCT r.path) FILTER (r.path IS NOT NULL)), []) AS sources
+FROM n e LEFT JOIN raw r ON r.topic = e.topic AND r.partition = e.partition AND r.low < r.high
+     AND r.low < coalesce(e.next, 9000000000000000000) AND e.base_offset < r.high
+WHERE e.layout = 'events' GROUP BY ALL
+"""
+
 CUT_OVER_ROOT_SQL = "WITH " + MANIFEST_CTE + r"""
 SELECT path,
        CASE WHEN d = '' THEN NULL WHEN d >= '2026-06-05' THEN 's3a://lake-archive-08/raw_logs'

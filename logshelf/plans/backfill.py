@@ -11,17 +11,24 @@ same names to a backfill root, replacing just those files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logshelf.context import new_work_root
 from logshelf.operators.audit import asof_floor
+from logshelf.operators.joins import bounded_broadcast
+from logshelf.operators.progress import group_positions
 from logshelf.plans.archive import ARCHIVE_BASE, ARCHIVE_ROOT, _backup_records
 from logshelf.plans.event_time import EVENT_TOPICS
 from logshelf.plans.files import event_time_plan
+from logshelf.plans.streams import EVENT_TIME_SPEC
 from logshelf.sinks.files import write_files
 from logshelf.sources import listing
+from logshelf.sources.archive_files import list_archive, read_sequence_files
 from logshelf.sources.log import IDENTITY, read_log, read_table
+from logshelf.streaming.archive import ArchiveSpec, archive_batch, stored_index
 
 TP = ["topic", "partition"]
 
@@ -65,3 +72,58 @@ def backfill_from_backup(spark: SparkSession, root: str) -> DataFrame:
     known = fate(rebuilt, "rebuilt").union(fate(lacking, "missing_in_backup"))
     return affected.join(known, IDENTITY, "left").select(
         *IDENTITY, "segments", "file", F.coalesce("_fate", F.lit("left")).alias("status"))
+
+
+def missing_ranges(commits: DataFrame, files: DataFrame, behind: str = "events", ahead: str = "backup") -> DataFrame:
+    """Offsets that group ``ahead`` has copied and group ``behind`` still lacks: ``topic, partition, first_offset, last_offset``.
+
+    ``files`` lists the raw copy. Where ``behind`` has no position, the range starts at the raw copy's smallest offset.
+    """
+    start = group_positions(commits, behind).withColumnRenamed("next_offset", "_start")
+    end = group_positions(commits, ahead).where("next_offset IS NOT NULL")
+    smallest = files.groupBy(*TP).agg(F.min("base_offset").alias("_smallest"))
+    found = end.join(start, TP, "left").join(smallest, TP, "left")
+    return found.select(*TP, F.coalesce("_start", "_smallest").alias("first_offset"), (F.col("next_offset") - 1).alias("last_offset")) \
+        .where("first_offset <= last_offset")
+
+
+def overlapping_files(files: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The files that can hold an offset of a range. A file ends before the next larger base offset of its topic partition."""
+    bases = files.select(*TP, "base_offset").distinct().withColumn(
+        "_next", F.lead("base_offset").over(Window.partitionBy(*TP).orderBy("base_offset")))
+    wanted = bases.join(bounded_broadcast(ranges), TP).where(
+        (F.col("base_offset") <= F.col("last_offset")) & (F.col("_next").isNull() | (F.col("_next") > F.col("first_offset"))))
+    return files.join(wanted.select(*TP, "base_offset").distinct(), [*TP, "base_offset"], "left_semi")
+
+
+def backfill_ranges(spark: SparkSession, raw_root: str, ranges: DataFrame, spec: ArchiveSpec, out_root: str, state_root: str) -> DataFrame:
+    """Archive ranges of offsets from the raw copy below ``raw_root``; the log itself isn't read.
+
+    ``ranges`` has ``topic, partition, first_offset, last_offset``; ranges of one topic partition must not overlap.
+    Batches start afresh in each range and end with it, so a topic partition's ranges are written one after another.
+    Returns the messages stored. ``<state_root>/committed`` then holds the position after each topic partition's last range.
+    """
+    order = Window.partitionBy(*TP).orderBy("first_offset")
+    numbered = f"{state_root}/ranges"
+    ranges.select(*TP, "first_offset", "last_offset", F.row_number().over(order).alias("turn")).write.parquet(numbered)
+    ranges = spark.read.parquet(numbered)
+    files, stored = list_archive(spark, raw_root), []
+    for turn in range(1, (ranges.agg(F.max("turn")).first()[0] or 0) + 1):
+        now = ranges.where(F.col("turn") == turn).drop("turn")
+        rows = read_sequence_files(overlapping_files(files, now)).join(bounded_broadcast(now), TP).where(
+            F.col("offset").between(F.col("first_offset"), F.col("last_offset")))
+        envelopes = rows.select(*IDENTITY, "value").withColumns({name: F.lit(None).cast(kind) for name, kind in (
+            ("key", "binary"), ("timestamp", "timestamp"), ("headers", "array<struct<key:string,value:binary>>"))})
+        archive_batch(spark, envelopes, spec, out_root, f"{state_root}/turn={turn}")
+        stored.append(stored_index(spark, f"{state_root}/turn={turn}"))
+    ranges.groupBy(*TP).agg((F.max("last_offset") + 1).alias("next_offset")).write.parquet(f"{state_root}/committed")
+    empty = spark.createDataFrame([], "topic string, partition int, offset bigint, event_ms bigint, segments string, file string, n_bytes bigint, path string")
+    return reduce(DataFrame.unionByName, stored, empty)
+
+
+def catch_up(spark: SparkSession, raw_root: str, commits: DataFrame) -> DataFrame:
+    """Bring the event-time archive up to the raw copy where its consumer group fell behind."""
+    work = new_work_root(spark, "catch_up")
+    behind = missing_ranges(commits.where(F.col("topic").isin(*EVENT_TOPICS)), list_archive(spark, raw_root))
+    return backfill_ranges(spark, raw_root, behind, EVENT_TIME_SPEC, f"{work}/archive", f"{work}/state").select(
+        *IDENTITY, "event_ms", "segments", "file")

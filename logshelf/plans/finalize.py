@@ -117,7 +117,7 @@ def finalize_pass(spark: SparkSession, root: str, work: str) -> DataFrame:
     """
     from pyarrow import fs
 
-    from logshelf.sinks.files import _filesystem
+    from logshelf.sinks.files import file_system
 
     tables = read_table(spark, root, "topics").select("topic", "catalog_table")
     for row in tables.where(F.col("topic").isin(list(EVENT_TOPICS))).collect():
@@ -125,7 +125,7 @@ def finalize_pass(spark: SparkSession, root: str, work: str) -> DataFrame:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted(name)} (value BINARY, dt STRING, hr STRING) USING parquet "
                   f"PARTITIONED BY (dt, hr) LOCATION '{work}/tables/{name}'")
     written_log = f"{work}/markers_written"
-    filesystem, local = _filesystem(written_log)
+    filesystem, local = file_system(written_log)
     earlier = None
     if filesystem.get_file_info(local).type == fs.FileType.Directory:
         earlier = spark.read.parquet(written_log).select(

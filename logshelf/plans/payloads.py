@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logshelf.operators import decode
+from logshelf.operators.audit import carried_forward
 from logshelf.sources.log import IDENTITY, distinct_messages, read_log, read_table
 
 ROUTED = ["event_ms", "segments", "rejected"]
@@ -126,6 +127,29 @@ def schema_usage(spark: SparkSession, root: str) -> DataFrame:
             .select("topic", "status", "schema_id", "version", "messages", "first_seen", "last_seen"))
 
 
+def schemas_in_force(messages: DataFrame, definitions: dict[int, str], versions: dict[int, int]) -> DataFrame:
+    """The schema in force at every Avro message: its own, else the one shown last before it, else the newest.
+
+    ``messages`` has ``topic, partition, offset, value``; a message shows a schema if its payload decodes.
+    ``definitions`` and ``versions`` name the subject's schemas by id. Repeated messages count once.
+    """
+    decoded = decode.decode_avro(F.col("value"), definitions)
+    own = F.when(decoded["error"].isNull(), decoded["schema_id"])
+    shown = distinct_messages(messages, own.alias("own"))
+    held = carried_forward(shown, ["topic", "partition"], "offset", F.col("own"), "shown")
+    newest = max(versions, key=lambda schema: (versions[schema], schema)) if versions else None
+    version = F.create_map(*[F.lit(x) for pair in versions.items() for x in pair]).cast("map<bigint,int>")
+    return held.withColumn("schema_id", F.coalesce("shown.value", F.lit(newest).cast("bigint"))).select(
+        *IDENTITY, "schema_id", F.try_element_at(version, F.col("schema_id")).alias("version"), F.col("shown.at").alias("seen_at"))
+
+
+def schema_in_force(spark: SparkSession, root: str) -> DataFrame:
+    """The Avro schema in force at every payments message, broken payloads and tombstones included."""
+    topic = "payments_avro"
+    rows = read_table(spark, root, "topic_schemas").where(F.col("subject") == f"{topic}-value").select("schema_id", "version").limit(10_000).collect()
+    return schemas_in_force(read_log(spark, root, [topic]), schema_definitions(spark, root, "avro", topic), dict(map(tuple, rows)))
+
+
 RESOLVE_SCHEMAS_SQL = """
 WITH m AS (SELECT DISTINCT topic, partition, "offset", value FROM log_messages),
 framed AS (

@@ -102,7 +102,7 @@ def safe_levels(path: str) -> str:
     return "/".join(level.replace(".", "%2E") if level in (".", "..") else level for level in path.split("/"))
 
 
-def _filesystem(root: str):
+def file_system(root: str):
     from pyarrow import fs
 
     if root.startswith("file:"):
@@ -114,7 +114,7 @@ def _filesystem(root: str):
 
 
 def _publish(root: str, relative: str, data: bytes) -> None:
-    filesystem, base = _filesystem(root)
+    filesystem, base = file_system(root)
     target = f"{base.rstrip('/')}/{relative}"
     parent = target.rsplit("/", 1)[0]
     filesystem.create_dir(parent, recursive=True)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from logshelf.context import qualified
 from logshelf.functions import codecs
 from logshelf.sinks import seqfile
+from logshelf.sinks.files import file_system
 
 # A raw-copy file: <topic>/<directories>/<generation>_<partition>_<base offset>[.ext]
 FILE_PATTERN = r"/([^/]+)/(?:[^/]+/)*([0-9]+)_([0-9]+)_([0-9]+)(?:_[^/.]*)?(?:\.[^/]*)?$"
@@ -59,6 +60,25 @@ def scan_sequence(spark: SparkSession, root: str, offsets_only: bool = False) ->
     return files.select("topic", "partition", "content").mapInPandas(decode, schema)
 
 
+def list_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive files below ``root`` by name alone: ``path, topic, partition, base_offset``."""
+    return _files(spark, _normalize_root(root)).drop("content")
+
+
+def read_sequence_files(files: DataFrame) -> DataFrame:
+    """``topic, partition, offset, value`` of the sequence files in ``files`` (``path, topic, partition``); no other file is opened."""
+
+    def read(batches):
+        for pdf in batches:
+            for path, topic, partition in zip(pdf["path"], pdf["topic"], pdf["partition"]):
+                filesystem, local = file_system(path)
+                with filesystem.open_input_stream(local, compression=None) as stream:
+                    rows = [(topic, partition, seqfile.unwrap_long(k), seqfile.unwrap_bytes(v)) for k, v in seqfile.decode(stream.read())]
+                yield pd.DataFrame(rows, columns=["topic", "partition", "offset", "value"])
+
+    return files.select("path", "topic", "partition").mapInPandas(read, "topic string, partition int, offset bigint, value binary")
+
+
 def scan_keyed_sequence(spark: SparkSession, root: str) -> DataFrame:
     """Keyed sequence files: offset, message key and broker time restored from each record key.
 

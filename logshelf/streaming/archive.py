@@ -96,6 +96,8 @@ class ArchiveSpec:
         used = set(re.findall(r"\{([^{}]*)\}", self.template))
         if used - PLACEHOLDERS:
             raise ValueError(f"unknown placeholders in path template: {', '.join(sorted(used - PLACEHOLDERS))}")
+        if self.guard and self.max_age_ms:
+            raise ValueError("a stream keeps an error budget or publishes by age, not both")
         if not {"topic", "partition"} <= used or not ("file" in used or {"kafkaPartition", "fmOffset"} <= used):
             raise ValueError("two files could get the same path: a template needs the topic, the directory, and the file name or its parts")
 
@@ -119,9 +121,9 @@ class ArchiveSpec:
 
 
 def _fs(root: str):
-    from logshelf.sinks.files import _filesystem
+    from logshelf.sinks.files import file_system
 
-    return _filesystem(root)
+    return file_system(root)
 
 
 def versions(state_root: str, table: str = "progress") -> list[str]:
@@ -241,12 +243,12 @@ def archive_step(spark: SparkSession, new_rows: DataFrame, spec: ArchiveSpec, ou
     metrics = observed.get
     routed = everything = spark.read.parquet(staged)
 
-    waiting = routed.limit(0)
+    waiting, settled = routed.limit(0), None
     if spec.lateness and not final:
-        newest = bounded_broadcast(arrived.unionByName(pending).groupBy(*TP).agg((F.max("offset") - spec.lateness).alias("_settled")))
-        marked = routed.join(newest, TP)
-        waiting = marked.where("offset > _settled").drop("_settled")
-        routed = marked.where("offset <= _settled").drop("_settled")
+        settled = bounded_broadcast(arrived.unionByName(pending).groupBy(*TP).agg((F.max("offset") - spec.lateness).alias("settled")))
+    if settled is not None and spec.max_age_ms is None:
+        marked = routed.join(settled, TP)
+        waiting, routed = marked.where("offset > settled").drop("settled"), marked.where("offset <= settled").drop("settled")
     budget = None
     if spec.guard:
         routed, budget = _halt(spark, routed, spec.guard, state_root, prev, version)
@@ -258,7 +260,7 @@ def archive_step(spark: SparkSession, new_rows: DataFrame, spec: ArchiveSpec, ou
     else:
         clock = _tick(spark, everything, state_root, prev, version)
         clock = clock if clock is None or final else clock - spec.slack_ms
-        batched = stored.join(timed_batches(stored, clock, spec.max_bytes, spec.max_age_ms), [*TP, "offset"])
+        batched = stored.join(timed_batches(stored, clock, spec.max_bytes, spec.max_age_ms, settled), [*TP, "offset"])
     rows = name_files(batched.drop("t"), spec.generation, spec.file_extension)
     planned = f"{state_root}/planned/v={version}"
     rows.write.mode("overwrite").parquet(planned)

@@ -29,6 +29,7 @@ PAIRS = {
     "orphan_archive_files": (archive.orphan_archive_files, archive.ORPHAN_ARCHIVE_FILES_SQL),
     "verify_archive": (archive.verify_archive, archive.VERIFY_ARCHIVE_SQL),
     "explain_archive_gaps": (archive.explain_archive_gaps, archive.EXPLAIN_ARCHIVE_GAPS_SQL),
+    "raw_sources_of_files": (archive.raw_sources_of_files, archive.RAW_SOURCES_OF_FILES_SQL),
     "verify_total": (archive.verify_total, archive.VERIFY_TOTAL_SQL),
     "locate_messages": (archive.locate_messages, archive.LOCATE_MESSAGES_SQL),
     "event_lag_profile": (archive.event_lag_profile, archive.EVENT_LAG_PROFILE_SQL),

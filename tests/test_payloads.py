@@ -207,3 +207,29 @@ def test_more_binary_routers(spark):
     avro = envelopes(spark, [codecs.avro_framed(1, {"id": 1, "timestamp": 1405970352}, f1), b"junk", None])
     assert by_offset(decode.route_avro_epoch(avro, {1: AVRO_V1}), "event_ms", "rejected") == [
         (1405970352000, False), (0, False), (0, False)]
+
+
+def test_schema_in_force_is_the_last_one_shown(spark):
+    from logshelf.plans.payloads import schemas_in_force
+
+    schema = json.dumps({"type": "record", "name": "pay", "fields": [{"name": "timestamp", "type": "long"}]})
+    framed = lambda sid: codecs.avro_framed(sid, {"timestamp": 5}, codecs.avro_fields(schema))
+    shows = {3: 1, 40: 2, 41: 1, 2000: 2}
+    values = [(0, o, framed(shows[o]) if o in shows else (None, b"", framed(9), framed(1)[:-1])[o % 4]) for o in [*range(60), 2000, 2001, 9000]]
+    values += [(1, 7, None)] + values[3:5]
+    rows = spark.createDataFrame([("t", p, o, v) for p, o, v in values], "topic string, partition int, offset bigint, value binary")
+    got = {(r.partition, r.offset): tuple(r[3:]) for r in schemas_in_force(rows, {1: schema, 2: schema}, {1: 4, 2: 3}).collect()}
+    expected = {}
+    for p, o, _ in values:
+        seen = max((x for x in shows if p == 0 and x <= o), default=None)
+        sid = 1 if seen is None else shows[seen]
+        expected[p, o] = (sid, {1: 4, 2: 3}[sid], seen)
+    assert got == expected
+
+
+def test_values_are_carried_over_chunks(spark):
+    from logshelf.operators.audit import carried_forward
+
+    rows = spark.createDataFrame([("k", o, o // 10 if o in (3, 95) else None) for o in range(0, 200, 5)] + [("k", 3, 7)], "k string, o bigint, v bigint")
+    got = {r.o: r.held and tuple(r.held) for r in carried_forward(rows, ["k"], "o", F.col("v"), "held", chunk=16).collect()}
+    assert got == {o: None if o < 3 else (3, 7) if o < 95 else (95, 9) for o in [3, *range(0, 200, 5)]}
