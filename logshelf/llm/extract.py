@@ -10,7 +10,8 @@ the same article, form the main text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -44,9 +45,9 @@ class _Tree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.open = ["html"], [-1], [0]
+        self.counts = Counter(self.tags)  # open elements by tag
         self.skip_from = 0  # depth of the outermost skipped element that is open
         self.marked: set[int] = set()  # elements named like surroundings
-        self.links = 0
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self.text: list[str] = []
         self.linked = 0
@@ -72,7 +73,7 @@ class _Tree(HTMLParser):
         self.tags.append(tag)
         self.parents.append(self.open[-1])
         self.open.append(len(self.tags) - 1)
-        self.links += tag == "a"
+        self.counts[tag] += 1
         if self.skip_from or tag in ("html", "body"):
             return
         known = dict(attrs)
@@ -80,12 +81,12 @@ class _Tree(HTMLParser):
         if marks != " " and BOILERPLATE.search(marks):
             self.marked.add(len(self.tags) - 1)
         if tag not in ("article", "main") and (
-                tag in SKIPPED or tag == "header" and not any(self.tags[n] in ("article", "main") for n in self.open)
+                tag in SKIPPED or tag == "header" and not (self.counts["article"] or self.counts["main"])
                 or "hidden" in known or known.get("role") in ROLES):
             self.skip_from = len(self.open) - 1
 
     def leave(self, depth: int) -> None:
-        self.links -= sum(self.tags[n] == "a" for n in self.open[depth:])
+        self.counts.subtract(self.tags[n] for n in self.open[depth:])
         del self.open[depth:]
         if self.skip_from >= depth:
             self.skip_from = 0
@@ -93,6 +94,8 @@ class _Tree(HTMLParser):
     def handle_endtag(self, tag) -> None:
         if tag not in INLINE:
             self.end_block()
+        if not self.counts[tag]:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.tags[self.open[depth]] == tag:
                 return self.leave(depth)
@@ -102,7 +105,7 @@ class _Tree(HTMLParser):
     def handle_data(self, data) -> None:
         if not self.skip_from:
             self.text.append(data)
-            if self.links:
+            if self.counts["a"]:
                 self.linked += len(data.strip())
 
 
@@ -113,6 +116,29 @@ def _above(tree: _Tree, node: int) -> Iterator[int]:
         node = tree.parents[node]
 
 
+def _below(tree: _Tree, own: dict[int, int]) -> list[int]:
+    """Sums over each element and all within it; elements come before those they hold."""
+    sums = [own.get(node, 0) for node in range(len(tree.tags))]
+    for node in range(len(sums) - 1, 0, -1):
+        sums[tree.parents[node]] += sums[node]
+    return sums
+
+
+def _innermost(tree: _Tree, chosen: set[int]) -> list[int]:
+    """For each element the innermost of ``chosen`` around it, itself included, or -1."""
+    found: list[int] = []
+    for node, parent in enumerate(tree.parents):
+        found.append(node if node in chosen else found[parent] if parent >= 0 else -1)
+    return found
+
+
+def _totals(pairs: Iterable[tuple[int, int]]) -> dict[int, int]:
+    sums: dict[int, int] = {}
+    for node, value in pairs:
+        sums[node] = sums.get(node, 0) + value
+    return sums
+
+
 def surroundings(tree: _Tree) -> set[int]:
     """Elements named like surroundings that are no layout wrappers.
 
@@ -121,44 +147,31 @@ def surroundings(tree: _Tree) -> set[int]:
     """
     if not tree.marked:
         return set()
-    own: dict[int, int] = {}  # text by the innermost element with such a name
-    inside: dict[int, int] = {}
-    for element, text, links in tree.blocks:
-        if tree.tags[element] not in HEADINGS:
-            above = list(_above(tree, element))
-            holder = next((n for n in above if n in tree.marked), -1)
-            own[holder] = own.get(holder, 0) + max(0, len(text) - links)
-            for node in above:
-                inside[node] = inside.get(node, 0) + max(0, len(text) - links)
-    whole = inside.get(0, 0)
-    articles = [n for n in inside if tree.tags[n] in ("article", "main") and n not in tree.marked and inside[n] >= whole / 10]
+    plain = _totals((element, max(0, len(text) - links)) for element, text, links in tree.blocks if tree.tags[element] not in HEADINGS)
+    inside, holder = _below(tree, plain), _innermost(tree, tree.marked)
+    own = _totals((holder[node], size) for node, size in plain.items())  # text by the innermost element with such a name
+    articles = [n for n, tag in enumerate(tree.tags) if tag in ("article", "main") and n not in tree.marked and inside[n] and inside[n] >= inside[0] / 10]
     article = max(articles, key=lambda n: (tree.tags[n] == "article", inside[n]), default=0)
+    within = _innermost(tree, {article})
     wrappers = set(_above(tree, article))
     for node, size in own.items():
-        if node >= 0 and size > inside.get(article, 0) / 2 and article in _above(tree, node):
+        if node >= 0 and size > inside[article] / 2 and within[node] >= 0:
             wrappers.update(_above(tree, node))
-    return {n for n in tree.marked - wrappers if tree.tags[n] not in ("article", "main")
-            and not (tree.tags[n] == "header" and article in _above(tree, n))}
+    return {n for n in tree.marked - wrappers if tree.tags[n] not in ("article", "main") and not (tree.tags[n] == "header" and within[n] >= 0)}
 
 
 def main_blocks(html: str) -> list[str]:
-    """The text blocks of a page's main text, in page order."""
+    """The text blocks of a page's main text, in page order. Time grows in proportion to the page, however deep it nests."""
     tree = _Tree()
     tree.feed(html)
     tree.close()  # also takes what an unfinished tag leaves at the end of a cut page
     tree.end_block()
-    left_out = surroundings(tree)
-    if left_out:
-        tree.blocks = [block for block in tree.blocks if left_out.isdisjoint(_above(tree, block[0]))]
+    outside = _innermost(tree, surroundings(tree))
+    tree.blocks = [block for block in tree.blocks if outside[block[0]] < 0]
+    length = _below(tree, _totals((element, len(text)) for element, text, _ in tree.blocks))
+    linked = _below(tree, _totals((element, links) for element, _, links in tree.blocks))
     points: dict[int, float] = {}
-    length: dict[int, int] = {}
-    linked: dict[int, int] = {}
-    for element, text, links in tree.blocks:
-        node = element
-        while node >= 0:  # all text and links below each container
-            length[node] = length.get(node, 0) + len(text)
-            linked[node] = linked.get(node, 0) + links
-            node = tree.parents[node]
+    for element, text, _ in tree.blocks:
         if tree.tags[element] in HEADINGS:
             continue
         earned = min(len(text) / 25, 1) + text.count(",") + min(len(text) / 100, 3)
@@ -171,8 +184,9 @@ def main_blocks(html: str) -> list[str]:
     density = lambda node: min(1.0, linked[node] / length[node])
     score = {node: earned * (1 - density(node)) for node, earned in points.items()}
     best = max(score, key=lambda node: (score[node], -node))
+    filled = [node for node, size in enumerate(length) if size]
     kept = {best}
-    for node in length:  # siblings with like points, or plain paragraphs with hardly any links
+    for node in filled:  # siblings with like points, or plain paragraphs with hardly any links
         if node != best and best and tree.parents[node] == tree.parents[best]:
             if score.get(node, 0) >= max(10, score[best] / 5) or (
                     tree.tags[node] in PARAGRAPHS | HEADINGS and density(node) < 0.25):
@@ -181,16 +195,10 @@ def main_blocks(html: str) -> list[str]:
     above = list(_above(tree, best))
     scope = next((above.index(n) for tag in ("article", "main") for n in above[1:] if tree.tags[n] == tag), 0)
     holders = set(above[1:scope + 1])
-    kept.update(n for n in length if tree.parents[n] in holders and n not in holders
+    kept.update(n for n in filled if tree.parents[n] in holders and n not in holders
                 and (tree.tags[n] in HEADINGS | {"header"} or density(n) < 0.5 and n not in tree.marked))
-    out = []
-    for element, text, links in tree.blocks:
-        node = element
-        while node >= 0 and node not in kept and element not in holders:
-            node = tree.parents[node]
-        if node >= 0 and not (links > 0.8 * len(text) and tree.tags[element] == "li"):
-            out.append(text)
-    return out
+    keeper = _innermost(tree, kept)
+    return [text for element, text, _ in tree.blocks if keeper[element] >= 0 or element in holders]
 
 
 def _extract(pages: Iterator[pd.Series]) -> Iterator[pd.Series]:

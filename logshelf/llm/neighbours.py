@@ -45,11 +45,13 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def fit_index(vectors: DataFrame, rows: int, sample_rows: int = 20_000, recall: float = 0.98, seed: int = 0) -> Index | None:
+def fit_index(vectors: DataFrame, rows: int, sample_rows: int = 20_000, recall: float = 0.98, seed: int = 0,
+              exact_rows: int = 2000) -> Index | None:
     """Fit lists on at most ``sample_rows`` vectors (``vec_id, vector``), picked by a hash of their id.
 
     ``rows`` is the size of the table. ``probes`` is the least number of lists that hold ``recall`` of the
-    true neighbours of vectors in the sample. A small table gets one list, so its search is exhaustive.
+    true neighbours of vectors in the sample. A table of up to ``exact_rows`` gets one list, so its search is exact;
+    raise it to search a larger table exactly, in time that grows with the square of its rows.
     Vectors of other than the sample's most common size take no part. None for a table without vectors.
     """
     picked = (vectors.where(usable(F.col("vector"))).orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(sample_rows)
@@ -60,7 +62,7 @@ def fit_index(vectors: DataFrame, rows: int, sample_rows: int = 20_000, recall:
     x = _unit(np.stack([v for v in picked if len(v) == width]))
     rng = np.random.default_rng(seed)
     rotation = np.linalg.qr(rng.standard_normal((width, width)))[0]
-    lists = max(1, min(int(rows ** 0.5 / 2), len(x) // 40)) if rows > 2000 else 1
+    lists = max(1, min(int(rows ** 0.5 / 2), len(x) // 40)) if rows > exact_rows else 1
     centroids = x[rng.choice(len(x), lists, replace=False)]
     for _ in range(10 if lists > 1 else 0):
         near = (x @ centroids.T).argmax(axis=1)
@@ -144,7 +146,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, index: Index | None, count:
 
     Both tables have ``vec_id`` and ``vector``; a query never finds its own id. Rank 1 is nearest, ties go to the
     smaller id. Unusable vectors and rows without an id take no part. The nearest list is searched first and
-    bounds the search of the others. Without an index there are no rows.
+    bounds the search of the others. A query that finds too few vectors in its lists looks through all others too.
+    Without an index there are no rows.
     """
     if index is None:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
@@ -158,11 +161,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, index: Index | None, count:
         return _in_lists(bounded, index, turns, BLOCK_QUERIES, asked).join(blocks, "list").mapInPandas(_search(index, count), HITS_DDL)
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    first = look(fit(queries).select("*", unbounded), slice(0, 1)).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
+    ranked = lambda hits: hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
+
+    def known(hits: DataFrame) -> DataFrame:
+        """Queries with ``count`` hits, and the score of the last."""
+        return hits.where(F.col("rank") == count).select(F.col("query_id").alias("id"), F.col("score").alias("bound"))
+
+    found = ranked(look(fit(queries).select("*", unbounded), slice(0, 1)))
     if index.probes > 1:
-        first = settled(first)
-        known = first.where(F.col("rank") == count).select(F.col("query_id").alias("id"), F.col("score").alias("bound"))
-        bounded = fit(queries).join(known, "id", "left").withColumn("bound", F.coalesce("bound", F.lit(-1.0)))
-        more = look(bounded, slice(1, index.probes))
-        first = first.drop("rank").unionByName(more).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
-    return first.select("query_id", "rank", "vec_id", "score")
+        found = settled(found)
+        bounded = fit(queries).join(known(found), "id", "left").withColumn("bound", F.coalesce("bound", F.lit(-1.0)))
+        found = ranked(found.drop("rank").unionByName(look(bounded, slice(1, index.probes))))
+    if index.probes < len(index.centroids):
+        found = settled(found)
+        short = fit(queries).join(known(found), "id", "left_anti").select("*", unbounded)
+        if not short.isEmpty():
+            found = ranked(found.drop("rank").unionByName(look(short, slice(index.probes, None))))
+    return found.select("query_id", "rank", "vec_id", "score")

@@ -8,6 +8,7 @@ leaves few rules to test per address.
 
 from __future__ import annotations
 
+import itertools
 import json
 from typing import NamedTuple
 
@@ -55,17 +56,33 @@ def tokens(url: Column) -> Column:
         F.array().cast("array<string>")))
 
 
+def _twins(items: DataFrame, least: float) -> dict[str, list[str]]:
+    """Tokens that occur in exactly the same addresses, by the first of them; rarer ones than ``least`` are left out.
+
+    An address has few tokens, so few of them are that common.
+    """
+    seen = items.select(F.xxhash64("items").cast("decimal(38,0)").alias("address"), F.explode("items").alias("token")).where(F.col("token") != BAD)
+    same = seen.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.sum("address").alias("where")).where(F.col("n") >= least)
+    groups = same.groupBy("n", "where").agg(F.sort_array(F.collect_list("token")).alias("tokens")).where(F.size("tokens") > 1)
+    return {row["tokens"][0]: row["tokens"] for row in groups.select("tokens").collect()}
+
+
 def mine_rules(labelled: DataFrame, support: float = 0.002, confidence: float = 0.9) -> list[list[str]]:
     """Token combinations that predict a bad label, each with its rarest token first.
 
     ``labelled`` has ``url`` and boolean ``bad``. ``support`` is the least share of labelled addresses
     with the combination and a bad label, ``confidence`` the least share of bad ones among those with the
-combination. A combination that contains another rule is left out, as it blocks nothing more. No labels, no rules.
+    combination. A combination that contains another rule is left out, as it blocks nothing more. No labels, no rules.
+    Tokens that always occur together are mined as one, since n of them alone would give 2^n combinations.
     """
     items = labelled.where("url IS NOT NULL AND bad IS NOT NULL").select(F.concat(
         tokens(F.col("url")), F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))).alias("items"))
     if items.isEmpty():
         return []
+    twins = _twins(items, support * items.count())
+    if twins:
+        lookup = F.from_json(F.lit(json.dumps({token: first for first, group in twins.items() for token in group})), "map<string,string>")
+        items = items.select(F.array_distinct(F.transform("items", lambda word: F.coalesce(F.try_element_at(lookup, word), word))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items)
     found = settled(model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))).select("antecedent"))
     rules: list[list[str]] = []
@@ -75,7 +92,8 @@ combination. A combination that contains another rule is left out, as it blocks
     words = sorted({word for rule in rules for word in rule})
     common = {row["item"]: row["freq"] for row in model.freqItemsets.where(F.size("items") == 1)
               .select(F.col("items")[0].alias("item"), "freq").where(F.col("item").isin(words)).collect()} if words else {}
-    return [sorted(rule, key=lambda word: (common[word], word)) for rule in rules]
+    ordered = [sorted(rule, key=lambda word: (common[word], word)) for rule in rules]
+    return [list(words) for rule in ordered for words in itertools.product(*[twins.get(word, [word]) for word in rule])]
 
 
 def _holds_rule(own: Column, rules: list[list[str]]) -> Column:
