@@ -31,6 +31,7 @@ HASHES = 512  # for comparing candidates; the bands use the first of them
 BITS = 4
 BUCKET_BLOCK = 4096
 PAIRS_AT_ONCE = 1 << 17
+PAIRS_HELD = 1 << 21  # alike pairs that a task gathers before it thins them out
 FORESTS = 3
 
 # Odd constants of the hash functions.
@@ -209,6 +210,15 @@ def candidate_links(members: DataFrame, least: float, spanning: bool) -> DataFra
                     i, j = np.meshgrid(np.arange(row, min(row + rows, last)), np.arange(row, last), indexing="ij")
                     yield i[i < j], j[i < j]
 
+    def thinned(found: list[tuple], nodes: int) -> tuple[np.ndarray, ...]:
+        """The links that hold together, ``FORESTS`` times over, what all links found so far connect."""
+        a, b, like = (np.concatenate(column) for column in zip(*found)) if found else (np.empty(0, int),) * 3
+        left, chosen = np.arange(len(a)), np.empty(0, np.int64)
+        for _ in range(FORESTS):
+            picked = spanning_links(a[left], b[left], like[left], nodes)
+            chosen, left = np.append(chosen, left[picked]), np.delete(left, picked)
+        return a[chosen], b[chosen], like[chosen]
+
     def links_of(table: pa.Table) -> pa.RecordBatch:
         band, cell, doc, component = (table.column(i).to_numpy() for i in range(4))
         signature = np.frombuffer(b"".join(table.column(4).to_pylist()), np.uint64).reshape(len(doc), -1)
@@ -216,7 +226,7 @@ def candidate_links(members: DataFrame, least: float, spanning: bool) -> DataFra
             bands = table.column(5).combine_chunks().flatten().to_numpy().reshape(len(doc), -1)
         keys = np.cumsum(np.concatenate(([True], (band[1:] != band[:-1]) | (cell[1:] != cell[:-1]))))
         nodes, node = np.unique(doc, return_inverse=True)
-        found = []
+        found, held = [], 0
         for i, j in pairs_of(keys):
             apart = component[i] != component[j]
             i, j = i[apart], j[apart]
@@ -227,15 +237,16 @@ def candidate_links(members: DataFrame, least: float, spanning: bool) -> DataFra
             like = estimate(signature[i], signature[j])
             good = like >= least
             found.append((node[i[good]], node[j[good]], like[good]))
-        a, b, like = (np.concatenate(column) for column in zip(*found)) if found else (np.empty(0, int),) * 3
+            held += len(found[-1][0])
+            if spanning and held > PAIRS_HELD:
+                found, held = [thinned(found, len(nodes))], 0
         if spanning:
-            left, chosen = np.arange(len(a)), np.empty(0, np.int64)
-            for _ in range(FORESTS):
-                picked = spanning_links(a[left], b[left], like[left], len(nodes))
-                chosen, left = np.append(chosen, left[picked]), np.delete(left, picked)
+            a, b, _ = thinned(found, len(nodes))
         else:
+            a, b, _ = (np.concatenate(column) for column in zip(*found)) if found else (np.empty(0, int),) * 3
             chosen = np.unique(np.minimum(a, b) * len(nodes) + np.maximum(a, b), return_index=True)[1]
-        a, b = nodes[a[chosen]], nodes[b[chosen]]
+            a, b = a[chosen], b[chosen]
+        a, b = nodes[a], nodes[b]
         return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b), pa.int64()), pa.array(np.maximum(a, b), pa.int64())], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
