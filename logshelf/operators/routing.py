@@ -15,6 +15,9 @@ narrow projection with no shuffle and runs the same on a stream.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,6 +78,14 @@ def _json_state(df: DataFrame) -> DataFrame:
     return _stage(df, _unparsable=~F.col("_obj") & F.try_parse_json(F.col("_text")).isNull())
 
 
+def route_topics(df: DataFrame, routes: Mapping[str, Callable[[DataFrame], DataFrame]],
+                 others: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Route each topic named in ``routes`` by its own router, and all others by ``others``."""
+    parts = [route(df.where(F.col("topic") == topic)) for topic, route in routes.items()]
+    parts.append(others(df.where(~F.col("topic").isin(list(routes)))))
+    return reduce(DataFrame.unionByName, [part.select(*df.columns, *ROUTED_COLUMNS) for part in parts])
+
+
 def route_by_offset(df: DataFrame, width: int = 10_000_000, prefix: str = "offset=") -> DataFrame:
     """Raw-copy layout: ``offset=<(offset div width) * width>``. Never reads the payload."""
     bucket = F.col("offset") - F.pmod(F.col("offset"), F.lit(width).cast("bigint"))

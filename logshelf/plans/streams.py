@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logshelf.context import new_work_root
-from logshelf.operators import routing
+from logshelf.operators import decode, routing
 from logshelf.plans.event_time import EVENT_TOPICS, route_event_time
+from logshelf.plans.payloads import latest_definition, schema_definitions
 from logshelf.sources.log import IDENTITY, distinct_messages, read_log, read_log_stream, read_table
 from logshelf.streaming.archive import ArchiveSpec, Guard, open_tail, run_archive_stream, stored_index
 from logshelf.streaming.handled import handled_ranges, run_once_stream
@@ -125,3 +126,32 @@ def anonymized_archive_stream(spark: SparkSession, root: str) -> DataFrame:
     work = run_archive(spark, root, "anonymized_archive", spec, ["access_log"])
     stored = stored_index(spark, f"{work}/state").select(*IDENTITY, "event_ms", "segments", "file")
     return stored.join(distinct_messages(without_addresses(read_log(spark, root, ["access_log"])), "value"), IDENTITY)
+
+
+def topic_routes(spark: SparkSession, root: str) -> dict:
+    """How each topic of the log gets its directories, by what its payloads hold."""
+    payments = schema_definitions(spark, root, "avro", "payments_avro")
+    metrics = latest_definition(spark, root, "protobuf", ["metrics_pb", "*"])
+    prefixes = read_table(spark, root, "event_prefixes")
+    return dict.fromkeys(EVENT_TOPICS, route_event_time) | {
+        "access_log": routing.route_text_regex,
+        "audit_log": routing.route_json_iso,
+        "order_events": routing.route_json_date,
+        "telemetry": lambda df: routing.route_by_channel(df, prefixes),
+        "metrics_pb": lambda df: decode.route_protobuf_field(df, metrics, "timestamp"),
+        "device_thrift": lambda df: decode.route_thrift_field(df, 1),
+        "sensor_msgpack": lambda df: decode.route_msgpack(df, "ts"),
+        "payments_avro": lambda df: decode.route_avro_epoch(df, payments, "timestamp"),
+    }
+
+
+def whole_log_spec(spark: SparkSession, root: str) -> ArchiveSpec:
+    """Each topic by its own rules, all others by broker time; Parquet gives every payload back byte for byte."""
+    return ArchiveSpec(route=routing.route_by_broker_time, routes=topic_routes(spark, root), fmt="parquet", codec="snappy",
+                       extension=".parquet", max_bytes=BATCH_BYTES)
+
+
+def whole_log_archive_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The whole log archived by one stream, each topic by its own rules."""
+    work = run_archive(spark, root, "whole_log_archive", whole_log_spec(spark, root))
+    return stored_index(spark, f"{work}/state").select(*IDENTITY, "segments", F.substring_index("file", ".", 1).alias("file"))

@@ -1,16 +1,16 @@
 """Scans of archive files back into messages.
 
 Files are listed and read by Spark's ``binaryFile`` source (distributed
-listing, one row per file with its bytes); each file is decoded by one task
-in Arrow batches. Archive files hold at most one upload batch, so a file is a
-bounded unit of work. Names starting with ``_`` or ``.`` (markers, staging
+listing, one row per file with its bytes); each sequence file is decoded by one
+task in Arrow batches. Those files hold at most one upload batch, so a file is a
+bounded unit of work. Text files may be of any size and are read in splits. Names starting with ``_`` or ``.`` (markers, staging
 files) are skipped by the source.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logshelf.context import qualified
@@ -20,14 +20,16 @@ from logshelf.sinks.files import file_system
 
 # A raw-copy file: <topic>/<directories>/<generation>_<partition>_<base offset>[.ext]
 FILE_PATTERN = r"/([^/]+)/(?:[^/]+/)*([0-9]+)_([0-9]+)_([0-9]+)(?:_[^/.]*)?(?:\.[^/]*)?$"
+CHUNK_BYTES = 4 << 20  # read at a time
+MOST_TASKS = 10_000
 
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-             .select("path", "content"))
+             .select("path", "length", "content"))
     rel = F.substring(F.col("path"), F.length(F.lit(root.rstrip("/"))) + 1, 1 << 20)
     return files.select(
-        "path", "content",
+        "path", "length", "content",
         F.regexp_extract(rel, FILE_PATTERN, 1).alias("topic"),
         F.regexp_extract(rel, FILE_PATTERN, 3).cast("int").alias("partition"),
         F.regexp_extract(rel, FILE_PATTERN, 4).cast("bigint").alias("base_offset"),
@@ -62,7 +64,7 @@ def scan_sequence(spark: SparkSession, root: str, offsets_only: bool = False) ->
 
 def list_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archive files below ``root`` by name alone: ``path, topic, partition, base_offset``."""
-    return _files(spark, _normalize_root(root)).drop("content")
+    return _files(spark, _normalize_root(root)).drop("length", "content")
 
 
 def read_sequence_files(files: DataFrame) -> DataFrame:
@@ -103,27 +105,74 @@ def scan_keyed_sequence(spark: SparkSession, root: str) -> DataFrame:
                       "value")
 
 
-def scan_delimited(spark: SparkSession, root: str, delimiter: bytes = b"\n") -> DataFrame:
-    """Delimited text files split on one byte: ``topic, partition, row_index, offset, value``.
-
-    Row ``i`` of a file gets offset ``base + i``, a made-up offset that is
-    wrong after a payload holding the delimiter or a gap. A file whose last
-    byte is not the delimiter fails the scan.
+def _read_upto(source, start: int, stop: int):
+    """The bytes of an open file from ``start`` to before ``stop``, in chunks."""
+    source.seek(start)
+    while start < stop and (chunk := source.read(min(CHUNK_BYTES, stop - start))):
+        start += len(chunk)
+        yield chunk
+
+
+def _rows_of_split(source, start: int, end: int, length: int, delimiter: bytes):
+    """Lists of the rows that begin in ``[start, end)``; the last one may end behind it."""
+    row, begun = [], start == 0
+    for chunk in _read_upto(source, max(start - 1, 0), end - 1):
+        first, *others = chunk.split(delimiter)
+        row.append(first)
+        if others:
+            yield ([b"".join(row)] if begun else []) + others[:-1]
+            row, begun = [others[-1]], True
+    if begun:
+        for chunk in _read_upto(source, end - 1, length):
+            rest, *others = chunk.split(delimiter, 1)
+            row.append(rest)
+            if others:
+                break
+        yield [b"".join(row)]
+
+
+def scan_delimited(spark: SparkSession, root: str, delimiter: bytes = b"\n", split_bytes: int = 64 << 20) -> DataFrame:
+    """Uncompressed text files split on one byte: ``topic, partition, row_index, offset, value``.
+
+    Row ``i`` of a file gets offset ``base + i``, a made-up offset that is wrong after a payload holding the
+    delimiter or a gap. A file whose last byte is not the delimiter fails the scan.
+
+    A large file is read by many tasks, ``split_bytes`` each. Every row belongs to the split that it begins in. One
+    pass counts the rows of each split, and the counts of the splits before it give the index of its first row.
     """
-    files = _files(spark, _normalize_root(root))
-    schema = "topic string, partition int, row_index bigint, offset bigint, value binary"
-
-    def split(batches):
+    if len(delimiter) != 1:
+        raise ValueError("the delimiter must be one byte")
+    files = _files(spark, _normalize_root(root)).drop("content").where("length > 0")
+    splits = files.withColumn("start", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, F.lit(split_bytes).cast("bigint")))) \
+        .withColumn("end", F.least(F.col("start") + split_bytes, "length"))
+    # A given number of partitions keeps the planner from merging these short rows, each of which stands for much work.
+    tasks = min(MOST_TASKS, max(1, splits.count()))
+
+    def count(batches):
         for pdf in batches:
             rows = []
-            for path, topic, partition, base, content in zip(pdf["path"], pdf["topic"], pdf["partition"],
-                                                             pdf["base_offset"], pdf["content"]):
-                data = bytes(content)
-                if data and not data.endswith(delimiter):
-                    raise ValueError(f"unterminated last row in {path}")
-                pieces = data.split(delimiter)[:-1] if data else []
-                for i, piece in enumerate(pieces):
-                    rows.append((topic, partition, i, int(base) + i, piece))
-            yield pd.DataFrame(rows, columns=["topic", "partition", "row_index", "offset", "value"])
-
-    return files.mapInPandas(split, schema)
+            for path, start, end, length in zip(pdf["path"], pdf["start"], pdf["end"], pdf["length"]):
+                filesystem, local = file_system(path)
+                with filesystem.open_input_file(local) as source:
+                    rows.append(sum(chunk.count(delimiter) for chunk in _read_upto(source, max(start - 1, 0), end - 1)) + (start == 0))
+                    if end == length and b"".join(_read_upto(source, length - 1, length)) != delimiter:
+                        raise ValueError(f"unterminated last row in {path}")
+            yield pdf.assign(rows=rows)
+
+    def read(batches):
+        for pdf in batches:
+            for split in pdf.itertuples():
+                index = split.first_row
+                filesystem, local = file_system(split.path)
+                with filesystem.open_input_file(local) as source:
+                    for values in _rows_of_split(source, split.start, split.end, split.length, delimiter):
+                        yield pd.DataFrame({"topic": split.topic, "partition": split.partition, "row_index": range(index, index + len(values)),
+                                            "offset": range(split.base_offset + index, split.base_offset + index + len(values)), "value": values})
+                        index += len(values)
+
+    columns = "path string, length bigint, topic string, partition int, base_offset bigint, start bigint, end bigint"
+    counted = splits.select("path", "length", "topic", "partition", "base_offset", "start", "end").repartition(tasks, "path", "start") \
+        .mapInPandas(count, columns + ", rows bigint")
+    before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    return counted.withColumn("first_row", F.coalesce(F.sum("rows").over(before), F.lit(0))).repartition(tasks, "path", "start") \
+        .mapInPandas(read, "topic string, partition int, row_index bigint, offset bigint, value binary")

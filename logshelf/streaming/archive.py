@@ -23,7 +23,7 @@ cluster's shared checkpoint folder.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -36,6 +36,7 @@ from logshelf.operators.budget import error_budget
 from logshelf.operators.joins import bounded_broadcast
 from logshelf.operators.layout import fill_template, name_files, plan_batches, safe_path
 from logshelf.operators.progress import resume_from
+from logshelf.operators.routing import route_topics
 from logshelf.sinks.files import CODEC_EXTENSIONS, write_files
 from logshelf.sources.log import ENVELOPE_DDL, IDENTITY
 
@@ -61,6 +62,8 @@ class Guard:
 class ArchiveSpec:
     """How a stream is archived: routing, file format and batch limits.
 
+    ``routes`` gives topics a router of their own; ``route`` is for all others.
+
     ``transform`` rewrites or drops new messages before anything else; dropped ones count as handled.
     With ``max_span_ms``, the broker-time span of a batch is limited too, and
     messages without a broker time are rejected. With ``max_age_ms``, a batch is published once it is
@@ -84,6 +87,7 @@ class ArchiveSpec:
     max_span_ms: int | None = None
     generation: int = 1
     in_order: bool = False
+    routes: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None
     transform: Callable[[DataFrame], DataFrame] | None = None
     guard: Guard | None = None
     max_age_ms: int | None = None
@@ -228,7 +232,14 @@ def archive_step(spark: SparkSession, new_rows: DataFrame, spec: ArchiveSpec, ou
     if spec.transform:
         fresh = spec.transform(fresh).select(*ENVELOPE)
     combined = pending.unionByName(fresh).dropDuplicates(IDENTITY)
-    routed = spec.route(combined).withColumn(
+    sorted_out = f"{state_root}/by_topic/v={version}"
+    if spec.routes:
+        # Stored by topic first, so that each router reads its own topic's messages only.
+        combined.write.mode("overwrite").partitionBy("topic").parquet(sorted_out)
+        combined = route_topics(spark.read.schema(ENVELOPE_DDL).parquet(sorted_out).select(*ENVELOPE), spec.routes, spec.route)
+    else:
+        combined = spec.route(combined)
+    routed = combined.withColumn(
         "n_bytes", F.coalesce(F.length("value"), F.lit(0)).cast("bigint"))
     if spec.max_span_ms is not None:
         untimed = ~F.col("rejected") & F.col("timestamp").isNull()
@@ -293,11 +304,13 @@ def archive_step(spark: SparkSession, new_rows: DataFrame, spec: ArchiveSpec, ou
     # tail, the index and the handled ranges keep what later steps need.
     _remove_own(staged)
     _remove_own(planned)
+    if spec.routes:
+        _remove_own(sorted_out)
 
 
 def _store(spark: SparkSession, publish: DataFrame, spec: ArchiveSpec, out_root: str, state_root: str, version: str, metrics: dict) -> None:
     """Write the files of closed batches, then the index of their messages and the figures of the version."""
-    publish = publish.withColumn("path", spec.path())
+    publish = publish.withColumns({"path": spec.path(), "timestamp_ms": F.unix_millis("timestamp")})
     files = write_files(publish, out_root, spec.fmt, spec.codec, spec.generation, spec.file_extension, spec.delimiter, "path")
     files.write.mode("overwrite").parquet(f"{state_root}/files/v={version}")
     n_files = spark.read.parquet(f"{state_root}/files/v={version}").count()
