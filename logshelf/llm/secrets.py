@@ -2,11 +2,11 @@
 
 Known formats are matched by pattern. Beyond them, every long token goes through
 a battery of randomness tests over the alphabet of its encoding: chi-squared
-uniformity, runs, and serial correlation. A token that the battery accepts as
-random is reported only if ordinary writing would hardly ever put its characters
-side by side. How often it does is counted over the whole table, pair by pair. How
-rare that has to be follows from all tokens of like length in the table, so that
-the expected share of false reports stays below a rate.
+uniformity, runs, and serial correlation. Their p-values tell how well the token
+fits a random string. They are combined with how much likelier a random string is
+to read like the token than ordinary writing, whose pairs of characters are counted
+over the whole table. How strong that evidence has to be follows from all tokens of
+like length in the table, so that the expected share of false reports stays below a rate.
 
 Everything is built from Spark expressions. Positions count code points from 0.
 """
@@ -129,10 +129,11 @@ def written(body: Column, follows: str) -> Column:
 
 
 def battery(token: Column, follows: str) -> Column:
-    """Struct of ``random`` (no test rejects randomness) and ``rarity``, a bound on log10 of how often writing looks so random.
+    """A bound on log10 of how often writing looks as random as the token, from all three tests; between -30 and 0.
 
     A token that is 1 / p times likelier as a random string than as writing comes up in writing with a chance
-    of p at most (Markov's inequality), for all encodings together.
+    of p at most (Markov's inequality), for all encodings together. Weighing that ratio by the tests' combined
+    p-value, which is never above 1, keeps the bound true: a token that fails a test needs much more evidence.
     """
     body = F.rtrim(token, F.lit("="))
     length = F.length(body).cast("double")
@@ -153,9 +154,12 @@ def battery(token: Column, follows: str) -> Column:
         runs = (_count(halves, "01") + _count(halves, "10") + 1 - expected) / spread
         turns = _count(parity, "01") + _count(parity, "10")
         serial = (2 * turns - (length - 1)) / F.sqrt(length - 1)
-        excess = (chi - free) / math.sqrt(2 * free)
-        result = F.struct(((excess < 3.5) & (F.abs(runs) < 3.5) & (F.abs(serial) < 3.5)).alias("random"),
-                          F.greatest(F.least(likely + (length - 1) * math.log10(size), F.lit(0.0)), F.lit(-30.0)).alias("rarity"))
+        # The cube root of chi-squared is nearly normal (Wilson and Hilferty).
+        uniform = (F.cbrt(chi / free) - (1 - 2 / (9 * free))) / math.sqrt(2 / (9 * free))
+        # The p-value of a normal deviate z is below exp(-z^2 / 2); the least of three counts three times.
+        worst = F.greatest(F.abs(uniform), F.abs(runs), F.abs(serial))
+        fit = F.least(math.log10(3) - worst * worst / 2 * math.log10(math.e), F.lit(0.0))
+        result = F.greatest(F.least(likely + (length - 1) * math.log10(size) - fit, F.lit(0.0)), F.lit(-30.0))
         chosen = chosen.when(token.rlike(rf"\A{pattern}\z"), result)
     return chosen
 
@@ -170,11 +174,8 @@ def tested_tokens(text: Column, follows: str) -> Column:
     # Assignments are passed over as a whole. A token that holds another known format is marked, since that is reported as such.
     mixed = matches(text, f"{ASSIGN}|({TOKEN})", "random", lambda token: token.rlike(MIXED), group=3)
     known = lambda token: token.rlike(f"{ACCESS}|{HEX}") | token.rlike(KEYWORD_END)
-    tested = F.transform(mixed, lambda s: F.struct(
-        s["start"], s["kind"], s["end"], known(s["match"]).alias("known"), stratum(s).alias("stratum"), battery(s["match"], follows).alias("test")))
-    return F.transform(tested, lambda s: F.struct(
-        s["start"], s["kind"], s["end"], s["known"], s["stratum"],
-        F.when(s["test"]["random"], s["test"]["rarity"]).otherwise(0.0).alias("rarity")))
+    return F.transform(mixed, lambda s: F.struct(
+        s["start"], s["kind"], s["end"], known(s["match"]).alias("known"), stratum(s).alias("stratum"), battery(s["match"], follows).alias("rarity")))
 
 
 def rarity_limits(texts: DataFrame, column: str = "text", rate: float = 0.01) -> Rarity:
@@ -196,7 +197,7 @@ def rarity_limits(texts: DataFrame, column: str = "text", rate: float = 0.01) ->
 
 
 def random_spans(text: Column, rarity: Rarity) -> Column:
-    """Tokens that pass the battery and are rarer than their length class allows."""
+    """Tokens that are rarer than their length class allows."""
     if not rarity.limits:
         return F.slice(tested_tokens(text, rarity.follows), F.lit(1), F.lit(0))
 

@@ -342,3 +342,11 @@ def test_rare_secrets_of_every_encoding_are_found(spark):
     docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(4)
     found = docs.select("text", F.explode(secrets.random_spans(F.col("text"), secrets.rarity_limits(docs))).alias("s")).collect()
     assert sorted(r.text[r.s.start:r.s.end] for r in found) == sorted(keys)
+
+
+def test_tokens_that_fail_a_randomness_test_need_more_evidence(spark):
+    # The tokens are made up for this test. Prose has the pairs of characters of none of them.
+    tokens = {"k7xq2vz9wj4bh8mf3tdy": True, "zq7" * 7: False, "q7" * 5 + "x4" * 5: False, "0000000000qqqqqqqqqq": False}
+    follows = secrets.pair_frequencies(spark.createDataFrame([(prose(1, 3000),)], "text string"))
+    rows = spark.createDataFrame([(t,) for t in tokens], "token string").select("token", secrets.battery(F.col("token"), follows).alias("rarity"))
+    assert {r.token: r.rarity < -3 for r in rows.collect()} == tokens
