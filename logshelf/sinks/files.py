@@ -16,6 +16,8 @@ import gzip
 import io
 import os
 import uuid
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -211,6 +213,58 @@ def write_files(rows: DataFrame, root: str, fmt: str = "text", codec: str = "gzi
     return placed.mapInPandas(write_partition, FILE_STATS_DDL)
 
 
+def write_typed_files(rows: DataFrame, root: str, codec: str = "snappy", generation: int = 1,
+                      offsets_per_file: int = 1 << 20) -> DataFrame:
+    """Write typed rows, nesting kept, as Parquet files below ``<root>/<topic>/<segments>/``.
+
+    A file holds the rows of one directory, topic partition and range of ``offsets_per_file`` offsets, and is named
+    from the start of that range. So its name and rows depend on neither the number of tasks nor the run, a repeated
+    run replaces its own files, and a hot directory spreads over many tasks. Returns ``path, records`` per file; the
+    files are written when that result is computed.
+    """
+    target = qualified(rows.sparkSession, root)
+    keys = ["topic", "segments", "partition", "_range"]
+
+    def write_partition(batches):
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+
+        filesystem, base = file_system(target)
+
+        def runs():
+            """Pieces of batches with rows of one file each, under the file's path."""
+            for batch in batches:
+                names = list(zip(*(batch.column(key).to_pylist() for key in keys)))
+                starts = [i for i, name in enumerate(names) if i == 0 or name != names[i - 1]]
+                table = pa.Table.from_batches([batch]).drop_columns(["_range"])
+                for start, end in zip(starts, [*starts[1:], len(names)]):
+                    topic, segments, partition, first = names[start]
+                    yield (safe_levels(f"{topic}/{segments}/{file_name(generation, partition, first)}.parquet"),
+                           table.slice(start, end - start))
+
+        for relative, pieces in groupby(runs(), itemgetter(0)):
+            path = f"{base.rstrip('/')}/{relative}"
+            parent, name = path.rsplit("/", 1)
+            staging, records, group = f"{parent}/.{name}.{uuid.uuid4().hex}.tmp", 0, []
+            filesystem.create_dir(parent, recursive=True)
+            first = next(pieces)
+            with pq.ParquetWriter(staging, first[1].schema, filesystem=filesystem, compression=codec) as writer:
+                for _, piece in chain([first], pieces):
+                    group.append(piece)
+                    records += len(piece)
+                    if sum(part.nbytes for part in group) >= ROW_GROUP_BYTES:
+                        writer.write_table(pa.concat_tables(group))
+                        group = []
+                if group:
+                    writer.write_table(pa.concat_tables(group))
+            filesystem.move(staging, path)
+            yield pa.RecordBatch.from_pydict({"path": [f"{target.rstrip('/')}/{relative}"], "records": [records]})
+
+    placed = (rows.withColumn("_range", F.col("offset") - F.pmod("offset", F.lit(offsets_per_file)))
+              .repartition(*keys).sortWithinPartitions(*keys, "offset"))
+    return placed.mapInArrow(write_partition, "path string, records bigint")
+
+
 def write_hive(rows: DataFrame, root: str, fmt: str = "parquet", codec: str = "snappy",
                levels: tuple[str, ...] = ("dt", "hr"), mode: str = "append") -> None:
     """Write rows with Spark's own writer into ``<root>/<topic>/<level>=<value>/...`` folders.

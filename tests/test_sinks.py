@@ -2,11 +2,13 @@
 
 import gzip
 import os
+from datetime import datetime
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from logshelf.sinks.files import write_files
+from logshelf.sinks.files import write_files, write_typed_files
 from logshelf.sources import archive_files
 
 
@@ -94,3 +96,24 @@ def test_hive_layout_reads_back_with_partitions(spark, tmp_path):
     write_hive(rows(spark).where(F.col("value").isNotNull()), text_out, "text", "gzip")
     lines = spark.read.text(text_out).count()
     assert lines == 4
+
+
+def test_typed_files_keep_nesting_and_are_replaced_by_a_repeated_run(spark, tmp_path):
+    schema = ("topic string, segments string, partition int, offset bigint, at timestamp, tags map<string,string>, "
+              "lines array<struct<n:int,price:double>>")
+    at = datetime(2024, 5, 1, 12, 30, 0, 5)
+    rows = [("t", "dt=2024-05-01", 0, i, at if i % 2 else None, {"k": str(i)} if i % 3 else {},
+             [Row(n=None, price=float("nan") if i == 4 else 0.5)] * (i % 4)) for i in range(25)]
+    rows += [("t", "dt=2024-05-02", 1, 7, None, None, None)]
+    data = spark.createDataFrame(rows, schema)
+    root = str(tmp_path / "typed")
+    for tasks in (1, 5):  # The second run places rows otherwise and still writes the same files.
+        written = write_typed_files(data.repartition(tasks), root, offsets_per_file=10).collect()
+        assert sorted((w.path.split("/typed/")[1], w.records) for w in written) == [
+            ("t/dt=2024-05-01/1_0_00000000000000000000.parquet", 10),
+            ("t/dt=2024-05-01/1_0_00000000000000000010.parquet", 10),
+            ("t/dt=2024-05-01/1_0_00000000000000000020.parquet", 5),
+            ("t/dt=2024-05-02/1_1_00000000000000000000.parquet", 1)]
+    stored = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(root)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, data.collect()))
+    assert write_typed_files(data.limit(0), str(tmp_path / "none")).collect() == []
