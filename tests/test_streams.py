@@ -6,9 +6,10 @@ import uuid
 from pyspark.sql import functions as F
 
 from logshelf.operators.layout import name_files, plan_batches
+from logshelf.plans import convert, streams
 from logshelf.plans.event_time import EVENT_TOPICS, route_event_time
 from logshelf.sources.archive_files import scan_sequence
-from logshelf.sources.log import ENVELOPE_DDL, IDENTITY, distinct_messages, read_log, read_log_stream
+from logshelf.sources.log import ENVELOPE_DDL, IDENTITY, distinct_messages, read_log, read_log_stream, read_table
 from logshelf.streaming.archive import (ArchiveSpec, archive_step, committed_progress, rejected_index,
                                         run_archive_stream, stored_index)
 from logshelf.operators import routing
@@ -101,3 +102,13 @@ def test_replayed_rows_are_not_stored_twice(spark, small, tmp_path):
     assert len(stored) == len(set(stored))
     empty = spark.createDataFrame([], ENVELOPE_DDL)
     assert empty.count() == 0
+
+
+def test_log_kept_as_a_folder_of_part_files_is_archived_whole(spark, small, tmp_path):
+    root = fresh(tmp_path, "tables")
+    read_log(spark, small).repartition(3).write.parquet(f"{root}/log_messages.parquet")
+    for name in ("topic_schemas", "topics"):
+        read_table(spark, small, name).write.parquet(f"{root}/{name}.parquet")
+    for job in (streams.backup_archive_stream, streams.handled_offset_ranges, convert.orc_archive_stream):
+        got, want = job(spark, root), job(spark, small)
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) != []
